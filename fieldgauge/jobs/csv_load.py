@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.csv_layouts import validate_records
 from fieldgauge.plans.joins import Lookup, union_all
+from fieldgauge.session import default_settings, small_file_settings
 from fieldgauge.sources.csv_input import CsvInput
 from fieldgauge.sources.store import Store
 from fieldgauge.sources.tables import NUMERIC_FIELDS
@@ -17,11 +18,16 @@ class CsvLoad:
     """A typed table and its quarantine, which change together with the list of loaded files."""
 
     def __init__(self, spark: SparkSession, folder: str, numeric: Sequence[str] = NUMERIC_FIELDS):
+        self._spark = spark
         self._store = Store(spark, folder)
         self._numeric = numeric
 
     def run(self, source: CsvInput) -> None:
         """Load the files that no earlier run has loaded."""
+        with default_settings(self._spark, small_file_settings(self._spark)):
+            self._load_new_files(source)
+
+    def _load_new_files(self, source: CsvInput) -> None:
         files = source.files().select("file_id")
         known = self._store.read("files")
         new_files = Lookup(files if known is None else files.subtract(known), ["file_id"])

@@ -89,5 +89,5 @@ class BatchTallyStore:
         tallies = live.join(self._store.require("tallies"), "semi")
         # A batch has exactly one row of figures in each group that it touches.
         counted = tallies.withColumn("live_batches", F.expr("if(text_field IS NULL, 1, NULL)"))
-        spec = self._spec.counting(live_batches="0")
+        spec = self._spec.carrying("live_batches")
         return finish_tally(merge_tallies(counted, spec, self._keys), spec, self._keys)

@@ -4,7 +4,10 @@ The output is a Parquet table of ``position``, ``piece_no`` and ``text``; a line
 ``piece_no`` order. The output folder must not exist yet.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.identifiers import quoted
@@ -58,6 +61,14 @@ def write_report(source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFI
     )
 
 
+def read_text(spark: SparkSession, output: str) -> Iterator[str]:
+    """A written summary or report for printing, piece by piece and with its line ends."""
+    pieces = spark.read.parquet(output).orderBy("position", "piece_no").toLocalIterator()
+    for _, line in groupby(pieces, key=lambda piece: piece.position):
+        yield from (piece.text for piece in line)
+        yield "\n"
+
+
 class _ProfiledFiles:
     """The partial states of every split of the files, from one read, and their merged totals."""
 

@@ -78,8 +78,8 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
     A batch gets its ``period`` ('history' or 'new'), the ``trait`` that departs furthest with its
     ``observed`` and ``expected`` values, that departure in spreads as ``score``, and
     ``is_anomaly``. Medians and quartiles describe the history, so the faulty batches in it do
-    little harm. A feed with too little history is compared with all feeds; without any history
-    the score is 0.
+    little harm. A feed with little history borrows the spread of all feeds, and one with none
+    their median too. Without any history at all the score is 0.
     """
     traits = materialize(batch_traits(rows))
     last_day = traits.agg(F.max(F.to_date("written_at"))).first()[0]
@@ -90,7 +90,7 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
     history = observed.where("period = 'history'")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
     own = history.groupBy("feed_id", "field_name").agg(
-        F.when(record_count() >= _MIN_HISTORY, quartiles).alias("own")
+        quartiles.alias("own"), record_count().alias("own_batches")
     )
     general = history.groupBy("field_name").agg(quartiles.alias("general"))
     # One row per trait is a fixed size, whatever the data.
@@ -98,12 +98,15 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
         Lookup(own, ["feed_id", "field_name"])
         .join(observed, "left")
         .join(F.broadcast(general), "field_name", "left")
-        .withColumn("usual", F.coalesce("own", "general"))
+        .selectExpr(
+            "*",
+            "coalesce(own, general)[1] AS expected",
+            f"if(own_batches >= {_MIN_HISTORY}, own[2] - own[0], general[2] - general[0]) AS iqr",
+        )
     )
-    spread = f"""greatest((usual[2] - usual[0]) / {_IQR_PER_DEVIATION}, {_SPREAD_FLOOR})
-        + {_ONE_ROW_EFFECT} / row_count"""
-    departure = f"""struct(coalesce(abs(value - usual[1]) / ({spread}), 0D) AS score,
-        field_name AS trait, value AS observed, usual[1] AS expected)"""
+    spread = f"greatest(iqr / {_IQR_PER_DEVIATION}, {_SPREAD_FLOOR}) + {_ONE_ROW_EFFECT} / row_count"
+    departure = f"""struct(coalesce(abs(value - expected) / ({spread}), 0D) AS score,
+        field_name AS trait, value AS observed, expected)"""
     return (
         compared.groupBy("batch_id", "feed_id", "period")
         .agg(F.expr(f"max({departure}) AS worst"))

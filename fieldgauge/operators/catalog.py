@@ -6,31 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
+from fieldgauge.functions.aggregates import record_count
+from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.text import joined_length
-from fieldgauge.operators.profile import profile
-from fieldgauge.operators.spec import ProfileSpec
+from fieldgauge.operators.fields import field_values
+from fieldgauge.operators.spec import LOWEST
 from fieldgauge.plans.joins import union_all
 
-# The figures that only one kind of column has: that kind, the figure's suffix, and its type.
-_FIGURES = {
-    "sum_value": ("numeric", "sum", "double"),
-    "avg_value": ("numeric", "avg", "double"),
-    "min_value": ("numeric", "min", "double"),
-    "max_value": ("numeric", "max", "double"),
-    "unique_count": ("string", "unique", "bigint"),
-    "joined_chars": ("string", "chars", "bigint"),
+_NUMBER = "double({0})"
+_NO_NUMBERS = ", ".join(["double(NULL)"] * 4)
+# For each kind of column, SQL for its sum, average, minimum, maximum and characters.
+_AGGREGATES = {
+    "numeric": f"""coalesce(sum({_NUMBER}), 0D), coalesce(avg({_NUMBER}), 0D),
+        {LOWEST.format(_NUMBER)}, max({_NUMBER}), bigint(NULL)""",
+    "string": f"{_NO_NUMBERS}, coalesce(sum(length({{0}})), 0)",
+    "other": f"{_NO_NUMBERS}, bigint(NULL)",
 }
+_STATISTICS = ("sum_value", "avg_value", "min_value", "max_value")
 
 
 def profile_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each column of each named table, from one scan per table.
+    """One row for each column of each named table.
 
     A column's type decides whether it gets the numeric profile, the text profile or only its
-    row and null counts. Figures that do not apply are null.
+    row and null counts. Figures that do not apply are null. The text values of all tables share
+    one shuffle, and nothing else of any size is shuffled.
     """
-    columns = union_all(_profile_columns(name, table) for name, table in tables.items())
-    counts = (F.col(name) for name in ("joined_chars", "null_count", "row_count"))
-    return columns.withColumn("joined_chars", joined_length(*counts))
+    column = ["table_name", "column_name"]
+    values = union_all(_text_values(name, table) for name, table in tables.items())
+    uniques = values.distinct().groupBy(*column).agg(record_count().alias("unique_count"))
+    counts = (F.col(name) for name in ("chars", "null_count", "row_count"))
+    return (
+        union_all(_column_figures(name, table) for name, table in tables.items())
+        .join(uniques, column, "left")
+        .select(
+            *column,
+            "kind",
+            "row_count",
+            "null_count",
+            *_STATISTICS,
+            F.expr("if(kind = 'string', coalesce(unique_count, 0), NULL) AS unique_count"),
+            joined_length(*counts).alias("joined_chars"),
+        )
+    )
 
 
 def _kind(data_type: DataType) -> str:
@@ -39,30 +57,20 @@ def _kind(data_type: DataType) -> str:
     return "string" if isinstance(data_type, StringType) else "other"
 
 
-def _profile_columns(name: str, table: DataFrame) -> DataFrame:
-    # Columns go by position, so that no stored name can clash with the name of a figure.
-    kinds = {f"c{i}": _kind(field.dataType) for i, field in enumerate(table.schema)}
-    text = [c for c in kinds if kinds[c] == "string"]
-    numeric = [c for c in kinds if kinds[c] == "numeric"]
-    counters = {f"{c}_count": f"{c} IS NOT NULL" for c in kinds if c not in numeric}
-    counters |= {f"{c}_chars": f"length({c})" for c in text}
-    profiled = profile(table.toDF(*kinds), ProfileSpec(text, numeric, counters))
-
-    rows = ", ".join(_column_row(i, column, kinds[column]) for i, column in enumerate(kinds))
-    return profiled.selectExpr("row_count", f"inline(array({rows}))").select(
-        F.lit(name).alias("table_name"),
-        F.get(F.lit(table.columns), "position").alias("column_name"),
-        "kind",
-        "row_count",
-        "null_count",
-        *_FIGURES,
+def _column_figures(name: str, table: DataFrame) -> DataFrame:
+    kinds = {quoted(field.name): _kind(field.dataType) for field in table.schema}
+    cells = ", ".join(
+        f"{position}, '{kind}', count(*), count(*) - count({c}), {_AGGREGATES[kind].format(c)}"
+        for position, (c, kind) in enumerate(kinds.items())
+    )
+    names = ", ".join(("position", "kind", "row_count", "null_count", *_STATISTICS, "chars"))
+    return table.selectExpr(f"stack({len(kinds)}, {cells}) AS ({names})").withColumns(
+        {"table_name": F.lit(name), "column_name": F.get(F.lit(table.columns), "position")}
     )
 
 
-def _column_row(position: int, column: str, kind: str) -> str:
-    fields = [f"{position} AS position", f"'{kind}' AS kind"]
-    fields.append(f"row_count - {column}_count AS null_count")
-    for name, (owner, suffix, data_type) in _FIGURES.items():
-        value = f"{column}_{suffix}" if kind == owner else f"{data_type}(NULL)"
-        fields.append(f"{value} AS {name}")
-    return f"struct({', '.join(fields)})"
+def _text_values(name: str, table: DataFrame) -> DataFrame:
+    text = [field.name for field in table.schema if _kind(field.dataType) == "string"]
+    none = "SELECT '' AS field_name, '' AS value LIMIT 0"
+    values = field_values(table, text) if text else table.sparkSession.sql(none)
+    return values.select(F.lit(name), "*").toDF("table_name", "column_name", "value")

@@ -1,6 +1,6 @@
 """Joining the values of a text column in order.
 
-The joined text is as large as the column. ``concatenate`` gives one cell per group and so ends
+The joined text is as large as the column. ``text_profiles`` gives one cell per group and so ends
 at the size of a cell; ``concatenate_in_pieces`` gives the same text at any size.
 """
 
@@ -9,61 +9,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.aggregates import record_count, string_concat
+from fieldgauge.functions.aggregates import ordered_values, record_count, string_concat
 from fieldgauge.functions.identifiers import quoted
-from fieldgauge.functions.text import NULL_WORD, SEPARATOR
+from fieldgauge.functions.text import NULL_WORD, SEPARATOR, join_values
 from fieldgauge.operators.profile import profile
 from fieldgauge.operators.spec import ProfileSpec
-from fieldgauge.plans.joins import join_groups
+from fieldgauge.plans.joins import Lookup, join_groups
 from fieldgauge.plans.ordering import running_totals, top_rows
 
+# A group up to this size is sorted by one task. A row counts for its text and a fixed overhead.
+SMALL_GROUP_BYTES = 16 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 # Half of what the JVM can hold in one string, which leaves room to build it.
 MAX_CELL_BYTES = 2**30
-BLOCK_SIZE = 1024
 
 
-def order_blocks(order_by: Sequence[str], size: int = BLOCK_SIZE) -> dict[str, Column]:
-    """Named keys that cut an order, whose last column is an integer, into consecutive blocks."""
-    *outer, inner = order_by
-    parts = [*map(F.col, outer), F.expr(f"{inner} div {size}")]
-    return {f"_block_{i}": part for i, part in enumerate(parts)}
-
+def text_profiles(
+    df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Each group's values ``concatenated`` by ``order_by`` and then value, with ``text_counts``.
 
-def require_cell_sized(parts: DataFrame, size: Column, keys: Sequence[str]) -> DataFrame:
-    """Fail with a clear message, before anything is gathered, if a group outgrows one cell."""
-    fits = F.sum(size).over(Window.partitionBy(*keys)) <= MAX_CELL_BYTES
-    problem = f"a group's text exceeds {MAX_CELL_BYTES} bytes; use concatenate_in_pieces"
-    checked = F.assert_true("_fits", problem).isNull()
-    return parts.withColumn("_fits", fits).where(checked).drop("_fits")
+    The groups are measured first. A small one is gathered whole. A large one is sorted, joined
+    and counted by many tasks, and only its finished pieces meet to form the cell.
+    """
+    value = quoted(column)
+    size = F.expr(f"sum(coalesce(octet_length({value}), 0) + {_ROW_OVERHEAD_BYTES}) AS _bytes")
+    sizes = df.groupBy(*keys).agg(size)
+    large = Lookup(sizes.where(f"_bytes > {SMALL_GROUP_BYTES}").select(*keys), keys)
+    if large.is_empty():
+        return _small_text_profiles(df, value, keys, order_by)
+
+    rows = large.join(df, "semi")
+    pieces = concatenate_in_pieces(rows, column, order_by, keys)
+    cells = join_stretches(pieces, "joined", keys, ["piece_no"])
+    return join_groups(cells, text_counts(rows, column, keys), keys).unionByName(
+        _small_text_profiles(large.join(df, "anti"), value, keys, order_by)
+    )
 
 
-def concatenate(
-    df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
+def _small_text_profiles(
+    df: DataFrame, value: str, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Each group's values as one ``concatenated`` text, by ``order_by`` and then by value.
+    gathered = df.groupBy(*keys).agg(ordered_values(value, order_by).alias("_values"))
+    return gathered.select(
+        *keys,
+        join_values(F.col("_values")).alias("concatenated"),
+        F.expr("bigint(size(array_distinct(_values))) AS unique_count"),
+        F.expr("bigint(size(_values)) AS total_count"),
+    )
 
-    Blocks of neighbouring rows are sorted and joined in parallel, so the task that builds a
-    group's cell only appends finished stretches of text. The last ``order_by`` column must be
-    an integer.
-    """
-    blocks = order_blocks(order_by)
-    stretches = (
-        df.withColumns(blocks)
-        .groupBy(*keys, *blocks)
-        .agg(string_concat(quoted(column), order_by[-1:]).alias("_text"))
+
+def text_counts(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each group's exact ``unique_count`` and its ``total_count``; null is a value."""
+    return profile(df, ProfileSpec(text=[column]), keys).selectExpr(
+        *keys, f"{quoted(f'{column}_unique')} AS unique_count", "row_count AS total_count"
     )
-    return join_stretches(stretches, "_text", keys, list(blocks))
 
 
-def join_stretches(
-    stretches: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
+def text_previews(
+    df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str], count: int = 100
 ) -> DataFrame:
-    """Append a group's already joined stretches of text into its ``concatenated`` cell."""
-    size = F.octet_length(column) + len(SEPARATOR)
-    return (
-        require_cell_sized(stretches, size, keys)
-        .groupBy(*keys)
-        .agg(string_concat(column, order_by).alias("concatenated"))
+    """A ``preview`` of each group's first values, with ``text_counts`` that cover all of them."""
+    value = quoted(column)
+    first = top_rows(df.select(*keys, *order_by, value), keys, [*order_by, value], count)
+    previews = first.groupBy(*keys).agg(string_concat(value, ["position"]).alias("preview"))
+    return join_groups(previews, text_counts(df, column, keys), keys).selectExpr(
+        *keys, "preview", f"total_count > {count} AS truncated", "unique_count", "total_count"
     )
 
 
@@ -94,27 +105,21 @@ def concatenate_in_pieces(
     )
 
 
-def text_counts(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Each group's exact ``unique_count`` and its ``total_count``; null is a value."""
-    return profile(df, ProfileSpec(text=[column]), keys).selectExpr(
-        *keys, f"{quoted(f'{column}_unique')} AS unique_count", "row_count AS total_count"
-    )
-
-
-def text_profiles(
-    df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
+def join_stretches(
+    stretches: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Each group's ``concatenated`` values beside its ``text_counts``."""
-    return join_groups(concatenate(df, column, keys, order_by), text_counts(df, column, keys), keys)
+    """Append a group's already joined stretches of text into its ``concatenated`` cell."""
+    size = F.octet_length(column) + len(SEPARATOR)
+    return (
+        require_cell_sized(stretches, size, keys)
+        .groupBy(*keys)
+        .agg(string_concat(column, order_by).alias("concatenated"))
+    )
 
 
-def text_previews(
-    df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str], count: int = 100
-) -> DataFrame:
-    """A ``preview`` of each group's first values, with ``text_counts`` that cover all of them."""
-    value = quoted(column)
-    first = top_rows(df.select(*keys, *order_by, value), keys, [*order_by, value], count)
-    previews = first.groupBy(*keys).agg(string_concat(value, ["position"]).alias("preview"))
-    return join_groups(previews, text_counts(df, column, keys), keys).selectExpr(
-        *keys, "preview", f"total_count > {count} AS truncated", "unique_count", "total_count"
-    )
+def require_cell_sized(parts: DataFrame, size: Column, keys: Sequence[str]) -> DataFrame:
+    """Fail with a clear message, before anything is gathered, if a group outgrows one cell."""
+    fits = F.sum(size).over(Window.partitionBy(*keys)) <= MAX_CELL_BYTES
+    problem = f"a group's text exceeds {MAX_CELL_BYTES} bytes; use concatenate_in_pieces"
+    checked = F.assert_true("_fits", problem).isNull()
+    return parts.withColumn("_fits", fits).where(checked).drop("_fits")

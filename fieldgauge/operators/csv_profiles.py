@@ -5,12 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.aggregates import numeric_profile, record_count
+from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.summaries import format_numeric_summary, format_string_summary
 from fieldgauge.operators.concatenation import join_stretches
 from fieldgauge.operators.fields import cast_to_doubles
-from fieldgauge.operators.profile import assemble, count_values, numeric_struct, tally
+from fieldgauge.operators.profile import (
+    assemble,
+    count_values,
+    merged_figures,
+    numeric_struct,
+    tally,
+)
 from fieldgauge.operators.rollups import per_scope, with_grand_total
 from fieldgauge.operators.spec import ProfileSpec
 from fieldgauge.operators.states import block_states, combine_states, merge_states
@@ -59,32 +65,33 @@ def strict_directory_summaries(source: CsvInput, spec: ProfileSpec) -> DataFrame
     Any other directory has the ``status`` 'failed', no summaries, and the place of its first
     bad record. One directory's failure does not affect another.
     """
-    numbers = [quoted(column) for column in spec.numeric]
-    bad = f"file_id IS NOT NULL AND ({' OR '.join(f'{number} IS NULL' for number in numbers)})"
-    records = cast_to_doubles(source.records(numbered=True), spec.numeric)
-    directories = source.files().select("dir_id", "dir_path")
-    checked = (
-        union_all([records, directories])
+    bad = " OR ".join(f"{quoted(column)} IS NULL" for column in spec.numeric) or "false"
+    checked = replace(spec, text=(), counters={"bad_records": bad})
+    # Only a split's first bad record needs a number, so the records themselves stay unshuffled.
+    in_split = F.expr(f"min(scan_order) FILTER (WHERE {bad}) - min(scan_order) + 1 AS bad_no")
+    before_split = "sum(row_count) OVER (PARTITION BY file_id ORDER BY split_start) - row_count"
+    records = cast_to_doubles(source.records(), spec.numeric)
+    splits = figures(records, checked, ["dir_id", "file_id", "split_start"], in_split)
+    splits = splits.withColumn("bad_no", F.expr(f"bad_no + {before_split}"))
+
+    first_bad = F.expr("min(struct(file_id, bad_no)) FILTER (WHERE bad_records > 0) AS first_bad")
+    profiles = (
+        union_all([splits, source.files().select("dir_id", "dir_path")])
         .groupBy("dir_id")
-        .agg(
-            F.max("dir_path").alias("dir_path"),
-            F.count("file_id").alias("record_count"),
-            F.expr(f"count_if({bad}) AS bad_records"),
-            F.expr(f"min(struct(file_id, record_no)) FILTER (WHERE {bad}) AS first_bad"),
-            *(numeric_profile(quoted(c), spec.scale).alias(c) for c in spec.numeric),
-        )
+        .agg(F.max("dir_path").alias("dir_path"), first_bad, *merged_figures(checked))
+        .selectExpr("dir_path", "first_bad", *checked.results())
     )
     passed = F.col("bad_records") == 0
-    return checked.select(
+    return profiles.select(
         "dir_path",
         F.when(passed, "ok").otherwise("failed").alias("status"),
-        "record_count",
+        F.expr("row_count AS record_count"),
         "bad_records",
         F.expr("first_bad.file_id AS first_bad_file_id"),
-        F.expr("first_bad.record_no AS first_bad_record_no"),
+        F.expr("first_bad.bad_no AS first_bad_record_no"),
         *(
-            F.when(passed, format_numeric_summary(F.col(number))).alias(f"{column}_agg")
-            for column, number in zip(spec.numeric, numbers)
+            F.when(passed, format_numeric_summary(numeric_struct(column))).alias(f"{column}_agg")
+            for column in spec.numeric
         ),
     )
 
@@ -110,13 +117,13 @@ def copy_inflation(archive: CsvArchive, copies: DataFrame, spec: ProfileSpec) ->
     Only originals are parsed. For all files, their records count once more for every copy.
     """
     scopes = {"all_files": (), "originals": ()}
-    weights = copies.selectExpr("inline(array((file_id, -1), (original_id AS file_id, 1)))")
-    weights = weights.groupBy("file_id").agg(F.expr("1 + sum(col2) AS times"))
+    moved = copies.selectExpr("stack(2, file_id, -1, original_id, 1) AS (file_id, change)")
+    weights = moved.groupBy("file_id").agg(F.expr("1 + sum(change) AS times"))
     originals = archive.table.join(weights, "file_id", "left").fillna(1, "times").where("times > 0")
 
     weighted = replace(spec, weight="if(scope = 'originals', 1, times)")
     records = CsvArchive(originals, archive.fields, carry=["times"]).records()
-    tallied = count_values(tally(per_scope(records, scopes), weighted, ["scope"]), spec)
+    tallied = tally(per_scope(records, scopes), weighted, ["scope"], one_scan=True)
     files = per_scope(originals, scopes).selectExpr("scope", f"{weighted.weight} AS file_count")
-    parts = [tallied, with_grand_total(files, scopes)]
-    return assemble(parts, spec.counting(file_count="0"), ["scope"])
+    parts = [count_values(tallied, spec), with_grand_total(files, scopes)]
+    return assemble(parts, spec.carrying("file_count"), ["scope"])

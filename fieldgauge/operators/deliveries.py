@@ -75,7 +75,7 @@ def check_limits(
     """
     spec = ProfileSpec(numeric=columns)
     parts = [figures(rows, spec, [key]), limits.select(key), groups.selectExpr(key, "1 AS listed")]
-    profiles = assemble(parts, spec.counting(listed="0"), [key]).where(f"{key} IS NOT NULL")
+    profiles = assemble(parts, spec.carrying("listed"), [key]).where(f"{key} IS NOT NULL")
     cells = (
         F.struct(
             F.lit(column).alias("field_name"),

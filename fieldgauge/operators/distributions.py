@@ -18,7 +18,7 @@ from fieldgauge.operators.fields import (
 )
 from fieldgauge.operators.rollups import Scopes, per_scope, scope_keys, with_grand_total
 from fieldgauge.plans.joins import Lookup
-from fieldgauge.plans.ordering import running_totals
+from fieldgauge.plans.ordering import cumulative_counts
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -45,19 +45,15 @@ def histograms(
 
 
 def ranked_values(numbers: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """For each whole ``percent`` from 1 to 100, the ``value`` at that rank, rounded up.
-
-    Equal values are counted before they are shuffled, and a group is ranked by many tasks.
-    """
-    if not all(1 <= percent <= 100 for percent in percents):
-        raise ValueError(f"percents must lie from 1 to 100, not {percents}")
-    counts = numbers.groupBy(*keys, "value").count()
-    ranked = running_totals(counts, keys, ["value"], {"count": F.col("count")})
+    """For each whole ``percent`` from 1 to 100, the ``value`` at that rank, rounded up."""
+    if not all(percent in range(1, 101) for percent in percents):
+        raise ValueError(f"percents must be whole numbers from 1 to 100, not {percents}")
     rank = "(percent * count_total + 99) div 100"
-    return (
-        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
-        .where(f"{rank} BETWEEN count_so_far - count + 1 AND count_so_far")
-        .selectExpr(*keys, "percent", "value", "count_total AS value_count")
+    reached = f"""filter(array({", ".join(str(int(percent)) for percent in percents)}),
+        percent -> {rank} > count_so_far - count AND {rank} <= count_so_far)"""
+    ranked = cumulative_counts(numbers, keys, {"count": "1"}, may_matter=f"size({reached}) > 0")
+    return ranked.selectExpr(
+        *keys, f"explode({reached}) AS percent", "value", "count_total AS value_count"
     )
 
 

@@ -50,5 +50,5 @@ def profile_subtrees(
         )
         once_per_subtree = ancestors.join(members).drop(key).distinct()
         parts.append(once_per_subtree.withColumnRenamed("value_count", f"{column}_unique"))
-    profiles = assemble(parts, spec.counting(subtree_size="0"), ["ancestor"])
+    profiles = assemble(parts, spec.carrying("subtree_size"), ["ancestor"])
     return profiles.withColumnRenamed("ancestor", key)

@@ -19,24 +19,26 @@ from fieldgauge.plans.joins import union_all
 TALLY_KEYS = ("text_field", "text_value")
 
 
-def profile(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Profile each group, or the whole table, in one scan.
+def profile(
+    df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = (), one_scan: bool = False
+) -> DataFrame:
+    """Profile each group, or the whole table. For ``one_scan`` see ``tally``.
 
     The result has the keys, the counters, ``row_count``, ``<text>_unique`` and
     ``<numeric>_sum``, ``_avg``, ``_min``, ``_max`` and ``_count``. Null and malformed numbers are
     skipped. Without numbers the bounds are null and the rest 0. NaN spreads to all but the count.
     """
-    return finish_tally(tally(df, spec, keys), spec, keys)
+    return finish_tally(tally(df, spec, keys, one_scan), spec, keys)
 
 
 def profile_table(
     df: DataFrame, text: Sequence[str], numeric: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """``profile`` of any table, with the length ``<text>_chars`` of each joined text column."""
+    """``profile`` of any table in one scan, with each text column's joined length in ``_chars``."""
     sizes = {f"{c}_chars": f"length({quoted(c)})" for c in text}
     nulls = {f"{c}_nulls": f"{quoted(c)} IS NULL" for c in text}
-    profiled = profile(df, ProfileSpec(text, numeric, counters=sizes | nulls), keys)
-    columns: list[Column | str] = [*keys, "row_count"]
+    profiled = profile(df, ProfileSpec(text, numeric, counters=sizes | nulls), keys, one_scan=True)
+    columns: list[Column | str] = [*map(quoted, keys), "row_count"]
     for c in text:
         counts = (F.col(quoted(name)) for name in (f"{c}_chars", f"{c}_nulls", "row_count"))
         columns += [quoted(f"{c}_unique"), joined_length(*counts).alias(f"{c}_chars")]
@@ -47,28 +49,51 @@ def profile_partitions(scan: DataFrame, spec: ProfileSpec) -> DataFrame:
     """One profile for each physical split of a scan, by ``partition_id``, empty splits too."""
     keys = ["partition_id"]
     splits = scan.sparkSession.range(scan.rdd.getNumPartitions())
-    tallied = tally(scan.withColumn("partition_id", F.spark_partition_id()), spec, keys)
+    placed = scan.withColumn("partition_id", F.spark_partition_id())
+    tallied = tally(placed, spec, keys, one_scan=True)
     every_split = splits.selectExpr("int(id) AS partition_id")
     return finish_tally(union_all([tallied, every_split]), spec, keys)
 
 
-def tally(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Reduce rows to a tally."""
-    return merge_tallies(row_tallies(df, spec, keys), spec, keys)
+def tally(
+    df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = (), one_scan: bool = False
+) -> DataFrame:
+    """Reduce rows to a tally.
+
+    By default the numbers and each text column are scanned apart, which keeps the shuffled rows
+    narrow and still reads each column of a columnar table once. Ask for ``one_scan`` when
+    reading is the costly part, as it is for CSV.
+    """
+    if one_scan:
+        return row_tallies(df, spec, keys).groupBy(*map(quoted, keys), *TALLY_KEYS).agg(*merged_figures(spec))
+    counted = df.where(f"bigint({spec.weight}) > 0") if spec.weight else df
+    values = (value_rows(counted, column, keys) for column in spec.text)
+    return union_all([figure_rows(figures(df, spec, keys)), *values])
+
+
+def figure_rows(figured: DataFrame) -> DataFrame:
+    """Figures as rows of a tally."""
+    return figured.selectExpr("*", *(f"string(NULL) AS {name}" for name in TALLY_KEYS))
+
+
+def value_rows(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of a text column in each group, as rows of a tally."""
+    values = df.selectExpr(*map(quoted, keys), f"string({quoted(column)}) AS text_value").distinct()
+    return values.withColumn("text_field", F.lit(column))
 
 
 def row_tallies(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """Each row as a tally of its own, ready to be merged."""
+    """Each row as a tally of its own: a row of figures, and a row for each of its values."""
     texts = [f"string({quoted(column)}) AS _text_{i}" for i, column in enumerate(spec.text)]
     fields = F.array(F.lit(None).cast("string"), *map(F.lit, spec.text))
-    rows = df.selectExpr(*keys, *texts, *spec.inputs()).select(
+    rows = df.selectExpr(*map(quoted, keys), *texts, *spec.inputs()).select(
         "*", F.posexplode(fields).alias("_slot", "text_field")
     )
     if spec.weight:
         rows = rows.where("_slot = 0 OR _weight > 0")
     values = "".join(f" WHEN {i + 1} THEN _text_{i}" for i in range(len(spec.text)))
     return rows.selectExpr(
-        *keys,
+        *map(quoted, keys),
         "text_field",
         f"CASE _slot WHEN 0 THEN string(NULL){values} END AS text_value",
         *(f"if(_slot = 0, {f.of_row}, NULL) AS {quoted(f.name)}" for f in spec.figures()),
@@ -77,7 +102,9 @@ def row_tallies(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> D
 
 def merge_tallies(tallies: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
     """Merge tallies into one for each group. The keys may be fewer than they were made with."""
-    return tallies.groupBy(*keys, *TALLY_KEYS).agg(*merged_figures(spec))
+    figured = tallies.where("text_field IS NULL").groupBy(*map(quoted, keys)).agg(*merged_figures(spec))
+    values = tallies.where("text_field IS NOT NULL").select(*map(quoted, keys), *TALLY_KEYS).distinct()
+    return union_all([figured, values])
 
 
 def finish_tally(merged: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
@@ -91,10 +118,11 @@ def count_values(merged: DataFrame, spec: ProfileSpec) -> DataFrame:
     return merged.withColumns({f"{c}_unique": (field == c).cast("bigint") for c in spec.text})
 
 
-def figures(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
-    """The figures of each group alone, which reads no text column."""
+def figures(df: DataFrame, spec: ProfileSpec, keys: Sequence[str], *also: Column) -> DataFrame:
+    """The figures of each group, and any other aggregates, without the distinct values."""
     shares = (f"{f.merge_rule.format(f.of_row)} AS {quoted(f.name)}" for f in spec.figures())
-    return df.selectExpr(*keys, *spec.inputs()).groupBy(*keys).agg(*map(F.expr, shares))
+    grouped = df.selectExpr("*", *spec.inputs()).groupBy(*map(quoted, keys))
+    return grouped.agg(*map(F.expr, shares), *also)
 
 
 def merged_figures(spec: ProfileSpec, window: str | None = None) -> list[Column]:
@@ -111,7 +139,7 @@ def assemble(parts: Sequence[DataFrame], spec: ProfileSpec, keys: Sequence[str]
     """
     uniques = (quoted(f"{column}_unique") for column in spec.text)
     merged = [*merged_figures(spec), *(F.expr(f"{ADD.format(u)} AS {u}") for u in uniques)]
-    return union_all(parts).groupBy(*keys).agg(*merged).selectExpr(*keys, *spec.results())
+    return union_all(parts).groupBy(*map(quoted, keys)).agg(*merged).selectExpr(*map(quoted, keys), *spec.results())
 
 
 def numeric_struct(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Profiles whose groups overlap: subtotals, hierarchies and shared values.
+"""Profiles at several levels at once, such as subtotals and a grand total.
 
 Figures of a larger group are merged from those of its *places*, the finest groups. Distinct
 counts cannot be added up like that, and counting them level by level would shuffle every value
@@ -83,32 +83,3 @@ def profile_scopes(df: DataFrame, spec: ProfileSpec, scopes: Scopes) -> DataFram
     parts = [with_grand_total(per_scope(figures(df, spec, keys), scopes), scopes)]
     parts += [scoped_unique_counts(df, column, scopes) for column in spec.text]
     return assemble(parts, spec, ["scope", *keys])
-
-
-def value_overlap(df: DataFrame, column: str, key: str) -> DataFrame:
-    """For every two groups that share a non-null value: set sizes, intersection and Jaccard.
-
-    Values are first collapsed to the distinct sets of groups that they occur in. The work after
-    that depends on those sets and not on rows or values, and only pairs in the result are formed.
-    """
-    sets = place_sets(df.where(F.col(quoted(column)).isNotNull()), column, key)
-    members = sets.selectExpr("*", "posexplode(places) AS (position, group_a)")
-    sizes = members.groupBy("group_a").agg(F.sum("value_count").alias("values_a"))
-    partners = "explode(slice(places, position + 2, size(places))) AS group_b"
-    shared = (
-        members.selectExpr("group_a", partners, "value_count")
-        .groupBy("group_a", "group_b")
-        .agg(F.sum("value_count").alias("shared_values"))
-    )
-    return (
-        shared.join(sizes, "group_a")
-        .join(sizes.toDF("group_b", "values_b"), "group_b")
-        .selectExpr(
-            "group_a",
-            "group_b",
-            "values_a",
-            "values_b",
-            "shared_values",
-            "shared_values / (values_a + values_b - shared_values) AS similarity",
-        )
-    )

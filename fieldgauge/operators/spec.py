@@ -45,6 +45,10 @@ class ProfileSpec:
         """The same profile with more counters."""
         return replace(self, counters={**self.counters, **counters})
 
+    def carrying(self, *totals: str) -> "ProfileSpec":
+        """The same profile, also adding up whole-number columns that its input already has."""
+        return self.counting(**{total: quoted(total) for total in totals})
+
     def figures(self) -> list[Figure]:
         """The figures, written over the columns that ``inputs`` prepares."""
         times = "_weight" if self.weight else "1L"

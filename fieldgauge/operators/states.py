@@ -2,8 +2,11 @@
 
 A text column's ``<column>_state`` is ``struct<joined, uniq, has_null, n>`` and a numeric one's is
 ``struct<total, lowest, highest, n>``. A state that is null or lacks a positive ``n`` is empty,
-whatever else it holds. States suit bounded shards; to merge any number of them they are
-unpacked into tallies, which have no cell that grows.
+whatever else it holds. A text state's ``n`` is the shard's number of rows; a profile without text
+columns keeps that in ``row_count``.
+
+States suit bounded shards. To merge any number of them they are unpacked into tallies, which
+have no cell that grows.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.aggregates import ordered_values
+from fieldgauge.functions.aggregates import ordered_values, record_count
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.text import join_values
-from fieldgauge.operators.concatenation import concatenate, order_blocks, require_cell_sized
-from fieldgauge.operators.profile import assemble, merged_figures
+from fieldgauge.operators.concatenation import require_cell_sized, text_profiles
+from fieldgauge.operators.profile import (
+    assemble,
+    figure_rows,
+    finish_tally,
+    merged_figures,
+    value_rows,
+)
 from fieldgauge.operators.rollups import (
     Scopes,
     per_scope,
@@ -64,12 +73,14 @@ def block_states(
     """One state for each ``block`` of neighbouring rows of each group.
 
     Sorting a group's states by ``block`` keeps the order of the rows. The last ``order_by``
-    column must be an integer.
+    column must be an integer that tells the rows apart, which bounds the size of a block.
     """
     numbers = {f"_number_{i}": c for i, c in enumerate(spec.numeric)}
-    blocks = order_blocks(order_by, BLOCK_ROWS)
+    *outer, inner = order_by
+    places = [*map(F.col, outer), F.expr(f"{inner} div {BLOCK_ROWS}")]
+    blocks = {f"_block_{i}": place for i, place in enumerate(places)}
     casts = {name: F.expr(f"try_cast({quoted(c)} AS double)") for name, c in numbers.items()}
-    states = []
+    states = [] if spec.text else [record_count().alias("row_count")]
     for column in spec.text:
         values = ordered_values(quoted(column), order_by[-1:])
         is_null = f"{quoted(column)} IS NULL"
@@ -91,7 +102,7 @@ def combine_states(
 
     An empty state changes nothing. If any other state did not keep its text, ``joined`` is null.
     """
-    combined, size = [], F.lit(0)
+    combined, size = [] if spec.text else [F.sum("row_count").alias("row_count")], F.lit(0)
     for column in spec.text:
         joined, uniq = F.expr(_field(column, "joined")), F.expr(_field(column, "uniq"))
         lost = F.expr(f"bool_or({_state(column)}.n > 0 AND {_state(column)}.joined IS NULL)")
@@ -113,7 +124,7 @@ def state_figures(
     states: DataFrame, spec: ProfileSpec, keys: Sequence[str], identity: str | None = None
 ) -> DataFrame:
     """The figures that states hold, taken once for each value of the ``identity`` column."""
-    rows = _field(spec.text[0], "n") if spec.text else "bigint(NULL)"
+    rows = _field(spec.text[0], "n") if spec.text else "row_count"
     columns = [*keys, f"{rows} AS row_count"]
     for c in spec.numeric:
         columns += [
@@ -138,24 +149,15 @@ def state_tallies(
     states: DataFrame, spec: ProfileSpec, keys: Sequence[str], identity: str | None = None
 ) -> DataFrame:
     """States as tallies, ready to be merged with each other and with the tallies of rows."""
-    values = (
-        state_values(states, column, keys)
-        .withColumnRenamed(column, "text_value")
-        .withColumn("text_field", F.lit(column))
-        for column in spec.text
-    )
-    return union_all([state_figures(states, spec, keys, identity), *values])
+    values = (value_rows(state_values(states, c, keys), c, keys) for c in spec.text)
+    return union_all([figure_rows(state_figures(states, spec, keys, identity)), *values])
 
 
 def merge_states(
     states: DataFrame, spec: ProfileSpec, keys: Sequence[str] = (), identity: str | None = None
 ) -> DataFrame:
     """The finished profile of each group of states, without the rows behind them."""
-    parts = [state_figures(states, spec, keys, identity)]
-    for column in spec.text:
-        values = state_values(states, column, keys).distinct()
-        parts.append(values.select(*keys, F.lit(1).alias(f"{column}_unique")))
-    return assemble(parts, spec, keys)
+    return finish_tally(state_tallies(states, spec, keys, identity), spec, keys)
 
 
 def merge_state_texts(
@@ -170,7 +172,7 @@ def merge_state_texts(
         F.expr(f"bool_or({state}.n > 0 AND {state}.joined IS NULL) AS lost")
     )
     texts = states.selectExpr(*keys, identity, f"{_field(column, 'joined')} AS joined")
-    joined = concatenate(texts.where("joined IS NOT NULL").distinct(), "joined", keys, [identity])
+    joined = text_profiles(texts.where("joined IS NOT NULL").distinct(), "joined", keys, [identity])
     return join_groups(lost, joined, keys, "left").selectExpr(
         *keys, "if(lost, NULL, coalesce(concatenated, '')) AS concatenated"
     )

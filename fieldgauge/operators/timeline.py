@@ -15,7 +15,7 @@ from fieldgauge.operators.profile import assemble, figures, merged_figures
 from fieldgauge.operators.rollups import place_sets
 from fieldgauge.operators.spec import ProfileSpec
 from fieldgauge.plans.joins import join_groups
-from fieldgauge.plans.ordering import running_totals
+from fieldgauge.plans.ordering import cumulative_counts
 
 
 def cumulative_profiles(
@@ -141,16 +141,18 @@ def _value_turnover(df: DataFrame, column: str, month: str, keys: Sequence[str])
 
 
 def _distribution_shift(numbers: DataFrame, month: str, keys: Sequence[str]) -> DataFrame:
+    def gap(current: str, previous: str) -> str:
+        return f"abs(try_divide({current}, current_total) - try_divide({previous}, previous_total))"
+
     group = [*keys, month]
-    counts = (
-        _as_both_months(numbers.where("value IS NOT NULL"), month)
-        .groupBy(*group, "value")
-        .agg(F.expr("sum(1 - _lag) AS current"), F.expr("sum(_lag) AS previous"))
-    )
-    weights = {side: F.col(side) for side in ("current", "previous")}
-    current, previous = (F.try_divide(f"{side}_so_far", f"{side}_total") for side in weights)
-    return (
-        running_totals(counts, group, ["value"], weights)
-        .groupBy(*group)
-        .agg(F.max(F.abs(current - previous)).alias("distance"))
+    at_end = gap("current_so_far", "previous_so_far")
+    # Inside a bucket the gap is widest if all of one month's values come before the other's.
+    at_most = f"""greatest({gap("current_so_far", "previous_so_far - previous")},
+        {gap("current_so_far - current", "previous_so_far")})"""
+    points = cumulative_counts(
+        _as_both_months(numbers.where("value IS NOT NULL"), month),
+        group,
+        {"current": "1 - _lag", "previous": "_lag"},
+        may_matter=f"{at_most} >= max({at_end}) OVER (PARTITION BY {', '.join(group)})",
     )
+    return points.groupBy(*group).agg(F.expr(f"max({at_end}) AS distance"))

@@ -5,49 +5,89 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldgauge.plans.joins import Lookup, union_all
 from fieldgauge.plans.partitioning import lane
-from fieldgauge.plans.workspace import materialize
+from fieldgauge.plans.workspace import write_intermediate
+
+# The most rows that one task is asked to sort as a single window partition.
+MAX_WINDOW_ROWS = 2_000_000
+
+# Rises with the value, in steps of under 0.3% away from zero; all doubles fit in 2**19 buckets.
+_BUCKET = "int(signum(value) * log2(1 + abs(value)) * 256)"
 
 
 def running_totals(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], weights: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``<weight>_so_far``, this row included, and the group's ``<weight>_total``.
+    """Add each weight's running total in its group as ``<weight>_so_far``, this row included.
 
     A plain window would sort each group in one task. Here the sorted table is cut into ranges
-    of equal size, each range is summed on its own, and the sums of the earlier ranges are added.
-    Rows that tie are taken in any order, and may be cut apart too.
+    of equal size, and each range starts from the sum of those before it. Rows that tie are
+    taken in any order, and may be cut apart too.
     """
     # Spark draws the range bounds from a sample, so both readers must see the same stored cut.
-    ranged = materialize(
+    ranged = write_intermediate(
         df.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, *order_by, "_source")
         .drop("_source")
         .withColumn("_range", F.spark_partition_id())
     )
-    # Inside a struct a null key joins with itself, and the join shares the window's shuffle.
-    group = {"_group": F.struct(*keys)} if keys else {}
-    ranged = ranged.withColumns(group)
-    part = ["_range", *group]
-
-    whole_group = Window.partitionBy(*group)
-    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*part)
-        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-        .select(
-            *part,
-            *(F.sum(name).over(earlier_ranges).alias(f"{name}_so_far") for name in weights),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights),
-        )
+    totals = [f"{name}_so_far" for name in weights]
+    ranged = ranged.withColumns(dict(zip(totals, weights.values())))
+
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(*keys, "_range")
+        .agg(*(F.sum(F.sum(total)).over(earlier).alias(total) for total in totals))
+        .withColumn("_carried", F.lit(True))
     )
-    in_range = Window.partitionBy(*part).orderBy(*order_by)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(F.desc("_carried"), *order_by)
     up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = {
-        f"{name}_so_far": F.coalesce(f"{name}_so_far", F.lit(0)) + F.sum(weight).over(up_to_row)
-        for name, weight in weights.items()
-    }
-    return ranged.join(offsets, part).withColumns(so_far).drop(*part)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        union_all([ranged, carried])
+        .repartitionById(tasks, "_range")
+        .withColumns({total: F.sum(total).over(up_to_row) for total in totals})
+        .where("_carried IS NULL")
+        .drop("_carried", "_range")
+    )
+
+
+def cumulative_counts(
+    numbers: DataFrame, keys: Sequence[str], counts: Mapping[str, str], may_matter: str
+) -> DataFrame:
+    """Points of the cumulative distribution of a finite ``value``, only where they may matter.
+
+    ``counts`` gives SQL for what a row adds to each named count. Every distinct value comes with
+    ``<count>``, ``<count>_so_far`` and its group's ``<count>_total``.
+
+    A first pass works out the same three for coarse buckets of values, and ``may_matter`` is SQL
+    over them that picks buckets. Only the values in those are shuffled and sorted.
+    """
+    bucket = [*keys, "_bucket"]
+    numbers = numbers.withColumn("_bucket", F.expr(_BUCKET))
+    sums = [F.expr(f"sum({of_row}) AS {name}") for name, of_row in counts.items()]
+
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    coarse = numbers.groupBy(*bucket).agg(*sums, F.expr("count(*) AS _rows"))
+    coarse = coarse.selectExpr(
+        "*",
+        *(f"sum({name}) OVER ({group} ORDER BY _bucket) AS {name}_so_far" for name in counts),
+        *(f"sum({name}) OVER ({group}) AS {name}_total" for name in counts),
+    )
+    picked = coarse.withColumn("_picked", F.expr(may_matter)).where("_picked")
+    before = (f"{name}_so_far - {name} AS _before_{name}" for name in counts)
+    totals = [f"{name}_total" for name in counts]
+    wanted = Lookup(picked.selectExpr(*bucket, "_rows", *before, *totals), bucket)
+
+    fine = wanted.join(numbers).groupBy(*wanted.table.columns, "value").agg(*sums)
+    if wanted.table.where(f"_rows > {MAX_WINDOW_ROWS}").isEmpty():
+        in_bucket = Window.partitionBy(*bucket).orderBy("value")
+        fine = fine.withColumns({f"{name}_so_far": F.sum(name).over(in_bucket) for name in counts})
+    else:
+        fine = running_totals(fine, bucket, ["value"], {name: F.col(name) for name in counts})
+    so_far = (f"_before_{name} + {name}_so_far AS {name}_so_far" for name in counts)
+    return fine.selectExpr(*keys, "value", *counts, *so_far, *totals)
 
 
 def top_rows(

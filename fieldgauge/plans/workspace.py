@@ -33,3 +33,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def write_intermediate(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Like ``materialize`` but as Parquet, which suits large tables and readers of few columns."""
+    folder = work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

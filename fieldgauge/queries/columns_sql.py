@@ -23,6 +23,40 @@ TABLE_PROFILE = f"""WITH {TYPED_ROWS}
 SELECT row_count, name_unique, name_chars, * EXCLUDE (row_count, name_unique, name_chars)
 FROM (SELECT {PROFILE}, {joined_chars("name")} AS name_chars FROM typed)"""
 
+# The columns of the catalog's tables: numeric ones, text ones, and the others.
+_CATALOG_COLUMNS = {
+    "customer": ("c_custkey c_nationkey c_acctbal", "c_name c_mktsegment", ""),
+    "supplier": ("s_suppkey s_nationkey s_acctbal", "s_name", ""),
+    "part": ("p_partkey p_size p_retailprice", "p_name p_brand p_type", ""),
+    "orders": ("o_orderkey o_custkey o_totalprice", "o_orderstatus o_orderpriority", "o_orderdate"),
+    "lineitem": (
+        "l_orderkey l_partkey l_suppkey l_linenumber l_quantity l_extendedprice l_discount l_tax",
+        "l_returnflag l_linestatus",
+        "l_shipdate",
+    ),
+    "events": ("event_id user_id value", "event_type props", "ts"),
+    "persons": ("person_id feed_id age salary", "name", ""),
+}
+
+
+def _catalog_row(table: str, column: str, kind: str) -> str:
+    numbers = statistics(f"{column}::DOUBLE")
+    figures = {f"{s}_value": ("numeric", numbers[s]) for s in ("sum", "avg", "min", "max")}
+    figures["unique_count"] = ("string", unique(column))
+    figures["joined_chars"] = ("string", joined_chars(column))
+    cells = (f"{sql if of == kind else 'NULL'} AS {name}" for name, (of, sql) in figures.items())
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind,
+        count(*) AS row_count, count(*) - count({column}) AS null_count, {", ".join(cells)}
+        FROM {table}"""
+
+
+CATALOG_PROFILE = " UNION ALL ".join(
+    _catalog_row(table, column, kind)
+    for table, by_kind in _CATALOG_COLUMNS.items()
+    for kind, columns in zip(("numeric", "string", "other"), by_kind)
+    for column in columns.split()
+)
+
 CAST_NUMERIC = f"WITH {TYPED_ROWS} SELECT batch_id, line_no, name, age, salary FROM typed"
 
 RECORD_COUNT = "SELECT count(*) AS record_count FROM person_rows"

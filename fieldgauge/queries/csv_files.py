@@ -7,7 +7,7 @@ from fieldgauge.jobs.csv_load import CsvLoad
 from fieldgauge.jobs.summary import write_report, write_summary
 from fieldgauge.operators import csv_layouts, csv_profiles
 from fieldgauge.operators.spec import PERSON_PROFILE
-from fieldgauge.plans.workspace import work_folder
+from fieldgauge.plans.workspace import work_folder, write_intermediate
 from fieldgauge.sources.csv_archive import CsvArchive
 from fieldgauge.sources.csv_folder import CsvFolder
 from fieldgauge.sources.tables import PERSON_FIELDS, read_table
@@ -83,8 +83,6 @@ def partial_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_without_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the list of copied files, and profile the files with and without them."""
-    archive, output = _archive(spark, sf_dir), work_folder(spark, "copies")
-    copies = csv_profiles.find_copies(archive)
-    copies.write.parquet(output)
-    listed = spark.read.schema(copies.schema).parquet(output)
-    return csv_profiles.copy_inflation(archive, listed, PERSON_PROFILE)
+    archive = _archive(spark, sf_dir)
+    copies = write_intermediate(csv_profiles.find_copies(archive), "copies")
+    return csv_profiles.copy_inflation(archive, copies, PERSON_PROFILE)

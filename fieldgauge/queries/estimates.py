@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldgauge.operators import sketches
-from fieldgauge.plans.workspace import work_folder
+from fieldgauge.plans.workspace import write_intermediate
 from fieldgauge.queries.scopes import FEED_AND_ALL, FEED_MONTH_CUBE, dated_rows
 from fieldgauge.sources.tables import NUMERIC_FIELDS, PERSON_FIELDS, read_table
 
@@ -20,10 +20,9 @@ def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distinct_sketch_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch of names per feed and day, and count longer spans from the sketches alone."""
-    keys, folder = ["feed_id", "month", "day"], work_folder(spark, "name-sketches")
-    daily = sketches.distinct_sketches(dated_rows(spark, sf_dir), ["name"], keys)
-    daily.write.parquet(folder)
-    stored = spark.read.schema(daily.schema).parquet(folder)
+    rows = dated_rows(spark, sf_dir)
+    daily = sketches.distinct_sketches(rows, ["name"], ["feed_id", "month", "day"])
+    stored = write_intermediate(daily, "name-sketches")
     estimates = sketches.distinct_estimates(stored, ["name"], FEED_MONTH_CUBE)
     return estimates.drop("field_name").withColumnRenamed("total_count", "row_count")
 

@@ -7,8 +7,9 @@ from fieldgauge.functions.numbers import band
 from fieldgauge.operators import timeline
 from fieldgauge.operators.fields import cast_to_doubles
 from fieldgauge.operators.hierarchy import profile_subtrees
+from fieldgauge.operators.overlap import value_overlap
 from fieldgauge.operators.profile import profile
-from fieldgauge.operators.rollups import profile_scopes, value_overlap
+from fieldgauge.operators.rollups import profile_scopes
 from fieldgauge.operators.spec import PERSON_PROFILE
 from fieldgauge.queries.scopes import FEED_MONTH_CUBE, dated_rows
 from fieldgauge.sources.tables import read_table

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A wide profile or a stream cycles through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -32,7 +34,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core, where Spark would start one task per path."""
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for folders of many small files.
+
+    Spark would otherwise list with one task per path, and scan at most 32 files in a task.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    }

@@ -1,4 +1,4 @@
-"""Small files on any file system that Spark can reach, with Spark's own credentials."""
+"""Folders and small files on any file system that Spark can reach, with Spark's own credentials."""
 
 import re
 import uuid
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, reached through the session's Hadoop configuration."""
+    """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
@@ -24,6 +24,22 @@ class Folder:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
         return len(self._fs.globStatus(self._make_path(f"{literal}/*{suffix}")))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._fs.exists(self._make_path(self._path, name))
+
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._fs.mkdirs(self._make_path(self._path, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder; nothing may have the new name yet."""
+        source, target = (self._make_path(self._path, path) for path in (name, new_name))
+        if self.has(new_name):
+            raise FileExistsError(target.toString())
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._fs.open(self._make_path(self._path, name))
@@ -34,12 +50,10 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
-        draft = self._make_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        target = self._make_path(self._path, name)
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._make_path(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.move(draft, name)

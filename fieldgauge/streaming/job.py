@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fieldgauge.session import default_settings, listing_settings
+from fieldgauge.session import default_settings, small_file_settings
 from fieldgauge.sources.store import Segment, Store
 
 # Exact distinct counts keep one state row per value, far more than fits on the heap.
@@ -16,6 +16,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        with default_settings(self._spark, listing_settings(self._spark)):
+        with default_settings(self._spark, small_file_settings(self._spark)):
             queries = self.start(availableNow=True)
             try:
                 for query in queries:

@@ -74,6 +74,15 @@ def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write text files by their paths under a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def awkward() -> dict[str, list[tuple]]:
     """Rows full of nulls, repeats, ties, special numbers, cycles and hostile paths."""
     rng = random.Random(7)
