@@ -11,7 +11,8 @@ from fieldgauge.functions.numbers import as_double, is_finite
 from fieldgauge.functions.text import NULL_WORD
 
 # The layouts of the summaries, and of the label that starts a line of a report.
-NUMERIC_LAYOUT = "Sum: %s | Avg: %s | Min: %s | Max: %s | Count: %d"
+NUMBER_LABELS = {"sum": "Sum: ", "avg": " | Avg: ", "min": " | Min: ", "max": " | Max: "}
+NUMERIC_LAYOUT = "%s | Count: %d"
 TEXT_OPENING = "Concatenated: "
 TEXT_CLOSING_LAYOUT = " | Unique Count: %d | Total Count: %d"
 LABEL_LAYOUT = "%s aggregation: "
@@ -44,9 +45,10 @@ def _shortest_whole_number(number: Column) -> Column:
 
 def format_numeric_summary(profile: Column) -> Column:
     """Render a ``struct<sum, avg, min, max, count>``."""
-    numbers = F.array(*(profile[statistic] for statistic in ("sum", "avg", "min", "max")))
-    texts = F.transform(numbers.cast("array<double>"), two_decimals)
-    return F.format_string(NUMERIC_LAYOUT, *(F.get(texts, i) for i in range(4)), profile["count"])
+    numbers = F.array(*(profile[statistic] for statistic in NUMBER_LABELS)).cast("array<double>")
+    labels = F.lit(list(NUMBER_LABELS.values()))
+    parts = F.zip_with(labels, numbers, lambda label, number: F.concat(label, two_decimals(number)))
+    return F.format_string(NUMERIC_LAYOUT, F.array_join(parts, ""), profile["count"])
 
 
 def format_text_closing(unique_count: Column | str, total_count: Column | str) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.functions.aggregates import numeric_sum
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.csv_layouts import validate_records
 from fieldgauge.plans.joins import Lookup, union_all
@@ -61,6 +62,6 @@ class CsvLoad:
             .agg(
                 F.count("reason").alias("record_count"),
                 *(F.count_if(F.col("reason") == outcome).alias(outcome) for outcome in outcomes),
-                *(F.coalesce(F.sum(quoted(c)), F.lit(0.0)).alias(f"{c}_sum") for c in self._numeric),
+                *(numeric_sum(quoted(column)).alias(f"{column}_sum") for column in self._numeric),
             )
         )

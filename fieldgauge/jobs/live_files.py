@@ -45,8 +45,9 @@ class FileProfileStore:
         tallies = store.stage(tally(batch_rows, spec, ["batch_id"]).withColumn("edition", edition))
         every_batch = union_all([store.rows(tallies), news.table.select("batch_id")])
         profiles = finish_tally(every_batch, spec, ["batch_id"]).withColumn("edition", edition)
-        files = join_groups(news.table, profiles, ["batch_id"])
-        store.commit({"tallies": tallies, "files": store.stage_upsert("files", files, ["file_path"])})
+        changed_files = join_groups(news.table, profiles, ["batch_id"])
+        files = store.stage_upsert("files", changed_files, ["file_path"])
+        store.commit({"tallies": tallies, "files": files})
 
     def profiles(self) -> DataFrame:
         """``file_path``, ``batch_id`` and the profile of each live file."""

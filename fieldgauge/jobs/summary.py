@@ -18,7 +18,7 @@ from fieldgauge.operators.report import line_frames, line_pieces
 from fieldgauge.operators.spec import PERSON_PROFILE, ProfileSpec
 from fieldgauge.operators.states import block_states, merge_states
 from fieldgauge.plans.workspace import materialize
-from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput
+from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput, read_once
 
 
 class BadNumbersError(ValueError):
@@ -53,7 +53,8 @@ def write_report(source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFI
     profiled = _ProfiledFiles(source, spec)
     frames = line_frames(profiled.totals, spec)
     profiled.write(frames, output)
-    left_out = F.element_at(F.lit(profiled.joined_chars + [0] * len(spec.numeric)), F.col("position"))
+    joined_chars = profiled.joined_chars + [0] * len(spec.numeric)
+    left_out = F.element_at(F.lit(joined_chars), F.col("position"))
     return frames.select(
         "position",
         F.expr("concat_ws('...', opening, closing) AS line"),
@@ -75,7 +76,7 @@ class _ProfiledFiles:
     def __init__(self, source: CsvInput, spec: ProfileSpec) -> None:
         self._spec = spec
         states = block_states(source.records(), spec, [], FILE_ORDER)
-        self._states = materialize(states.withColumn("piece_no", F.monotonically_increasing_id() + 1))
+        self._states = read_once(states.withColumn("piece_no", F.monotonically_increasing_id() + 1))
         self.totals = materialize(merge_states(self._states, spec))
 
         self._texts = [f"{quoted(f'{column}_state')}.joined" for column in spec.text]

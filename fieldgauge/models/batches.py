@@ -1,4 +1,4 @@
-"""Judging delivered batches of persons by their profiles, with verdicts to learn from or without."""
+"""Finding faulty batches of persons by their profiles, with verdicts to learn from or without."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,8 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
     A batch gets its ``period`` ('history' or 'new'), the ``trait`` that departs furthest with its
     ``observed`` and ``expected`` values, that departure in spreads as ``score``, and
     ``is_anomaly``. Medians and quartiles describe the history, so the faulty batches in it do
-    little harm. A feed with little history borrows the spread of all feeds, and one with none
-    their median too. Without any history at all the score is 0.
+    little harm. A short history may be all faults, so there a batch need only resemble either
+    its own feed or all feeds. Without any history the score is 0.
     """
     traits = materialize(batch_traits(rows))
     last_day = traits.agg(F.max(F.to_date("written_at"))).first()[0]
@@ -90,9 +90,10 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
     history = observed.where("period = 'history'")
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
     own = history.groupBy("feed_id", "field_name").agg(
-        quartiles.alias("own"), record_count().alias("own_batches")
+        quartiles.alias("own"), (record_count() >= _MIN_HISTORY).alias("trusted")
     )
     general = history.groupBy("field_name").agg(quartiles.alias("general"))
+    nearer_own = "abs(value - own[1]) < abs(value - general[1])"
     # One row per trait is a fixed size, whatever the data.
     compared = (
         Lookup(own, ["feed_id", "field_name"])
@@ -100,11 +101,12 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
         .join(F.broadcast(general), "field_name", "left")
         .selectExpr(
             "*",
-            "coalesce(own, general)[1] AS expected",
-            f"if(own_batches >= {_MIN_HISTORY}, own[2] - own[0], general[2] - general[0]) AS iqr",
+            f"if(trusted OR {nearer_own}, own[1], general[1]) AS expected",
+            "if(trusted, own[2] - own[0], general[2] - general[0]) AS iqr",
         )
     )
-    spread = f"greatest(iqr / {_IQR_PER_DEVIATION}, {_SPREAD_FLOOR}) + {_ONE_ROW_EFFECT} / row_count"
+    deviation = f"greatest(iqr / {_IQR_PER_DEVIATION}, {_SPREAD_FLOOR})"
+    spread = f"{deviation} + {_ONE_ROW_EFFECT} / row_count"
     departure = f"""struct(coalesce(abs(value - expected) / ({spread}), 0D) AS score,
         field_name AS trait, value AS observed, expected)"""
     return (

@@ -13,6 +13,7 @@ from fieldgauge.operators.fields import cast_to_doubles
 from fieldgauge.operators.profile import (
     assemble,
     count_values,
+    figures,
     merged_figures,
     numeric_struct,
     tally,
@@ -23,7 +24,7 @@ from fieldgauge.operators.states import block_states, combine_states, merge_stat
 from fieldgauge.plans.joins import Lookup, union_all
 from fieldgauge.plans.workspace import materialize
 from fieldgauge.sources.csv_archive import CsvArchive
-from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput
+from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput, read_once
 
 
 def file_states(source: CsvInput, spec: ProfileSpec) -> DataFrame:
@@ -39,7 +40,7 @@ def directory_summaries(source: CsvInput, spec: ProfileSpec) -> DataFrame:
     Text is joined in file order, so a rerun gives the same summary. The files are read once.
     """
     directories = source.files().select("dir_id", "dir_path").distinct()
-    blocks = materialize(block_states(source.records(), spec, ["dir_id"], FILE_ORDER))
+    blocks = read_once(block_states(source.records(), spec, ["dir_id"], FILE_ORDER))
     profiles = merge_states(union_all([blocks, directories]), spec, ["dir_id"])
     summaries = profiles.join(directories, "dir_id").withColumns(
         {f"{c}_agg": format_numeric_summary(numeric_struct(c)) for c in spec.numeric}

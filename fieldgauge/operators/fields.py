@@ -83,7 +83,7 @@ def numeric_profiles(
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact ``unique_count``, ``total_count`` and ``null_count`` of text columns; null is a value."""
+    """Each column's exact ``unique_count``, null included, ``total_count`` and ``null_count``."""
     counts = field_values(df, columns).groupBy("field_name", "value").count()
     every_field = df.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(list(columns))).alias("field_name")

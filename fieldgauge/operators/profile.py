@@ -65,7 +65,8 @@ def tally(
     reading is the costly part, as it is for CSV.
     """
     if one_scan:
-        return row_tallies(df, spec, keys).groupBy(*map(quoted, keys), *TALLY_KEYS).agg(*merged_figures(spec))
+        by_value = row_tallies(df, spec, keys).groupBy(*map(quoted, keys), *TALLY_KEYS)
+        return by_value.agg(*merged_figures(spec))
     counted = df.where(f"bigint({spec.weight}) > 0") if spec.weight else df
     values = (value_rows(counted, column, keys) for column in spec.text)
     return union_all([figure_rows(figures(df, spec, keys)), *values])
@@ -102,8 +103,9 @@ def row_tallies(df: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> D
 
 def merge_tallies(tallies: DataFrame, spec: ProfileSpec, keys: Sequence[str] = ()) -> DataFrame:
     """Merge tallies into one for each group. The keys may be fewer than they were made with."""
-    figured = tallies.where("text_field IS NULL").groupBy(*map(quoted, keys)).agg(*merged_figures(spec))
-    values = tallies.where("text_field IS NOT NULL").select(*map(quoted, keys), *TALLY_KEYS).distinct()
+    group = [quoted(key) for key in keys]
+    figured = tallies.where("text_field IS NULL").groupBy(*group).agg(*merged_figures(spec))
+    values = tallies.where("text_field IS NOT NULL").select(*group, *TALLY_KEYS).distinct()
     return union_all([figured, values])
 
 
@@ -139,7 +141,8 @@ def assemble(parts: Sequence[DataFrame], spec: ProfileSpec, keys: Sequence[str]
     """
     uniques = (quoted(f"{column}_unique") for column in spec.text)
     merged = [*merged_figures(spec), *(F.expr(f"{ADD.format(u)} AS {u}") for u in uniques)]
-    return union_all(parts).groupBy(*map(quoted, keys)).agg(*merged).selectExpr(*map(quoted, keys), *spec.results())
+    group = [quoted(key) for key in keys]
+    return union_all(parts).groupBy(*group).agg(*merged).selectExpr(*group, *spec.results())
 
 
 def numeric_struct(column: str) -> Column:

@@ -33,7 +33,8 @@ def line_frames(profiled: DataFrame, spec: ProfileSpec, labelled: bool = True) -
             opening = F.lit(TEXT_OPENING)
             closing = format_text_closing(quoted(f"{column}_unique"), "row_count")
         else:
-            opening, closing = format_numeric_summary(numeric_struct(column)), F.lit(None)
+            opening = format_numeric_summary(numeric_struct(column))
+            closing = F.lit(None).cast("string")
         return F.struct(
             F.lit(position).alias("position"),
             F.lit(column).alias("field_name"),

@@ -89,7 +89,8 @@ SELECT batch_id, {joined("name", "line_no, name NULLS FIRST")} AS concatenated,
 FROM person_rows GROUP BY batch_id"""
 
 STRING_CONCAT = f"""
-WITH numbered AS (SELECT name, row_number() OVER (ORDER BY {_DELIVERY_ORDER}) AS n FROM person_rows),
+WITH numbered AS (
+    SELECT name, row_number() OVER (ORDER BY {_DELIVERY_ORDER}) AS n FROM person_rows),
 pieces AS (
     SELECT (n - 1) // 1000 + 1 AS piece_no, count(*) AS value_count, {joined("name", "n")} AS joined
     FROM numbered GROUP BY piece_no)

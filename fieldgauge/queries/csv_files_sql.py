@@ -133,5 +133,6 @@ LEFT JOIN typed USING (file_id)"""
 
 FILLED_COLUMNS = f"""WITH {_LINES}
 SELECT DISTINCT file_id, field_no
-FROM (SELECT *, generate_subscripts(header, 1) AS field_no FROM records JOIN headers USING (file_id))
+FROM (SELECT *, generate_subscripts(header, 1) AS field_no
+    FROM records JOIN headers USING (file_id))
 WHERE fields[field_no] <> ''"""

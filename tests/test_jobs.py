@@ -99,7 +99,7 @@ def test_every_copy_names_its_original(archive, folder):
     assert_rows(find_copies(archive), fetch(folder, sql))
 
 
-def test_later_runs_extend_the_stored_profiles_and_count_nothing_twice(spark, rows, folder, tmp_path):
+def test_later_runs_extend_the_profiles_and_count_nothing_twice(spark, rows, folder, tmp_path):
     saved = read_table(spark, folder, "saved_states")
     early, late = instalments(rows, "received_at", 2)
     deliveries = [("a", early, saved.where("run_id < 5")), ("b", late, saved), ("a", early, saved)]
@@ -109,7 +109,7 @@ def test_later_runs_extend_the_stored_profiles_and_count_nothing_twice(spark, ro
     assert_matches_sql(job.profiles(), folder, states_sql.INCREMENTAL_FEED_PROFILES)
 
 
-def test_a_backfill_ignores_half_written_days_and_skips_finished_ones(spark, rows, folder, tmp_path):
+def test_a_backfill_redoes_only_the_days_without_a_commit(spark, rows, folder, tmp_path):
     def start() -> DailyBackfill:
         return DailyBackfill(rows, str(tmp_path), PERSON_PROFILE, "received_at")
 

@@ -50,7 +50,8 @@ def test_faulty_batches_score_higher(spark, folder):
 
 
 def test_scores_ignore_held_out_verdicts_and_batch_ids(spark, tables):
-    rows, reviews = (read_table(spark, tables["sf0.01"], t) for t in ("person_rows", "batch_reviews"))
+    rows = read_table(spark, tables["sf0.01"], "person_rows")
+    reviews = read_table(spark, tables["sf0.01"], "batch_reviews")
     flipped = reviews.withColumn("faulty", F.expr("if(batch_id % 4 = 0, 1 - faulty, faulty)"))
     mirrored = {"batch_id": F.expr("4000000000000 - batch_id")}
     rescored = score_batches(rows.withColumns(mirrored), flipped.withColumns(mirrored))

@@ -36,9 +36,10 @@ def joined_by_feed(rows):
 
 
 @pytest.mark.parametrize("splits", [1, 7, 32])
-def test_merged_tallies_of_any_splits_give_the_whole_profile(spark, rows, by_feed, splits, tmp_path):
+def test_tallies_of_any_splits_merge_into_the_profile(spark, rows, by_feed, splits, tmp_path):
     shards = rows.repartition(splits).withColumn("shard", F.spark_partition_id())
-    tally(shards, PERSON_PROFILE, ["shard", "feed_id"], one_scan=True).write.parquet(f"{tmp_path}/t")
+    tallies = tally(shards, PERSON_PROFILE, ["shard", "feed_id"], one_scan=True)
+    tallies.write.parquet(f"{tmp_path}/t")
     merged = merge_tallies(spark.read.parquet(f"{tmp_path}/t"), PERSON_PROFILE, ["feed_id"])
     assert_rows(finish_tally(merged, PERSON_PROFILE, ["feed_id"]), by_feed)
 

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _ID, _TEXT, _REAL, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us")
-_TEXT_STATE = pa.struct({"joined": _TEXT, "uniq": pa.list_(_TEXT), "has_null": pa.bool_(), "n": _ID})
+_TEXT_STATE = pa.struct(
+    {"joined": _TEXT, "uniq": pa.list_(_TEXT), "has_null": pa.bool_(), "n": _ID}
+)
 _NUMERIC_STATE = pa.struct({"total": _REAL, "lowest": _REAL, "highest": _REAL, "n": _ID})
 
 COLUMNS = {
@@ -220,5 +222,6 @@ def _batch_log(rng: random.Random) -> list[tuple]:
         )
         for entry_id in range(70)
     ]
-    withdrawn = [(70, "gone", "delete", 5, None, START + timedelta(1)), (71, "gone", "put", 7, 1, START)]
-    return [*entries, *entries[:5], *withdrawn]
+    delete = (70, "gone", "delete", 5, None, START + timedelta(days=1))
+    older_put = (71, "gone", "put", 7, 1, START)
+    return [*entries, *entries[:5], delete, older_put]
