@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.identifiers import quoted
-from fieldgauge.functions.summaries import format_numeric_summary
 from fieldgauge.functions.text import SEPARATOR
-from fieldgauge.operators.profile import numeric_struct
-from fieldgauge.operators.report import line_frames, line_pieces
+from fieldgauge.operators.report import line_frames, line_pieces, with_numeric_summaries
 from fieldgauge.operators.spec import PERSON_PROFILE, ProfileSpec
 from fieldgauge.operators.states import block_states, merge_states
 from fieldgauge.plans.workspace import materialize
@@ -41,8 +39,7 @@ def write_summary(
     for column, chars in zip(spec.text, profiled.joined_chars):
         size = F.lit(chars).cast("bigint").alias(f"{column}_chars")
         columns += [F.col(quoted(f"{column}_unique")), size]
-    columns += [format_numeric_summary(numeric_struct(c)).alias(f"{c}_agg") for c in spec.numeric]
-    return profiled.totals.select(*columns)
+    return profiled.totals.select(*columns, *(quoted(f"{c}_agg") for c in spec.numeric))
 
 
 def write_report(source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFILE) -> DataFrame:
@@ -77,7 +74,7 @@ class _ProfiledFiles:
         self._spec = spec
         states = block_states(source.records(), spec, [], FILE_ORDER)
         self._states = read_once(states.withColumn("piece_no", F.monotonically_increasing_id() + 1))
-        self.totals = materialize(merge_states(self._states, spec))
+        self.totals = materialize(with_numeric_summaries(merge_states(self._states, spec), spec))
 
         self._texts = [f"{quoted(f'{column}_state')}.joined" for column in spec.text]
         gap = len(SEPARATOR)

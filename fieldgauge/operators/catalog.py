@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
 from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
@@ -28,9 +28,9 @@ _STATISTICS = ("sum_value", "avg_value", "min_value", "max_value")
 def profile_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each column of each named table.
 
-    A column's type decides whether it gets the numeric profile, the text profile or only its
-    row and null counts. Figures that do not apply are null. The text values of all tables share
-    one shuffle, and nothing else of any size is shuffled.
+    Integer and floating columns get the numeric profile, text columns the text profile, and
+    others only their row and null counts. Figures that do not apply are null. The text values of
+    all tables share one shuffle, and nothing else of any size is shuffled.
     """
     column = ["table_name", "column_name"]
     values = union_all(_text_values(name, table) for name, table in tables.items())
@@ -52,7 +52,7 @@ def profile_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _kind(data_type: DataType) -> str:
-    if isinstance(data_type, NumericType):
+    if isinstance(data_type, IntegralType | FloatType | DoubleType):
         return "numeric"
     return "string" if isinstance(data_type, StringType) else "other"
 

@@ -107,7 +107,7 @@ def _clip_bins(bins: pa.Table, deviations: float) -> dict[str, object]:
         lower, upper = mean - reach, mean + reach
 
         touched = (lowest < lower) | (highest > upper)
-        if not touched.any():
+        if not touched.any() or reach == 0:
             bounds = {"min_value": lowest[0], "max_value": highest[-1]}
             totals = {"sum_value": total.sum(), "value_count": count.sum()}
             return progress | bounds | totals | {"settled": True}

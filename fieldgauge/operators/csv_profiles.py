@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
-from fieldgauge.functions.summaries import format_numeric_summary, format_string_summary
+from fieldgauge.functions.summaries import format_string_summary
 from fieldgauge.operators.concatenation import join_stretches
 from fieldgauge.operators.fields import cast_to_doubles
-from fieldgauge.operators.profile import (
-    assemble,
-    count_values,
-    figures,
-    merged_figures,
-    numeric_struct,
-    tally,
-)
+from fieldgauge.operators.profile import assemble, count_values, figures, merged_figures, tally
+from fieldgauge.operators.report import with_numeric_summaries
 from fieldgauge.operators.rollups import per_scope, with_grand_total
 from fieldgauge.operators.spec import ProfileSpec
 from fieldgauge.operators.states import block_states, combine_states, merge_states
@@ -42,9 +36,7 @@ def directory_summaries(source: CsvInput, spec: ProfileSpec) -> DataFrame:
     directories = source.files().select("dir_id", "dir_path").distinct()
     blocks = read_once(block_states(source.records(), spec, ["dir_id"], FILE_ORDER))
     profiles = merge_states(union_all([blocks, directories]), spec, ["dir_id"])
-    summaries = profiles.join(directories, "dir_id").withColumns(
-        {f"{c}_agg": format_numeric_summary(numeric_struct(c)) for c in spec.numeric}
-    )
+    summaries = with_numeric_summaries(profiles.join(directories, "dir_id"), spec)
     for column in spec.text:
         texts = blocks.selectExpr("dir_id", "block", f"{quoted(f'{column}_state')}.joined")
         text_profile = F.expr(
@@ -83,17 +75,15 @@ def strict_directory_summaries(source: CsvInput, spec: ProfileSpec) -> DataFrame
         .selectExpr("dir_path", "first_bad", *checked.results())
     )
     passed = F.col("bad_records") == 0
-    return profiles.select(
+    summaries = [f"{column}_agg" for column in spec.numeric]
+    return with_numeric_summaries(profiles, spec).select(
         "dir_path",
         F.when(passed, "ok").otherwise("failed").alias("status"),
         F.expr("row_count AS record_count"),
         "bad_records",
         F.expr("first_bad.file_id AS first_bad_file_id"),
         F.expr("first_bad.bad_no AS first_bad_record_no"),
-        *(
-            F.when(passed, format_numeric_summary(numeric_struct(column))).alias(f"{column}_agg")
-            for column in spec.numeric
-        ),
+        *(F.when(passed, F.col(quoted(summary))).alias(summary) for summary in summaries),
     )
 
 

@@ -143,9 +143,3 @@ def assemble(parts: Sequence[DataFrame], spec: ProfileSpec, keys: Sequence[str]
     merged = [*merged_figures(spec), *(F.expr(f"{ADD.format(u)} AS {u}") for u in uniques)]
     group = [quoted(key) for key in keys]
     return union_all(parts).groupBy(*group).agg(*merged).selectExpr(*group, *spec.results())
-
-
-def numeric_struct(column: str) -> Column:
-    """One column's statistics in a finished profile, as ``struct<sum, avg, min, max, count>``."""
-    fields = ", ".join(f"{quoted(f'{column}_{s}')} AS {s}" for s in STATISTICS)
-    return F.expr(f"struct({fields})")

@@ -13,16 +13,25 @@ from fieldgauge.functions.summaries import (
     report_label,
 )
 from fieldgauge.functions.text import SEPARATOR
-from fieldgauge.operators.profile import numeric_struct
-from fieldgauge.operators.spec import ProfileSpec
+from fieldgauge.operators.spec import STATISTICS, ProfileSpec
 from fieldgauge.plans.joins import union_all
 
 _OPENING_PIECE = 0
 _CLOSING_PIECE = 2**63 - 1
 
 
-def line_frames(profiled: DataFrame, spec: ProfileSpec, labelled: bool = True) -> DataFrame:
-    """The lines of a one-row profile without their joined values.
+def with_numeric_summaries(profiles: DataFrame, spec: ProfileSpec) -> DataFrame:
+    """Add each numeric column's one-line summary to finished profiles, as ``<column>_agg``."""
+
+    def summary(column: str) -> Column:
+        fields = ", ".join(f"{quoted(f'{column}_{s}')} AS {s}" for s in STATISTICS)
+        return format_numeric_summary(F.expr(f"struct({fields})"))
+
+    return profiles.withColumns({f"{column}_agg": summary(column) for column in spec.numeric})
+
+
+def line_frames(summarised: DataFrame, spec: ProfileSpec, labelled: bool = True) -> DataFrame:
+    """The lines of a one-row profile ``with_numeric_summaries``, without their joined values.
 
     Each has its ``position`` from 1, its ``field_name``, and the ``opening`` that precedes the
     values. A text line has a ``closing`` too, while a numeric line is all opening.
@@ -33,7 +42,7 @@ def line_frames(profiled: DataFrame, spec: ProfileSpec, labelled: bool = True) -
             opening = F.lit(TEXT_OPENING)
             closing = format_text_closing(quoted(f"{column}_unique"), "row_count")
         else:
-            opening = format_numeric_summary(numeric_struct(column))
+            opening = F.col(quoted(f"{column}_agg"))
             closing = F.lit(None).cast("string")
         return F.struct(
             F.lit(position).alias("position"),
@@ -43,7 +52,7 @@ def line_frames(profiled: DataFrame, spec: ProfileSpec, labelled: bool = True) -
         )
 
     columns = enumerate((*spec.text, *spec.numeric), start=1)
-    return profiled.select(F.inline(F.array(*(frame(*column) for column in columns))))
+    return summarised.select(F.inline(F.array(*(frame(*column) for column in columns))))
 
 
 def line_pieces(

@@ -48,15 +48,14 @@ def with_grand_total(scoped: DataFrame, scopes: Scopes, fields: Sequence[str] =
     return union_all([scoped, *totals])
 
 
-def place_sets(df: DataFrame, column: str, place: str, keys: Sequence[str] = ()) -> DataFrame:
+def place_sets(df: DataFrame, column: str, place: str) -> DataFrame:
     """How many distinct values (``value_count``) occur in exactly each sorted set of ``places``.
 
     ``place`` is SQL. A set is bounded by the number of places, such as feeds or months, however
     many rows repeat a value.
     """
-    places = F.expr(f"sort_array(collect_set({place})) AS places")
-    by_value = df.groupBy(*keys, quoted(column)).agg(places)
-    return by_value.groupBy(*keys, "places").agg(record_count().alias("value_count"))
+    by_value = df.groupBy(quoted(column)).agg(F.expr(f"sort_array(collect_set({place})) AS places"))
+    return by_value.groupBy("places").agg(record_count().alias("value_count"))
 
 
 def scoped_unique_counts(df: DataFrame, column: str, scopes: Scopes) -> DataFrame:

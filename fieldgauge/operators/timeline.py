@@ -3,18 +3,17 @@
 The windows here run over one row of figures per day, never over input rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.fields import cast_to_finite
 from fieldgauge.operators.profile import assemble, figures, merged_figures
-from fieldgauge.operators.rollups import place_sets
 from fieldgauge.operators.spec import ProfileSpec
-from fieldgauge.plans.joins import join_groups
+from fieldgauge.plans.joins import join_groups, union_all
 from fieldgauge.plans.ordering import cumulative_counts
 
 
@@ -52,7 +51,10 @@ def sliding_profiles(
     dated, group = df.where(f"{day} IS NOT NULL"), [*keys, day]
     window = merged_figures(spec, _by_day(keys, day, str(days - 1)))
     parts = [figures(dated, spec, group).select(*group, *window)]
-    parts += [_sliding_unique_counts(dated, column, day, days, keys) for column in spec.text]
+    for column in spec.text:
+        span = {f"{column}_unique": days}
+        counts = _window_counts(dated, column, keys, f"unix_date({day})", span)
+        parts.append(counts.withColumn(day, F.date_from_unix_date("period")))
     return assemble(parts, spec, group).where("row_count > 0")
 
 
@@ -61,34 +63,34 @@ def _by_day(keys: Sequence[str], day: str, reach: str) -> str:
     return f"{partition}ORDER BY unix_date({day}) RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW"
 
 
-def _sliding_unique_counts(
-    df: DataFrame, column: str, day: str, days: int, keys: Sequence[str]
+def _window_counts(
+    df: DataFrame, column: str, keys: Sequence[str], period: str, spans: Mapping[str, int]
 ) -> DataFrame:
-    """Rows whose ``<column>_unique`` add up to the distinct count of each window.
+    """Rows that add up to the distinct values in the named spans that end in each ``period``.
 
-    The windows that a row falls in are a run of bits in a word that covers 64 days. Combining
-    a value's words with OR counts it once per window, yet shuffles it once, not once per window.
+    ``period`` is SQL that numbers the periods. The windows that a row falls in are a run of bits
+    in a word that covers 64 periods. Combining a value's words with OR counts it once per window,
+    yet shuffles it once rather than once per window.
     """
-    first, last = f"unix_date({day})", f"unix_date({day}) + {days - 1}"
-    words = df.selectExpr(
-        *keys,
-        day,
-        f"{quoted(column)} AS _value",
-        f"explode(sequence(shiftright({first}, 6), shiftright({last}, 6))) AS _word",
+    last_word = f"shiftright(_period + {max(spans.values()) - 1}, 6)"
+    words = (
+        df.selectExpr(*keys, f"{quoted(column)} AS _value", f"{period} AS _period")
+        .selectExpr("*", f"explode(sequence(shiftright(_period, 6), {last_word})) AS _word")
+        .withColumn("_bit", F.expr("_period - 64 * _word"))
     )
-    from_first = f"shiftleft(-1L, greatest({first} - 64 * _word, 0))"
-    up_to_last = f"shiftrightunsigned(-1L, greatest(63 - ({last} - 64 * _word), 0))"
+    run = "shiftleft(-1L, greatest(_bit, 0)) & shiftrightunsigned(-1L, greatest(64 - {} - _bit, 0))"
+    windows = {quoted(name): f"bit_or({run.format(span)})" for name, span in spans.items()}
     return (
         words.groupBy(*keys, "_value", "_word")
-        .agg(F.expr(f"bit_or({from_first} & {up_to_last}) AS _windows"))
-        .groupBy(*keys, "_word", "_windows")
-        .count()
+        .agg(*(F.expr(f"{bits} AS {name}") for name, bits in windows.items()))
+        .groupBy(*keys, "_word", *windows)
+        .agg(record_count().alias("_values"))
         .selectExpr("*", "explode(sequence(0, 63)) AS _bit")
-        .where("getbit(_windows, _bit) = 1")
+        .where(f"getbit({' | '.join(windows)}, _bit) = 1")
         .selectExpr(
             *keys,
-            f"date_from_unix_date(64 * _word + _bit) AS {day}",
-            f"count AS {quoted(f'{column}_unique')}",
+            "64 * _word + _bit AS period",
+            *(f"_values * getbit({name}, _bit) AS {name}" for name in windows),
         )
     )
 
@@ -102,42 +104,35 @@ def monthly_drift(
     (the earlier as ``previous_``), the distinct text values gained (``new_values``) and lost
     (``lost_values``), and the Kolmogorov-Smirnov ``distance`` between the two sets of numbers.
     """
-    group = [*keys, month]
-    numbers = cast_to_finite(df, [number]).selectExpr(*group, f"{quoted(number)} AS value")
-    totals = numbers.groupBy(*group).agg(
+    dated, group = df.where(f"{month} IS NOT NULL"), [*keys, month]
+    numbers = cast_to_finite(dated, [number]).selectExpr(*group, f"{quoted(number)} AS value")
+    volumes = numbers.groupBy(*group).agg(
         record_count().alias("row_count"), F.expr("coalesce(avg(value), 0D) AS mean")
     )
-    previous = totals.selectExpr(
-        *keys,
-        f"add_months({month}, 1) AS {month}",
-        "row_count AS previous_row_count",
-        "mean AS previous_mean",
-    )
-    drift = join_groups(totals, previous.where(f"{month} IS NOT NULL"), group)
-    drift = join_groups(drift, _value_turnover(df, text, month, keys), group)
-    return join_groups(drift, _distribution_shift(numbers, month, keys), group, "left")
-
-
-def _as_both_months(df: DataFrame, month: str) -> DataFrame:
-    """Enter each row in its own month's comparison (``_lag`` 0) and in the next (``_lag`` 1)."""
-    lagged = df.selectExpr("*", "explode(array(0, 1)) AS _lag")
-    return lagged.withColumn(month, F.add_months(month, "_lag"))
-
-
-def _value_turnover(df: DataFrame, column: str, month: str, keys: Sequence[str]) -> DataFrame:
-    sets = place_sets(df, column, month, keys).withColumn(month, F.explode("places"))
-
-    def absent_in(other: str) -> str:
-        return f"sum(if(array_contains(places, {other}), 0, value_count))"
-
-    return (
-        _as_both_months(sets, month)
-        .groupBy(*keys, month)
-        .agg(
-            F.expr(absent_in(f"add_months({month}, -1)")).alias("new_values"),
-            F.expr(absent_in(month)).alias("lost_values"),
+    spans = {"in_month": 1, "in_either": 2}
+    counts = _window_counts(dated, text, keys, f"12 * year({month}) + month({month}) - 1", spans)
+    counts = counts.withColumn(month, F.expr("add_months(make_date(0, 1, 1), period)"))
+
+    compared = ("row_count", "mean", "in_month")
+    earlier = Window.partitionBy(*keys).orderBy(month)
+    drift = (
+        union_all([volumes, counts])
+        .groupBy(*group)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*compared, "in_either")))
+        .withColumns({f"previous_{name}": F.lag(name).over(earlier) for name in (*compared, month)})
+        .where("row_count > 0 AND previous_row_count > 0")
+        .where(f"previous_{month} = add_months({month}, -1)")
+        .selectExpr(
+            *group,
+            "row_count",
+            "previous_row_count",
+            "in_either - previous_in_month AS new_values",
+            "in_either - in_month AS lost_values",
+            "mean",
+            "previous_mean",
         )
     )
+    return join_groups(drift, _distribution_shift(numbers, month, keys), group, "left")
 
 
 def _distribution_shift(numbers: DataFrame, month: str, keys: Sequence[str]) -> DataFrame:
@@ -149,8 +144,10 @@ def _distribution_shift(numbers: DataFrame, month: str, keys: Sequence[str]) ->
     # Inside a bucket the gap is widest if all of one month's values come before the other's.
     at_most = f"""greatest({gap("current_so_far", "previous_so_far - previous")},
         {gap("current_so_far - current", "previous_so_far")})"""
+    # Each number enters its own month's comparison, and the next month's with a lag of 1.
+    lagged = numbers.where("value IS NOT NULL").selectExpr("*", "explode(array(0, 1)) AS _lag")
     points = cumulative_counts(
-        _as_both_months(numbers.where("value IS NOT NULL"), month),
+        lagged.withColumn(month, F.add_months(month, "_lag")),
         group,
         {"current": "1 - _lag", "previous": "_lag"},
         may_matter=f"{at_most} >= max({at_end}) OVER (PARTITION BY {', '.join(group)})",

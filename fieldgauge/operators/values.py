@@ -1,13 +1,13 @@
-"""What the raw values of text columns look like: types, shapes, favourites, variants and keys."""
+"""What the raw values of text columns look like: types, shapes, favourites, variants and gaps."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
-from fieldgauge.functions.numbers import value_class
+from fieldgauge.functions.numbers import as_double, value_class
 from fieldgauge.functions.text import fold_spelling, value_shape
 from fieldgauge.operators.fields import field_values
 from fieldgauge.plans.joins import join_groups
@@ -91,39 +91,21 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """How nearly each set of columns identifies a row, from one scan.
+def gap_patterns(
+    df: DataFrame, text: Sequence[str], numeric: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """How many rows, and what ``share`` of their group, have each combination of gaps.
 
-    Rows that agree in a set, nulls included, form a group. A set ``is_key`` if no group has two
-    rows and no row has a null in it.
+    A ``<column>_status`` is 'missing' for null, 'malformed' for a number that does not read as
+    one, and otherwise 'present'.
     """
-    columns = list(dict.fromkeys(column for members in column_sets for column in members))
-    every_set = f"explode(sequence(0, {len(column_sets) - 1})) AS _set"
-
-    def in_set(column: str) -> str:
-        numbers = (str(i) for i, members in enumerate(column_sets) if column in members)
-        return f"_set IN ({', '.join(numbers)})"
-
-    kept = (f"if({in_set(c)}, {quoted(c)}, NULL) AS {quoted(c)}" for c in columns)
-    has_null = " OR ".join(f"({in_set(c)} AND {quoted(c)} IS NULL)" for c in columns)
-    groups = (
-        df.selectExpr("*", every_set)
-        .groupBy("_set", *map(F.expr, kept))
-        .agg(record_count().alias("_size"))
-        .selectExpr("_set", "_size", f"{has_null} AS _has_null")
-    )
-    no_group = df.sparkSession.range(0, 1, 1, 1).selectExpr(every_set, "0L", "false")
-    labels = F.lit([",".join(members) for members in column_sets])
-    return (
-        groups.union(no_group)
-        .groupBy("_set")
-        .agg(
-            F.get(labels, "_set").alias("column_set"),
-            F.expr("sum(_size) AS row_count"),
-            F.expr("count_if(_size > 0) AS unique_count"),
-            F.expr("count_if(_size = 1) AS single_count"),
-            F.expr("max(_size) AS largest_group"),
-            F.expr("max(_size) <= 1 AND NOT bool_or(_has_null) AS is_key"),
-        )
-        .drop("_set")
-    )
+    statuses = []
+    for column in (*text, *numeric):
+        value = F.col(quoted(column))
+        status = F.when(value.isNull(), "missing")
+        if column in numeric:
+            status = status.when(as_double(value).isNull(), "malformed")
+        statuses.append(status.otherwise("present").alias(f"{column}_status"))
+    patterns = df.groupBy(*keys, *statuses).agg(record_count().alias("row_count"))
+    group_rows = F.sum("row_count").over(Window.partitionBy(*keys))
+    return patterns.withColumn("share", F.col("row_count") / group_rows)

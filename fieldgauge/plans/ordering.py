@@ -12,8 +12,8 @@ from fieldgauge.plans.workspace import write_intermediate
 # The most rows that one task is asked to sort as a single window partition.
 MAX_WINDOW_ROWS = 2_000_000
 
-# Rises with the value, in steps of under 0.3% away from zero; all doubles fit in 2**19 buckets.
-_BUCKET = "int(signum(value) * log2(1 + abs(value)) * 256)"
+# Rises with the value, in steps of under 0.6% away from zero; all doubles fit in 2**18 buckets.
+_BUCKET = "int(signum(value) * log2(1 + abs(value)) * 128)"
 
 
 def running_totals(

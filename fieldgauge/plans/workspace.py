@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldgauge.session import is_local
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="fieldgauge-")
     if not context.getCheckpointDir():

@@ -11,7 +11,7 @@ from fieldgauge.operators.catalog import profile_catalog
 from fieldgauge.operators.custom import apply_aggregate
 from fieldgauge.operators.profile import profile, profile_partitions, profile_table
 from fieldgauge.operators.recipes import longest_values, root_mean_square
-from fieldgauge.operators.report import line_frames, line_pieces
+from fieldgauge.operators.report import line_frames, line_pieces, with_numeric_summaries
 from fieldgauge.operators.spec import PERSON_PROFILE
 from fieldgauge.sources.tables import NUMERIC_FIELDS, PERSON_FIELDS, read_table
 
@@ -38,7 +38,8 @@ def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole three-line report on the delivered rows, names in delivery order, in pieces."""
     rows = read_table(spark, sf_dir, "person_rows")
     names = concatenation.concatenate_in_pieces(rows, "name", DELIVERY_ORDER)
-    return line_pieces(line_frames(profile(rows, PERSON_PROFILE), PERSON_PROFILE), [names])
+    summarised = with_numeric_summaries(profile(rows, PERSON_PROFILE), PERSON_PROFILE)
+    return line_pieces(line_frames(summarised, PERSON_PROFILE), [names])
 
 
 def cast_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:

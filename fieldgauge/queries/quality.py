@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldgauge.operators import deliveries, values
+from fieldgauge.operators import deliveries, keys, values
+from fieldgauge.plans.joins import union_all
 from fieldgauge.sources.tables import NUMERIC_FIELDS, PERSON_FIELDS, read_table
 
 KEY_CANDIDATES = (
@@ -15,6 +16,13 @@ KEY_CANDIDATES = (
     ("name", "age", "salary"),
     ("batch_id", "line_no"),
 )
+# What should hold in a delivery: a batch has one feed and one date, and a line one set of values.
+EXPECTED_DEPENDENCIES = (
+    (("batch_id",), "feed_id"),
+    (("batch_id",), "written_at"),
+    *((("batch_id", "line_no"), field) for field in PERSON_FIELDS),
+)
+LINKED_TABLES = ("person_rows", "persons", "batch_log", "batch_reviews", "feeds")
 
 
 def profile_limit_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,4 +62,21 @@ def name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def candidate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How nearly each column, or combination of columns, identifies a delivered row."""
-    return values.key_strengths(read_table(spark, sf_dir, "person_rows"), KEY_CANDIDATES)
+    return keys.key_strengths(read_table(spark, sf_dir, "person_rows"), KEY_CANDIDATES)
+
+
+def missing_value_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which fields are missing or malformed together in each feed, which single counts hide."""
+    rows = read_table(spark, sf_dir, "person_rows")
+    return values.gap_patterns(rows, ["name"], NUMERIC_FIELDS, ["feed_id"])
+
+
+def column_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows contradict their batch's feed and date, or another sending of their line."""
+    rows = read_table(spark, sf_dir, "person_rows")
+    return union_all(keys.dependency_strength(rows, *rule) for rule in EXPECTED_DEPENDENCIES)
+
+
+def column_inclusions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The integer columns whose values nearly all occur in another, as foreign keys' values do."""
+    return keys.inclusions({name: read_table(spark, sf_dir, name) for name in LINKED_TABLES})

@@ -1,6 +1,6 @@
 """The quality checks, stated in DuckDB's SQL."""
 
-from fieldgauge.queries.quality import KEY_CANDIDATES
+from fieldgauge.queries.quality import EXPECTED_DEPENDENCIES, KEY_CANDIDATES
 from fieldgauge.queries.shared_sql import FIELD_NUMBERS, FIELD_TEXTS, number, statistics, unpadded
 
 _OBSERVED = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in statistics("value").items())
@@ -88,3 +88,45 @@ CANDIDATE_KEYS = " UNION ALL ".join(
         FROM person_rows GROUP BY {", ".join(columns)})"""
     for columns in KEY_CANDIDATES
 )
+
+MISSING_VALUE_PATTERNS = f"""
+SELECT feed_id, if(name IS NULL, 'missing', 'present') AS name_status,
+    if(age IS NULL, 'missing', if({number("age")} IS NULL, 'malformed', 'present')) AS age_status,
+    if(salary IS NULL, 'missing', if({number("salary")} IS NULL, 'malformed', 'present'))
+        AS salary_status,
+    count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY feed_id) AS share
+FROM person_rows GROUP BY feed_id, name_status, age_status, salary_status"""
+
+COLUMN_DEPENDENCIES = " UNION ALL ".join(
+    f"""SELECT '{",".join(columns)}' AS determinant, '{dependent}' AS dependent,
+        coalesce(sum(n), 0)::BIGINT AS row_count, count(*) FILTER (WHERE place = 1) AS group_count,
+        count(*) FILTER (WHERE place = 2) AS conflicting_groups,
+        coalesce(sum(n) FILTER (WHERE place > 1), 0)::BIGINT AS stray_rows
+    FROM (
+        SELECT count(*) AS n,
+            row_number() OVER (PARTITION BY {", ".join(columns)} ORDER BY count(*) DESC) AS place
+        FROM person_rows GROUP BY {", ".join(columns)}, {dependent})"""
+    for columns, dependent in EXPECTED_DEPENDENCIES
+)
+
+_INTEGER_COLUMNS = {
+    "person_rows": ("batch_id", "line_no", "feed_id"),
+    "persons": ("person_id", "feed_id", "age"),
+    "batch_log": ("entry_id", "batch_id", "declared_rows"),
+    "batch_reviews": ("batch_id", "faulty"),
+    "feeds": ("feed_id", "parent_feed_id"),
+}
+_INTEGER_VALUES = " UNION ".join(
+    f"SELECT '{table}.{column}' AS label, {column} AS value FROM {table}"
+    for table, columns in _INTEGER_COLUMNS.items()
+    for column in columns
+)
+
+COLUMN_INCLUSIONS = f"""
+WITH sets AS (
+    SELECT *, count(*) OVER (PARTITION BY label) AS size
+    FROM ({_INTEGER_VALUES}) WHERE value IS NOT NULL)
+SELECT a.label AS from_column, b.label AS to_column, a.size AS distinct_values,
+    a.size - count(*) AS missing_values, count(*) / a.size AS share
+FROM sets AS a JOIN sets AS b ON a.value = b.value AND a.label <> b.label
+GROUP BY a.label, b.label, a.size HAVING share >= 0.9"""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fieldgauge.session import default_settings, small_file_settings
+from fieldgauge.session import default_settings, is_local, small_file_settings
 from fieldgauge.sources.store import Segment, Store
 
 # Exact distinct counts keep one state row per value, far more than fits on the heap.
@@ -19,6 +19,7 @@ _STATE_SETTINGS = {
     # Counting the state's rows for the progress report costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_STORES = 200
 
 
 def changed_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -46,7 +47,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start from the saved progress; the arguments are those of Spark's ``trigger``."""
-        with default_settings(self._spark, _STATE_SETTINGS):
+        # Each shuffle partition is a state store of its own, and their number is fixed for good.
+        cores = self._spark.sparkContext.defaultParallelism
+        stores = cores if is_local(self._spark) else max(cores, _MIN_CLUSTER_STORES)
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stores)}
+        with default_settings(self._spark, settings):
             return [(w.trigger(**trigger) if trigger else w).start() for w in self._writers()]
 
     def catch_up(self) -> None:
