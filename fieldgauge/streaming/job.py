@@ -71,7 +71,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _stage(self, updates: DataFrame) -> dict[str, Segment]:
-        """Write what one micro-batch of updates changes in the tables."""
+        """Write what one micro-batch changes in the tables.
+
+        Every scan of ``updates`` runs the stateful aggregation again, so there must be only one.
+        """
 
     def _writers(self) -> list[DataStreamWriter]:
         writer = self._updates(self._rows).writeStream.outputMode("update")
