@@ -34,7 +34,7 @@ class CsvLoad:
         new_files = Lookup(files if known is None else files.subtract(known), ["file_id"])
         if new_files.is_empty() and known is not None:
             return
-        lines = new_files.join(source.lines(), "semi")
+        lines = new_files.select_from(source.lines())
         records = validate_records(lines, source.fields, self._numeric).persist()
         try:
             good = records.where("reason IS NULL").drop("raw_line", "reason")

@@ -41,7 +41,7 @@ class FileProfileStore:
             return
 
         edition = F.lit(store.version())
-        batch_rows = news.join(rows.where("batch_id IS NOT NULL"), "semi")
+        batch_rows = news.select_from(rows)
         tallies = store.stage(tally(batch_rows, spec, ["batch_id"]).withColumn("edition", edition))
         every_batch = union_all([store.rows(tallies), news.table.select("batch_id")])
         profiles = finish_tally(every_batch, spec, ["batch_id"]).withColumn("edition", edition)

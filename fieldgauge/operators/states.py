@@ -3,7 +3,7 @@
 A text column's ``<column>_state`` is ``struct<joined, uniq, has_null, n>`` and a numeric one's is
 ``struct<total, lowest, highest, n>``. A state that is null or lacks a positive ``n`` is empty,
 whatever else it holds. A text state's ``n`` is the shard's number of rows; a profile without text
-columns keeps that in ``row_count``.
+columns keeps that in ``row_count``. States hold no counters and take no weights.
 
 States suit bounded shards. To merge any number of them they are unpacked into tallies, which
 have no cell that grows.
@@ -47,6 +47,10 @@ def _field(column: str, name: str) -> str:
     return f"if({_state(column)}.n > 0, {_state(column)}.{name}, NULL)"
 
 
+def _any_text_lost(column: str) -> Column:
+    return F.expr(f"bool_or({_state(column)}.n > 0 AND {_state(column)}.joined IS NULL)")
+
+
 def _numeric_state(column: str, total: str, lowest: str, highest: str, n: str) -> Column:
     return F.expr(
         f"""struct(
@@ -102,13 +106,12 @@ def combine_states(
 
     An empty state changes nothing. If any other state did not keep its text, ``joined`` is null.
     """
-    combined, size = [] if spec.text else [F.sum("row_count").alias("row_count")], F.lit(0)
+    combined = [] if spec.text else [F.sum("row_count").alias("row_count")]
+    size = F.lit(0)
     for column in spec.text:
         joined, uniq = F.expr(_field(column, "joined")), F.expr(_field(column, "uniq"))
-        lost = F.expr(f"bool_or({_state(column)}.n > 0 AND {_state(column)}.joined IS NULL)")
-        text = F.when(lost, None).otherwise(
-            join_values(F.array_compact(ordered_values(joined, order_by)))
-        )
+        appended = join_values(F.array_compact(ordered_values(joined, order_by)))
+        text = F.when(_any_text_lost(column), None).otherwise(appended)
         values = F.flatten(F.collect_list(uniq))
         combined.append(
             _text_state(column, text, values, _field(column, "has_null"), _field(column, "n"))
@@ -163,14 +166,11 @@ def merge_states(
 def merge_state_texts(
     states: DataFrame, column: str, keys: Sequence[str], identity: str
 ) -> DataFrame:
-    """Each group's joined texts as one ``concatenated`` text, in order of the integer ``identity``.
+    """Each group's joined texts as one ``concatenated`` text, in order of their ``identity``.
 
     It is empty if all states are, and null if a state with rows did not keep its text.
     """
-    state = _state(column)
-    lost = states.groupBy(*keys).agg(
-        F.expr(f"bool_or({state}.n > 0 AND {state}.joined IS NULL) AS lost")
-    )
+    lost = states.groupBy(*keys).agg(_any_text_lost(column).alias("lost"))
     texts = states.selectExpr(*keys, identity, f"{_field(column, 'joined')} AS joined")
     joined = text_profiles(texts.where("joined IS NOT NULL").distinct(), "joined", keys, [identity])
     return join_groups(lost, joined, keys, "left").selectExpr(

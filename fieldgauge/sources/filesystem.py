@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +16,10 @@ class Folder:
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The full, percent-encoded address, with the default file system filled in."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+    def mounted_path(self) -> Path | None:
+        """The path for ordinary file operations, if the folder is on a mounted file system."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
     def count(self, suffix: str) -> int:
         """How many names end in a suffix; none if the folder does not exist yet."""
@@ -28,8 +30,8 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._make_path(self._path, name))
 
-    def create(self, name: str) -> None:
-        """Make a subfolder, unless it exists."""
+    def create(self, name: str = ".") -> None:
+        """Make the folder or a subfolder, unless it exists."""
         self._fs.mkdirs(self._make_path(self._path, name))
 
     def move(self, name: str, new_name: str) -> None:
