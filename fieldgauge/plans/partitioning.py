@@ -15,7 +15,7 @@ def lane(lanes: int = LANES) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(lanes))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan by a unique key if it has too few splits to occupy every core."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a scan by unique keys if it has too few splits to occupy every core."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)

@@ -11,6 +11,8 @@ from fieldgauge.plans.workspace import shared_folder, work_folder
 from fieldgauge.queries import (
     columns,
     columns_sql,
+    csv_files,
+    csv_files_sql,
     distributions,
     distributions_sql,
     quality,
@@ -20,6 +22,7 @@ from fieldgauge.queries import (
     states_sql,
 )
 from fieldgauge.session import default_settings
+from fieldgauge.sources import csv_archive
 from tests.checks import assert_matches_sql, assert_rows
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -77,6 +80,9 @@ def test_a_lookup_too_large_to_broadcast_salts_the_full_key(spark, skewed, how):
     ("query", "sql"),
     [
         (columns.string_profile, columns_sql.STRING_PROFILE),
+        (csv_files.project_columns, csv_files_sql.PROJECT_COLUMNS),
+        (csv_files.partial_profile, csv_files_sql.PARTIAL_PROFILE),
+        (csv_files.strict_directory_profiles, csv_files_sql.STRICT_DIRECTORY_PROFILES),
         (states.merge_profiles, states_sql.MERGE_PROFILES),
         (rollups.feed_name_overlap, rollups_sql.FEED_NAME_OVERLAP),
         (distributions.exact_quantiles, distributions_sql.EXACT_QUANTILES),
@@ -92,6 +98,7 @@ def test_results_hold_beyond_every_size_limit(spark, tables, monkeypatch, query,
     monkeypatch.setattr(clipping, "BINS", 16)
     monkeypatch.setattr(concatenation, "SMALL_GROUP_BYTES", 200)
     monkeypatch.setattr(overlap, "MAX_MATRIX_WIDTH", 3)
+    monkeypatch.setattr(csv_archive, "SPLIT_RECORDS", 1)
     with default_settings(spark, NO_BROADCAST | KEEP_PARTITIONS):
         assert_matches_sql(query(spark, tables["awkward"]), tables["awkward"], sql)
 
