@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.numbers import band, is_finite
 from fieldgauge.models.forest import split_by_id
 from fieldgauge.plans.joins import Lookup
+from fieldgauge.plans.workspace import materialize
 
 _BAND_YEARS = 3
 _TOP_BAND = 120
-# A band's factor is drawn towards 1 as if this many more persons had earned just their level.
-_PRIOR_PERSONS = 3
+# With this many salaries in an age band, a feed's own median there is the best guess.
+_ENOUGH_SALARIES = 15
+# A band's factor is drawn towards 1 as if this many more feeds had paid just their level.
+_PRIOR_FEEDS = 1
 
 
 def impute_salaries(persons: DataFrame) -> DataFrame:
     """Each person's ``split``, ``predicted_salary`` and ``filled_salary``.
 
-    The prediction is the feed's level of pay times a factor for the age band. Both are medians,
-    which salaries entered in the wrong unit do not move. A feed without training salaries gets
-    the median level of the others.
+    The prediction is the median of the person's feed and age band. Where that rests on too few
+    salaries, it is the feed's level of pay times a factor for the band, in which every feed has
+    one vote however large it is. Medians are not moved by salaries entered in the wrong unit.
+    A feed without training salaries gets the median level of the others.
     """
     persons = persons.withColumns(
         {
@@ -26,23 +30,29 @@ def impute_salaries(persons: DataFrame) -> DataFrame:
             "age_band": band(F.col("age"), _BAND_YEARS, _TOP_BAND),
         }
     )
-    training = persons.where("split = 'train'")
-    level = F.percentile_approx("salary", 0.5, 1000).alias("level")
-    levels = Lookup(training.groupBy("feed_id").agg(level), ["feed_id"])
-    usual_level = levels.table.selectExpr("coalesce(percentile_approx(level, 0.5), 0D)").first()[0]
+    cell = ["feed_id", "age_band"]
+    medians = materialize(
+        persons.where("split = 'train'")
+        .groupingSets([cell, ["feed_id"]], *cell)
+        .agg(F.expr("percentile_approx(salary, 0.5, 1000) AS median"), F.expr("count(*) AS n"))
+    )
+    by_band, by_feed = medians.where("age_band IS NOT NULL"), medians.where("age_band IS NULL")
+    well_known = Lookup(by_band.where(f"n >= {_ENOUGH_SALARIES}").drop("n"), cell)
+    levels = Lookup(by_feed.selectExpr("feed_id", "median AS level"), ["feed_id"])
+    usual_level = by_feed.selectExpr("coalesce(percentile_approx(median, 0.5), 0D)").first()[0]
 
-    trust = f"count(ratio) / (count(ratio) + {_PRIOR_PERSONS})"
+    trust = f"count(ratio) / (count(ratio) + {_PRIOR_FEEDS})"
     factors = (
-        levels.join(training)
-        .withColumn("ratio", F.try_divide("salary", "level"))
+        levels.join(by_band)
+        .withColumn("ratio", F.try_divide("median", "level"))
         .groupBy("age_band")
-        .agg(F.expr(f"1 + (percentile_approx(ratio, 0.5, 1000) - 1) * {trust} AS factor"))
+        .agg(F.expr(f"1 + (percentile_approx(ratio, 0.5) - 1) * {trust} AS factor"))
     )
     adjusted = F.col("level") * F.col("factor")
-    predicted = F.when(is_finite(adjusted), adjusted).otherwise(F.col("level"))
+    predicted = F.coalesce("median", F.when(is_finite(adjusted), adjusted), "level")
     # The age bands are a fixed few, whatever the data.
     return (
-        levels.join(persons, "left")
+        well_known.join(levels.join(persons, "left"), "left")
         .fillna(usual_level, "level")
         .join(F.broadcast(factors), "age_band", "left")
         .withColumn("predicted_salary", predicted)

@@ -109,6 +109,17 @@ def test_predictions_ignore_held_out_salaries(spark, tables):
     assert_rows(*(impute_salaries(table).drop("filled_salary") for table in (persons, tripled)))
 
 
+def test_a_huge_feed_with_flat_pay_neither_takes_nor_flattens_the_age_curve(spark):
+    persons = spark.range(6000).selectExpr(
+        "id AS person_id",
+        "if(id < 600, id div 30, -1) AS feed_id",
+        "int(21 + id % 5 * 9) AS age",
+        "if(id < 600, 1000D * (21 + id % 5 * 9), 50000D) AS salary",
+    )
+    far_off = "abs(predicted_salary / filled_salary - 1) > 0.1"
+    assert impute_salaries(persons).where(far_off).isEmpty()
+
+
 def test_clusters_are_tight_and_settled(spark, folder):
     def level(column):
         return f"log10(1 + abs(coalesce(avg({column}) FILTER (WHERE isfinite({column})), 0)))"
