@@ -1,6 +1,7 @@
 """Profile CSV folders and tables from the command line."""
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
@@ -25,6 +26,7 @@ Command = Callable[[SparkSession, Args], DataFrame | None]
 _ARGUMENTS = {
     "input": {"help": "the folder or file to read"},
     "inputs": {"nargs": "+", "help": "the tables to read"},
+    "name": {"help": "a module and query, such as rollups.profile_cube"},
     "output": {"help": "a folder to create"},
     "state": {"help": "the folder that holds this job's tables from run to run"},
     "--fields": {"nargs": "+", "default": PERSON_FIELDS, "help": "the CSV columns, in order"},
@@ -113,6 +115,11 @@ def backfill(spark: SparkSession, args: Args) -> DataFrame:
     return job.profiles()
 
 
+def query(spark: SparkSession, args: Args) -> DataFrame:
+    """Run a ready-made query on the folder of a delivery warehouse."""
+    return pkgutil.resolve_name(f"fieldgauge.queries.{args.name}")(spark, args.input)
+
+
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     summary: ("input", "output", "--fields", *_COLUMNS, "--strict"),
     report: ("input", "output", "--fields", *_COLUMNS),
@@ -124,6 +131,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     table: ("input", "--format", *_COLUMNS, "--by", "--save"),
     catalog: ("inputs", "--format", "--save"),
     backfill: ("input", "state", "--format", *_COLUMNS, "--timestamp", "--save"),
+    query: ("name", "input", "--save"),
 }
 
 

@@ -30,7 +30,7 @@ class FileProfileStore:
         """
         store, spec = self._store, self._spec
         changes = deciding_entries(entries)
-        known = store.read_keyed("files", ["file_path"])
+        known = store.read("files")
         if known is not None:
             decided = known.select("file_path", F.struct(*ENTRY_ORDER).alias("decided"))
             is_news = F.col("decided").isNull() | (F.struct(*ENTRY_ORDER) > F.col("decided"))
@@ -60,8 +60,7 @@ class FileProfileStore:
         return files.join(self._store.require("tallies")).drop("edition")
 
     def _live_files(self) -> DataFrame:
-        self._store.require("files")
-        return self._store.read_keyed("files", ["file_path"]).where("change_kind = 'put'")
+        return self._store.require("files").where("change_kind = 'put'")
 
 
 class BatchTallyStore:

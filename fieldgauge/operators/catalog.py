@@ -4,12 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
-from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.text import joined_length
-from fieldgauge.operators.fields import field_values
 from fieldgauge.operators.spec import LOWEST
 from fieldgauge.plans.joins import union_all
 
@@ -32,45 +30,52 @@ def profile_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     others only their row and null counts. Figures that do not apply are null. The text values of
     all tables share one shuffle, and nothing else of any size is shuffled.
     """
-    column = ["table_name", "column_name"]
-    values = union_all(_text_values(name, table) for name, table in tables.items())
-    uniques = values.distinct().groupBy(*column).agg(record_count().alias("unique_count"))
+    # Columns are numbered through all tables, so that a shuffled value carries no names.
+    table_names, column_names, figures, values = [], [], [], []
+    for name, table in tables.items():
+        fields = dict(enumerate(table.schema, start=len(column_names)))
+        figures.append(_column_figures(table, fields))
+        values.append(_text_values(table, fields))
+        table_names += [name] * len(fields)
+        column_names += table.columns
+
+    uniques = union_all(values).distinct().groupBy("column_no").count()
     counts = (F.col(name) for name in ("chars", "null_count", "row_count"))
     return (
-        union_all(_column_figures(name, table) for name, table in tables.items())
-        .join(uniques, column, "left")
+        union_all(figures)
+        .join(uniques, "column_no", "left")
         .select(
-            *column,
+            F.get(F.lit(table_names), "column_no").alias("table_name"),
+            F.get(F.lit(column_names), "column_no").alias("column_name"),
             "kind",
             "row_count",
             "null_count",
             *_STATISTICS,
-            F.expr("if(kind = 'string', coalesce(unique_count, 0), NULL) AS unique_count"),
+            F.expr("if(kind = 'string', coalesce(count, 0), NULL) AS unique_count"),
             joined_length(*counts).alias("joined_chars"),
         )
     )
 
 
-def _kind(data_type: DataType) -> str:
-    if isinstance(data_type, IntegralType | FloatType | DoubleType):
+def _kind(field: StructField) -> str:
+    if isinstance(field.dataType, IntegralType | FloatType | DoubleType):
         return "numeric"
-    return "string" if isinstance(data_type, StringType) else "other"
+    return "string" if isinstance(field.dataType, StringType) else "other"
 
 
-def _column_figures(name: str, table: DataFrame) -> DataFrame:
-    kinds = {quoted(field.name): _kind(field.dataType) for field in table.schema}
-    cells = ", ".join(
-        f"{position}, '{kind}', count(*), count(*) - count({c}), {_AGGREGATES[kind].format(c)}"
-        for position, (c, kind) in enumerate(kinds.items())
-    )
-    names = ", ".join(("position", "kind", "row_count", "null_count", *_STATISTICS, "chars"))
-    return table.selectExpr(f"stack({len(kinds)}, {cells}) AS ({names})").withColumns(
-        {"table_name": F.lit(name), "column_name": F.get(F.lit(table.columns), "position")}
-    )
+def _column_figures(table: DataFrame, fields: Mapping[int, StructField]) -> DataFrame:
+    def row(number: int, field: StructField) -> str:
+        column, kind = quoted(field.name), _kind(field)
+        counts = f"count(*), count(*) - count({column})"
+        return f"{number}, '{kind}', {counts}, {_AGGREGATES[kind].format(column)}"
+
+    rows = ", ".join(row(*field) for field in fields.items())
+    names = ", ".join(("column_no", "kind", "row_count", "null_count", *_STATISTICS, "chars"))
+    return table.selectExpr(f"stack({len(fields)}, {rows}) AS ({names})")
 
 
-def _text_values(name: str, table: DataFrame) -> DataFrame:
-    text = [field.name for field in table.schema if _kind(field.dataType) == "string"]
-    none = "SELECT '' AS field_name, '' AS value LIMIT 0"
-    values = field_values(table, text) if text else table.sparkSession.sql(none)
-    return values.select(F.lit(name), "*").toDF("table_name", "column_name", "value")
+def _text_values(table: DataFrame, fields: Mapping[int, StructField]) -> DataFrame:
+    cells = [f"{number}, {quoted(f.name)}" for number, f in fields.items() if _kind(f) == "string"]
+    if not cells:
+        return table.limit(0).selectExpr("0 AS column_no", "'' AS value")
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)")

@@ -21,7 +21,7 @@ class DictionaryStream(StreamJob):
 
     def entries(self) -> DataFrame:
         """The stored dictionary."""
-        stored = self._store.read_keyed("dictionary", [self._column])
+        stored = self._store.read("dictionary")
         return self._updates(self._no_rows()) if stored is None else stored
 
     def _updates(self, rows: DataFrame) -> DataFrame:

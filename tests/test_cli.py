@@ -65,3 +65,7 @@ def test_a_backfill_saves_its_profiles(spark, fieldgauge, tables, tmp_path):
     fieldgauge("backfill", rows, tmp_path / "state", "--save", tmp_path / "days")
     days = spark.read.parquet(f"{tmp_path}/days")
     assert days.groupBy().sum("row_count").first()[0] == spark.read.parquet(rows).count()
+
+
+def test_a_ready_made_query_runs_by_name(fieldgauge, tables):
+    assert "salary" in fieldgauge("query", "columns.numeric_max", tables["awkward"])

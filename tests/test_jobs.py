@@ -161,7 +161,7 @@ def test_upserts_are_folded_together_without_losing_rows(spark, tmp_path, monkey
         table = spark.createDataFrame(changes.items(), "k int, v int").coalesce(1)
         store.commit({"pairs": store.stage_upsert("pairs", table, ["k"])})
         expected |= changes
-        stored = store.read_keyed("pairs", ["k"])
+        stored = store.read("pairs")
         assert_rows(stored, expected.items())
         assert len(stored.inputFiles()) <= 2
 
