@@ -26,7 +26,7 @@ def value_class(text: Column) -> Column:
     """Classify raw text as 'null', 'blank', 'integer', 'decimal' or 'text'.
 
     Patterns decide rather than a cast, because every failed cast throws an exception inside
-    Spark, which makes a column of names some twenty times slower to classify.
+    Spark, which makes a column of names many times slower to classify.
     """
     return (
         F.when(text.isNull(), "null")

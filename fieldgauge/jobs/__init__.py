@@ -1 +1 @@
-"""Batch jobs that write their results to folders and can safely be run again."""
+"""Batch jobs that write their results to folders."""

@@ -1 +1 @@
-"""Profiling operators. Each takes DataFrames and returns a DataFrame."""
+"""Profiling operators. Each takes DataFrames or CSV files and returns a DataFrame."""

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A wide profile or a stream cycles through more generated classes than the default 100.
+    # A session that runs several profiles needs more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 

@@ -97,6 +97,7 @@ def test_two_decimals_starts_from_the_shortest_decimal_form(spark):
 
 def test_reading_and_classifying_agree_on_what_a_number_is(spark):
     rng = random.Random(5)
+    # Made-up fragments, glued into numbers and near misses.
     parts = ["", " ", "\t", "\0", "\xa0", "+", "-", "1", "07", ".", "e", "E", "d", "F", ",", "inf"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(3000)] + ["nAn", "١"]
     numbers = evaluate(spark, texts, "string", as_double)
