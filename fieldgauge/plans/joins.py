@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.plans.partitioning import LANES
@@ -14,6 +14,11 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _HOT_KEYS = 1000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a measured table may have if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
@@ -49,8 +54,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``join_groups`` with the rows on the left and the table on the right."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        if self._bytes <= int(limit):
+        if self._bytes <= broadcast_limit(rows.sparkSession):
             return join_groups(rows, F.broadcast(self.table), self._keys, how)
         return self._salted_join(rows, how)
 

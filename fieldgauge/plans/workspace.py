@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldgauge.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders in one new folder, and remove that when the block ends.
+
+    Write out whatever is needed later before then: tables that read from it become invalid.
+    """
+    folder = work_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) or not files.mkdirs(path):
+        raise OSError(f"could not make a new folder {folder}")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files.delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
