@@ -16,6 +16,10 @@ class Folder:
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The folder's path with its scheme, as other file system clients need it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def mounted_path(self) -> Path | None:
         """The path for ordinary file operations, if the folder is on a mounted file system."""
         uri = self._fs.makeQualified(self._path).toUri()
@@ -50,12 +54,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._make_path(self._path, draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         self.move(draft, name)
