@@ -1,5 +1,6 @@
-"""Words and their hashes for a whole Arrow batch at a time."""
+"""Helpers for tasks that work on a whole Arrow batch at a time: slices, words and hashes."""
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,38 @@ def in_slices(
             yield batch.slice(start, end - start)
 
 
+def to_batches(
+    rows: Iterable[dict], schema: pa.Schema, size: int = 2**22
+) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of roughly ``size`` bytes."""
+    held, weight = [], 0
+    for row in rows:
+        held.append(row)
+        weight += sum(map(sys.getsizeof, row.values()))
+        if weight >= size:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, weight = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the offsets between them. A null text is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, content = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def lists_by_row(parts: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
+    """One list of integers for each of ``count`` rows, from parts of row numbers and values."""
+    nothing = np.zeros(0, np.int32)
+    rows, values = map(np.concatenate, zip((nothing, nothing), *parts))
+    offsets = offsets_of(np.bincount(rows, minlength=count))
+    in_order = values[np.argsort(rows, kind="stable")]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), in_order.astype(np.int32))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first place of each run of rows that are equal in all columns."""
     changes = np.zeros(len(columns[0]), bool)
@@ -76,12 +109,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, content = texts.buffers()
-        edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]]
-        edges = edges - edges[0]
-
+        data, edges = bytes_of(texts)
         solid = (data != 32) & (data - np.uint8(9) > 4)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = solid[:-1] & solid[1:]
