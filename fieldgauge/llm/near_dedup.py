@@ -70,6 +70,13 @@ def find_near_duplicates(
     return stage_outcome(docs.sparkSession, "near-duplicates", group)
 
 
+def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps with these settings, with all their columns."""
+    docs = one_row_per_id(docs, "doc_id", "text")
+    copies = find_near_duplicates(docs, **settings).where("NOT kept").select("doc_id")
+    return docs.join(stage(copies, "copies"), "doc_id", "anti")
+
+
 @dataclass(frozen=True)
 class _Similarity:
     """The work inside tasks."""

@@ -4,17 +4,43 @@ They run the operators with production settings, and report large outputs such a
 ids by their digests, so that two runs can be compared cheaply.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.llm.bpe import Vocabulary
+from fieldgauge.llm.embedding_dedup import find_near_duplicate_vectors
 from fieldgauge.llm.expressions import single_spaced
 from fieldgauge.llm.line_dedup import remove_repeated_runs
 from fieldgauge.llm.near_dedup import find_near_duplicates
+from fieldgauge.llm.packing import pack_documents
 from fieldgauge.llm.quality import apply_quality_rules
 from fieldgauge.llm.substring_dedup import remove_repeated_spans
+from fieldgauge.llm.tokenization import Encoder, compile_encoder, encode_documents
+from fieldgauge.llm.url_filters import UrlRule, judge_urls
+from fieldgauge.llm.warc import read_archives, write_archives
+from fieldgauge.plans.workspace import work_folder
 from fieldgauge.sources.tables import read_table
 
 REPEAT_WORDS = 20
+VOCABULARY_FILE = "word_bpe_49k.json"
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The queries' vocabulary, from a folder that defaults to ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
+    return Vocabulary(Path(folder, VOCABULARY_FILE))
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +53,49 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(docs, host="source").drop("text", "source")
 
 
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoding."""
+    docs = _texts(spark, folder)
+    encoder = compile_encoder(docs, load_vocabulary(tokenizer_dir))
+    return encode_documents(docs, encoder, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2,048 tokens."""
+    encoder = Encoder(load_vocabulary(tokenizer_dir))
+    return pack_documents(_texts(spark, folder), encoder, with_ids=False)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page, by ``URL_RULES`` or else by the labelled pages of its host.
+
+    Labels belong to documents, and a page's path ends in the number of the document that it
+    shows. The page is bad if that document is labelled toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    number = F.regexp_extract("url", r"^[^?#]*/(\d+)(/|\.html?)?([?#]|$)", 1).try_cast("long")
+    labels = read_table(spark, folder, "labels")
+    labels = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
+    return judge_urls(pages, pages.withColumn("doc_id", number).join(labels, "doc_id"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and list the records that the archives hold."""
+    archives = work_folder(spark, "warc")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).drop("url", "payload")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group of near copies: a cosine of 0.95 or more."""
+    return find_near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that have occurred before."""
     cleaned = remove_repeated_spans(_texts(spark, folder), min_words=REPEAT_WORDS)
