@@ -7,7 +7,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.numbers import as_double, is_finite
+from fieldgauge.functions.numbers import is_finite
 from fieldgauge.functions.text import NULL_WORD
 
 # The layouts of the summaries, and of the label that starts a line of a report.
@@ -17,8 +17,9 @@ TEXT_OPENING = "Concatenated: "
 TEXT_CLOSING_LAYOUT = " | Unique Count: %d | Total Count: %d"
 LABEL_LAYOUT = "%s aggregation: "
 
-# From here on not every whole number is a double, and Java 17 may print needless digits.
-_EXACT_INTEGER_LIMIT = 2.0**53
+# Java 17 does not always print a double's shortest form. Spark's JSON library has a printer that
+# does, in the same notation.
+_SHORTEST_PRINTER = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
 
 
 def two_decimals(number: Column) -> Column:
@@ -26,21 +27,22 @@ def two_decimals(number: Column) -> Column:
 
     There is no exponent and no thousands separator in any locale, and null reads 'null'.
     """
-    huge = is_finite(number) & (F.abs(number) >= _EXACT_INTEGER_LIMIT)
+    shortest = F.java_method(F.lit(_SHORTEST_PRINTER), F.lit("toString"), number)
     return (
         F.when(number.isNull(), NULL_WORD)
-        .when(huge, F.concat(_shortest_whole_number(number), F.lit(".00")))
-        .otherwise(F.format_string("%.2f", number))
+        .when(is_finite(number), F.transform(F.array(shortest), _written_out)[0])
+        .otherwise(number.cast("string"))
     )
 
 
-def _shortest_whole_number(number: Column) -> Column:
-    """Write a huge double with the fewest significant digits that still read back as it."""
-    forms = [F.format_string(f"%.{places}e", number) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(as_double(form) == number, form) for form in forms))
-    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
-    exponent = F.substring_index(shortest, "+", -1).cast("int")
-    return F.rpad(digits, F.instr(shortest, ".") - 1 + exponent, "0")
+def _written_out(shortest: Column) -> Column:
+    """Round a printed double. One too long for a decimal is whole, and only lacks its zeros."""
+    magnitude = F.ltrim(shortest, F.lit("-"))
+    digits = F.translate(F.substring_index(magnitude, "E", 1), ".", "")
+    exponent = F.substring_index(magnitude, "E", -1).try_cast("int")
+    whole = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit(".00"))
+    rounded = F.coalesce(magnitude.try_cast("decimal(38, 2)").cast("string"), whole)
+    return F.concat(F.when(shortest.startswith("-"), "-").otherwise(""), rounded)
 
 
 def format_numeric_summary(profile: Column) -> Column:

@@ -90,6 +90,9 @@ def test_two_decimals_starts_from_the_shortest_decimal_form(spark):
     numbers = [2.675, 1.005, -0.001, -0.0, 5e-324, 2e23, -8.41e21, 2.82879384806159e17, 2.0**63]
     numbers += [1.7976931348623157e308, *(rng.randrange(10**9) / 1000 for _ in range(2000))]
     numbers += [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-3, 16) for _ in range(2000)]
+    numbers += [rng.uniform(-1, 1) * 10.0 ** rng.randrange(12, 40) for _ in range(5000)]
+    numbers += [math.ldexp(rng.uniform(-1, 1), rng.randrange(-1074, 1025)) for _ in range(5000)]
+    numbers += [4.786397172619283e18, 1e36, math.nextafter(1e36, 0)]
     wide = Context(prec=400, rounding=ROUND_HALF_UP)
     expected = [f"{wide.quantize(Decimal(repr(x)), Decimal('0.01')):f}" for x in numbers]
     assert evaluate(spark, numbers, "double", two_decimals) == expected
