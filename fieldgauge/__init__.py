@@ -5,9 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from fieldgauge.operators.catalog import profile_catalog
-from fieldgauge.operators.custom import Aggregate, apply_aggregate
+from fieldgauge.operators.custom import Aggregate, apply_aggregate, apply_aggregates
 from fieldgauge.operators.profile import finish_tally, merge_tallies, profile, profile_table, tally
 from fieldgauge.operators.spec import ProfileSpec
+from fieldgauge.plans.workspace import scratch_scope
 from fieldgauge.sources.csv_archive import CsvArchive
 from fieldgauge.sources.csv_folder import CsvFolder, read_csv
 
@@ -21,11 +22,13 @@ __all__ = [
     "CsvFolder",
     "ProfileSpec",
     "apply_aggregate",
+    "apply_aggregates",
     "finish_tally",
     "merge_tallies",
     "profile",
     "profile_catalog",
     "profile_table",
     "read_csv",
+    "scratch_scope",
     "tally",
 ]

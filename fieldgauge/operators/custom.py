@@ -1,6 +1,6 @@
 """Aggregates that users define themselves by four rules."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, Generic, TypeVar
@@ -27,11 +27,12 @@ class Aggregate(Generic[State]):
 
     Attributes:
         zero: makes the empty state, which changes nothing when it is merged.
-        add: folds one non-null value into a state, and returns the state.
+        add: folds one value into a state, and returns the state.
         merge: combines two states; their order and grouping must not matter.
         finish: turns the last state into a value of ``result_type``; a struct is a dict.
         result_type: the Spark type of the result, such as ``array<string>``.
         add_batch: optionally folds a whole Arrow array at once, as a faster form of ``add``.
+        takes_nulls: whether nulls are added too, as ``None``; otherwise they are skipped.
     """
 
     zero: Callable[[], State]
@@ -40,44 +41,50 @@ class Aggregate(Generic[State]):
     finish: Callable[[State], Any]
     result_type: str
     add_batch: Callable[[State, pa.Array], State] | None = None
+    takes_nulls: bool = False
 
     def fold(self, state: State, values: pa.Array) -> State:
-        """Add the non-null values of an array to a state."""
+        """Add the values of an array to a state."""
+        values = values if self.takes_nulls else values.drop_null()
         if self.add_batch:
-            return self.add_batch(state, values.drop_null())
-        return reduce(self.add, values.drop_null().to_pylist(), state)
+            return self.add_batch(state, values)
+        return reduce(self.add, values.to_pylist(), state)
 
 
 def apply_aggregate(
     df: DataFrame, aggregate: Aggregate, columns: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Run one aggregate over each of the columns; the results take the columns' names.
+    """Run one aggregate over each of the columns; the results take the columns' names."""
+    return apply_aggregates(df, {column: (aggregate, column) for column in columns}, keys)
+
+
+def apply_aggregates(
+    df: DataFrame, results: Mapping[str, tuple[Aggregate, Column | str]], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Run several aggregates in one scan. Each named result has its aggregate and its input.
 
     Every task folds its own rows, so only states are shuffled. They are merged first within
     lanes and then across them, so no task gathers the states of all others. Without keys there
     is one row even for an empty table.
     """
-    slots = [f"_state_{i}" for i in range(len(columns))]
-    values = df.select(*keys, *(F.col(quoted(c)).alias(slot) for c, slot in zip(columns, slots)))
+    slots = {f"_state_{i}": aggregate for i, (aggregate, _) in enumerate(results.values())}
+    inputs = (F.col(quoted(c)) if isinstance(c, str) else c for _, c in results.values())
+    values = df.select(*keys, *(column.alias(slot) for column, slot in zip(inputs, slots)))
     state_schema = values.withColumns(dict.fromkeys(slots, F.lit(None).cast("binary"))).schema
-    partial = values.mapInArrow(lambda rows: _fold(rows, aggregate, keys, slots), state_schema)
+    partial = values.mapInArrow(lambda rows: _fold(rows, slots, keys), state_schema)
 
-    merge = _merger(aggregate, cloudpickle.dumps, "binary")
-    merge_and_finish = _merger(aggregate, aggregate.finish, aggregate.result_type)
-    return (
-        partial.withColumn("_lane", lane())
-        .groupBy(*keys, "_lane")
-        .agg(*(merge(F.collect_list(slot)).alias(slot) for slot in slots))
-        .groupBy(*keys)
-        .agg(*(merge_and_finish(F.collect_list(s)).alias(c) for s, c in zip(slots, columns)))
-    )
+    merged, finished = [], []
+    for name, (slot, aggregate) in zip(results, slots.items()):
+        states = F.collect_list(slot)
+        merged.append(_merger(aggregate, cloudpickle.dumps, "binary")(states).alias(slot))
+        finish = _merger(aggregate, aggregate.finish, aggregate.result_type)
+        finished.append(finish(states).alias(name))
+    by_lane = partial.withColumn("_lane", lane()).groupBy(*keys, "_lane").agg(*merged)
+    return by_lane.groupBy(*keys).agg(*finished)
 
 
 def _fold(
-    batches: Iterator[pa.RecordBatch],
-    aggregate: Aggregate,
-    keys: Sequence[str],
-    slots: Sequence[str],
+    batches: Iterator[pa.RecordBatch], slots: Mapping[str, Aggregate], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Fold one task's rows into a row of pickled states for each group."""
     groups: dict[tuple, list] = {}
@@ -91,9 +98,9 @@ def _fold(
 
     for batch in batches:
         key_types = [batch[key].type for key in keys]
-        for group, arrays in _split_by_group(batch, keys, slots):
-            states = groups.get(group) or [aggregate.zero() for _ in slots]
-            groups[group] = [aggregate.fold(state, array) for state, array in zip(states, arrays)]
+        for group, arrays in _split_by_group(batch, keys, list(slots)):
+            states = groups.get(group) or [aggregate.zero() for aggregate in slots.values()]
+            groups[group] = [a.fold(*step) for a, *step in zip(slots.values(), states, arrays)]
         if len(groups) >= MAX_OPEN_GROUPS:
             yield flush()
     if groups:

@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fieldgauge.functions.text import NULL_WORD, SEPARATOR
 from fieldgauge.operators.custom import Aggregate
 
 
@@ -52,3 +54,54 @@ def longest_values(count: int) -> Aggregate[list[str]]:
         result_type="array<string>",
         add_batch=add_batch,
     )
+
+
+def text_sizes() -> Aggregate[tuple[int, int, int]]:
+    """The ``count`` of texts, how many are ``nulls``, and the ``chars`` that they join into."""
+
+    def merge(a: tuple[int, int, int], b: tuple[int, int, int]) -> tuple[int, int, int]:
+        return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+
+    def add_batch(state: tuple[int, int, int], texts: pa.Array) -> tuple[int, int, int]:
+        chars = pc.sum(pc.utf8_length(texts), min_count=0).as_py()
+        return merge(state, (len(texts), texts.null_count, chars))
+
+    def finish(state: tuple[int, int, int]) -> dict[str, int]:
+        count, nulls, chars = state
+        added = nulls * len(NULL_WORD) + max(count - 1, 0) * len(SEPARATOR)
+        return {"count": count, "nulls": nulls, "chars": chars + added}
+
+    return Aggregate(
+        zero=lambda: (0, 0, 0),
+        add=lambda state, text: merge(state, (1, 1, 0) if text is None else (1, 0, len(text))),
+        merge=merge,
+        finish=finish,
+        result_type="struct<count: bigint, nulls: bigint, chars: bigint>",
+        add_batch=add_batch,
+        takes_nulls=True,
+    )
+
+
+def number_statistics() -> Aggregate[tuple]:
+    """``sum``, ``avg``, ``min``, ``max`` and ``count`` of doubles, as in a built-in profile."""
+
+    def merge(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2]), a[3] + b[3]
+
+    def add_batch(state: tuple, numbers: pa.Array) -> tuple:
+        x = numbers.to_numpy()
+        return merge(state, (pc.sum(numbers).as_py(), x.min(), x.max(), len(x))) if len(x) else state
+
+    def finish(state: tuple) -> dict[str, float]:
+        total, lowest, highest, count = state
+        of_some = {"avg": total / count, "min": lowest, "max": highest} if count else {"avg": 0.0}
+        return {"sum": total, "count": count, **of_some}
+
+    return Aggregate(
+        zero=lambda: (0.0, math.inf, -math.inf, 0),
+        add=lambda state, number: merge(state, (number, number, number, 1)),
+        merge=merge,
+        finish=finish,
+        result_type="struct<sum: double, avg: double, min: double, max: double, count: bigint>",
+        add_batch=add_batch,
+    )

@@ -6,10 +6,15 @@ from dataclasses import replace
 
 import pytest
 
-from fieldgauge import Aggregate, apply_aggregate
+from fieldgauge import Aggregate, apply_aggregate, apply_aggregates
 from fieldgauge.operators import custom
 from fieldgauge.operators.fields import cast_to_doubles
-from fieldgauge.operators.recipes import longest_values, root_mean_square
+from fieldgauge.operators.recipes import (
+    longest_values,
+    number_statistics,
+    root_mean_square,
+    text_sizes,
+)
 from fieldgauge.sources.tables import read_table
 from tests.checks import assert_rows
 
@@ -30,6 +35,14 @@ def test_one_definition_serves_several_columns(spark):
     assert result.first().asDict() == {"a": "b", "b c": "z"}
 
 
+def test_each_aggregate_chooses_whether_it_sees_nulls(spark):
+    words = spark.createDataFrame([("a",), (None,), ("a",)], "word string")
+    values = Aggregate(int, lambda count, _: count + 1, lambda a, b: a + b, int, "bigint")
+    rules = {"values": values, "rows": replace(values, takes_nulls=True), "top": commonest_letter()}
+    result = apply_aggregates(words, {name: (rule, "word") for name, rule in rules.items()})
+    assert result.first().asDict() == {"values": 2, "rows": 3, "top": "a"}
+
+
 def test_an_empty_table_finishes_the_empty_state(spark):
     nothing = spark.createDataFrame([], "k int, word string")
     assert_rows(apply_aggregate(nothing, longest_values(2), ["word"]), [([],)])
@@ -52,7 +65,12 @@ def test_states_handed_on_early_are_merged_later(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     ("aggregate", "column", "result"),
-    [(root_mean_square(), "age", "age.*"), (longest_values(3), "name", "name")],
+    [
+        (root_mean_square(), "age", "age.*"),
+        (longest_values(3), "name", "name"),
+        (number_statistics(), "age", "age.*"),
+        (text_sizes(), "name", "name.*"),
+    ],
 )
 def test_adding_by_batch_equals_adding_by_value(spark, tables, aggregate, column, result):
     rows = cast_to_doubles(read_table(spark, tables["awkward"], "person_rows"), ["age"])
