@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -51,53 +51,84 @@ def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
     )
 
 
-def dependency_strength(df: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
-    """One row on how nearly some columns determine another; null is a value like any other.
+def dependency_strengths(
+    df: DataFrame, determinant: Sequence[str], dependents: Sequence[str]
+) -> DataFrame:
+    """How nearly some columns determine each of several others, from one scan.
 
-    Rows that agree in the determinant form a group. ``conflicting_groups`` hold several dependent
-    values, and ``stray_rows`` is the fewest rows that would have to go for none to.
+    Rows that agree in the determinant form a group. ``conflicting_groups`` hold several values of
+    a dependent, null being one, and ``stray_rows`` is the fewest rows that would have to go for
+    none to. Equal rows are counted before they move, and one partitioning serves all dependents.
     """
-    group = [quoted(column) for column in determinant]
-    return (
-        df.groupBy(*group, quoted(dependent))
+    group, values = [quoted(c) for c in determinant], [quoted(c) for c in dependents]
+    every_dependent = f"explode(sequence(0, {len(dependents) - 1})) AS _dependent"
+    own_value = (F.expr(f"if(_dependent = {i}, {value}, NULL)") for i, value in enumerate(values))
+    groups = (
+        df.groupBy(*group, *values)
         .agg(record_count().alias("_rows"))
-        .groupBy(*group)
+        .repartition(*group)
+        .selectExpr("*", every_dependent)
+        .groupBy(*group, "_dependent", *own_value)
+        .agg(F.sum("_rows").alias("_rows"))
+        .groupBy(*group, "_dependent")
         .agg(F.expr("sum(_rows) AS _size"), F.expr("sum(_rows) - max(_rows) AS _strays"))
-        .select(
+    )
+    no_group = df.sparkSession.range(0, 1, 1, 1).selectExpr(every_dependent)
+    return (
+        union_all([groups, no_group])
+        .groupBy("_dependent")
+        .agg(
             F.lit(",".join(determinant)).alias("determinant"),
-            F.lit(dependent).alias("dependent"),
+            F.get(F.lit(list(dependents)), "_dependent").alias("dependent"),
             F.expr("coalesce(sum(_size), 0) AS row_count"),
-            F.expr("count(*) AS group_count"),
+            F.expr("count(_size) AS group_count"),
             F.expr("count_if(_strays > 0) AS conflicting_groups"),
             F.expr("coalesce(sum(_strays), 0) AS stray_rows"),
         )
+        .drop("_dependent")
     )
 
 
-def inclusions(tables: Mapping[str, DataFrame], min_share: float = 0.9) -> DataFrame:
+def inclusions(
+    tables: Mapping[str, DataFrame], min_share: float = 0.9, min_coverage: float = 0.25
+) -> DataFrame:
     """Integer columns of which at least ``min_share`` of the distinct values occur in another.
 
-    These are the candidates for foreign keys, and their ``missing_values`` would dangle.
-    Columns are named 'table.column'.
+    Small numbers occur in many columns by chance. So each pair also says whether its target is a
+    key of its table (``target_is_key``), and what ``coverage`` of the target's values it reaches.
+    A column's targets get a ``target_rank``, keys first and then by coverage. The best one
+    ``is_foreign_key`` if it is a key covered by at least ``min_coverage``; then the
+    ``missing_values`` dangle. Columns are named 'table.column'.
     """
-    cells = []
+    cells, sizes = [], []
     for name, table in tables.items():
         if columns := [f.name for f in table.schema if isinstance(f.dataType, IntegralType)]:
             label = F.concat(F.lit(f"{name}."), "field_name")
             cells.append(field_values(table, columns).withColumn("field_name", label))
+            labels = F.explode(F.lit([f"{name}.{column}" for column in columns]))
+            sizes.append(table.agg(record_count().alias("rows")).withColumn("to_column", labels))
     if not cells:
         raise ValueError("none of the tables has an integer column")
-    both_ways = """stack(2, group_a, group_b, values_a, group_b, group_a, values_b)
-        AS (from_column, to_column, distinct_values)"""
+    both_ways = """stack(2, group_a, group_b, values_a, values_b,
+        group_b, group_a, values_b, values_a) AS (from_column, to_column, distinct_values, targets)"""
+    best_first = Window.partitionBy("from_column").orderBy(
+        F.desc("target_is_key"), F.desc("coverage"), F.desc("share"), "to_column"
+    )
+    is_convincing = F.col("target_is_key") & (F.col("coverage") >= min_coverage)
     return (
         value_overlap(union_all(cells), "value", "field_name")
         .selectExpr(both_ways, "shared_values")
+        .join(union_all(sizes), "to_column")
         .selectExpr(
             "from_column",
             "to_column",
             "distinct_values",
             "distinct_values - shared_values AS missing_values",
             "shared_values / distinct_values AS share",
+            "targets = rows AS target_is_key",
+            "shared_values / targets AS coverage",
         )
         .where(F.col("share") >= min_share)
+        .withColumn("target_rank", F.row_number().over(best_first))
+        .withColumn("is_foreign_key", (F.col("target_rank") == 1) & is_convincing)
     )

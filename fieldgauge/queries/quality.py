@@ -18,9 +18,8 @@ KEY_CANDIDATES = (
 )
 # What should hold in a delivery: a batch has one feed and one date, and a line one set of values.
 EXPECTED_DEPENDENCIES = (
-    (("batch_id",), "feed_id"),
-    (("batch_id",), "written_at"),
-    *((("batch_id", "line_no"), field) for field in PERSON_FIELDS),
+    (("batch_id",), ("feed_id", "written_at")),
+    (("batch_id", "line_no"), PERSON_FIELDS),
 )
 LINKED_TABLES = ("person_rows", "persons", "batch_log", "batch_reviews", "feeds")
 
@@ -74,9 +73,9 @@ def missing_value_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows contradict their batch's feed and date, or another sending of their line."""
     rows = read_table(spark, sf_dir, "person_rows")
-    return union_all(keys.dependency_strength(rows, *rule) for rule in EXPECTED_DEPENDENCIES)
+    return union_all(keys.dependency_strengths(rows, *rule) for rule in EXPECTED_DEPENDENCIES)
 
 
 def column_inclusions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The integer columns whose values nearly all occur in another, as foreign keys' values do."""
+    """Integer columns whose values nearly all occur in another, with the foreign keys marked."""
     return keys.inclusions({name: read_table(spark, sf_dir, name) for name in LINKED_TABLES})

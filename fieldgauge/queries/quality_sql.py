@@ -106,7 +106,8 @@ COLUMN_DEPENDENCIES = " UNION ALL ".join(
         SELECT count(*) AS n,
             row_number() OVER (PARTITION BY {", ".join(columns)} ORDER BY count(*) DESC) AS place
         FROM person_rows GROUP BY {", ".join(columns)}, {dependent})"""
-    for columns, dependent in EXPECTED_DEPENDENCIES
+    for columns, dependents in EXPECTED_DEPENDENCIES
+    for dependent in dependents
 )
 
 _INTEGER_COLUMNS = {
@@ -117,7 +118,7 @@ _INTEGER_COLUMNS = {
     "feeds": ("feed_id", "parent_feed_id"),
 }
 _INTEGER_VALUES = " UNION ".join(
-    f"SELECT '{table}.{column}' AS label, {column} AS value FROM {table}"
+    f"SELECT '{table}.{column}' AS label, {column} AS value, count(*) OVER () AS n FROM {table}"
     for table, columns in _INTEGER_COLUMNS.items()
     for column in columns
 )
@@ -126,7 +127,13 @@ COLUMN_INCLUSIONS = f"""
 WITH sets AS (
     SELECT *, count(*) OVER (PARTITION BY label) AS size
     FROM ({_INTEGER_VALUES}) WHERE value IS NOT NULL)
-SELECT a.label AS from_column, b.label AS to_column, a.size AS distinct_values,
-    a.size - count(*) AS missing_values, count(*) / a.size AS share
-FROM sets AS a JOIN sets AS b ON a.value = b.value AND a.label <> b.label
-GROUP BY a.label, b.label, a.size HAVING share >= 0.9"""
+SELECT *, target_rank = 1 AND target_is_key AND coverage >= 0.25 AS is_foreign_key
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY from_column
+        ORDER BY target_is_key DESC, coverage DESC, share DESC, to_column)::INTEGER AS target_rank
+    FROM (
+        SELECT a.label AS from_column, b.label AS to_column, a.size AS distinct_values,
+            a.size - count(*) AS missing_values, count(*) / a.size AS share,
+            b.size = b.n AS target_is_key, count(*) / b.size AS coverage
+        FROM sets AS a JOIN sets AS b ON a.value = b.value AND a.label <> b.label
+        GROUP BY a.label, b.label, a.size, b.size, b.n HAVING share >= 0.9))"""
