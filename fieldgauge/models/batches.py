@@ -1,5 +1,7 @@
 """Finding faulty batches of persons by their profiles, with verdicts to learn from or without."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,19 +74,36 @@ def score_batches(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
-    """Compare every batch with its feed's history, which is all but the most recent days.
+def latest_plausible_day(batches: DataFrame, slack_days: int) -> date | None:
+    """The last day on which a batch was written, leaving out dates far beyond all the others.
+
+    Far means past the upper quartile by over three interquartile ranges plus ``slack_days``.
+    """
+    day = F.to_date("written_at")
+    quartiles = batches.agg(F.percentile_approx(day, [0.25, 0.75])).first()[0]
+    if quartiles is None:
+        return None
+    fence = 3 * (quartiles[1] - quartiles[0]) + timedelta(slack_days)
+    plausible = batches.where(F.date_diff(day, F.lit(quartiles[1])) <= fence.days)
+    return plausible.agg(F.max(day)).first()[0]
+
+
+def find_anomalies(rows: DataFrame, recent_days: int = 30, as_of: date | None = None) -> DataFrame:
+    """Compare every batch with its feed's history: all before the recent days up to ``as_of``.
+
+    ``as_of`` defaults to the ``latest_plausible_day``. A batch gets its ``period`` ('history',
+    'new' or 'future'), the ``trait`` that departs furthest with its ``observed`` and ``expected``
+    values, that departure in spreads as ``score``, and ``is_anomaly``. Medians and quartiles
+    describe the history, so the faulty batches in it do little harm.
 
-    A batch gets its ``period`` ('history' or 'new'), the ``trait`` that departs furthest with its
-    ``observed`` and ``expected`` values, that departure in spreads as ``score``, and
-    ``is_anomaly``. Medians and quartiles describe the history, so the faulty batches in it do
-    little harm. A short history may be all faults, so there a batch need only resemble either
-    its own feed or all feeds. Without any history the score is 0.
+    The ``basis`` is 'feed' where the feed's own history is long enough. A short one may be all
+    faults, so there a batch need only resemble either it or 'all feeds'. With 'no history' at all,
+    nothing can be judged, and score and flag are null.
     """
     traits = materialize(batch_traits(rows))
-    last_day = traits.agg(F.max(F.to_date("written_at"))).first()[0]
-    is_new = F.date_diff(F.lit(last_day), "written_at") < recent_days
-    traits = traits.withColumn("period", F.when(is_new, "new").otherwise("history"))
+    age = F.date_diff(F.lit(as_of or latest_plausible_day(traits, recent_days)), "written_at")
+    period = F.when(age < 0, "future").when(age < recent_days, "new").otherwise("history")
+    traits = traits.withColumn("period", period)
     observed = field_values(traits, list(_TRAITS), ["batch_id", "feed_id", "period", "row_count"])
 
     history = observed.where("period = 'history'")
@@ -107,16 +126,11 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30) -> DataFrame:
     )
     deviation = f"greatest(iqr / {_IQR_PER_DEVIATION}, {_SPREAD_FLOOR})"
     spread = f"{deviation} + {_ONE_ROW_EFFECT} / row_count"
-    departure = f"""struct(coalesce(abs(value - expected) / ({spread}), 0D) AS score,
+    departure = f"""struct(abs(value - expected) / ({spread}) AS score,
         field_name AS trait, value AS observed, expected)"""
+    basis = "CASE WHEN trusted THEN 'feed' WHEN general IS NULL THEN 'no history' ELSE 'all feeds' END"
     return (
-        compared.groupBy("batch_id", "feed_id", "period")
-        .agg(F.expr(f"max({departure}) AS worst"))
-        .selectExpr(
-            "batch_id",
-            "feed_id",
-            "period",
-            "worst.*",
-            f"worst.score > {ANOMALY_THRESHOLD} AS is_anomaly",
-        )
+        compared.groupBy("batch_id", "feed_id", "period", F.expr(basis).alias("basis"))
+        .agg(F.expr(f"max({departure}) FILTER (WHERE expected IS NOT NULL) AS worst"))
+        .selectExpr("* EXCEPT (worst)", "worst.*", f"worst.score > {ANOMALY_THRESHOLD} AS is_anomaly")
     )

@@ -2,12 +2,13 @@
 
 import math
 import statistics
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldgauge.models.batches import score_batches
+from fieldgauge.models.batches import find_anomalies, score_batches
 from fieldgauge.models.column_roles import ROLES
 from fieldgauge.models.salaries import impute_salaries
 from fieldgauge.queries import models
@@ -139,3 +140,18 @@ def test_clusters_are_tight_and_settled(spark, folder):
     assert [row.distance for row in result] == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= nearest + 1e-12) >= 0.98
     assert (own**2).sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_a_batch_dated_far_ahead_changes_no_other_verdict(spark, tables):
+    rows = read_table(spark, tables["sf0.01"], "person_rows")
+    stray = {"batch_id": F.lit(-1), "written_at": F.expr("TIMESTAMP_NTZ '2030-01-01'")}
+    found = find_anomalies(rows.unionByName(rows.limit(1).withColumns(stray))).collect()
+    assert [row.period for row in found if row.batch_id == -1] == ["future"]
+    assert_rows([row for row in found if row.batch_id != -1], find_anomalies(rows))
+
+
+def test_a_lack_of_history_is_reported(spark, tables):
+    april = read_table(spark, tables["sf0.01"], "person_rows").where("written_at >= '2024-04-01'")
+    verdicts = find_anomalies(april).select("period", "basis", "score", "is_anomaly")
+    assert_rows(verdicts.distinct(), [("new", "no history", None, None)])
+    assert not find_anomalies(april, as_of=date(2024, 5, 20)).where("is_anomaly").isEmpty()
