@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldgauge.jobs.backfill import DailyBackfill
+from fieldgauge.jobs.consolidation import ProfileChangedError, consolidate_folder
 from fieldgauge.jobs.csv_load import CsvLoad
 from fieldgauge.jobs.summary import BadNumbersError, read_text, write_report, write_summary
+from fieldgauge.operators import csv_profiles
 from fieldgauge.operators.catalog import profile_catalog
-from fieldgauge.operators.csv_layouts import audit_headers
-from fieldgauge.operators.csv_profiles import directory_summaries, strict_directory_summaries
+from fieldgauge.operators.csv_layouts import audit_headers, discover_columns
 from fieldgauge.operators.profile import profile_table
 from fieldgauge.operators.spec import PERSON_PROFILE, ProfileSpec
+from fieldgauge.plans.workspace import scratch_scope
 from fieldgauge.session import create_session
 from fieldgauge.sources.csv_folder import CsvFolder, read_csv, watch_csv
 from fieldgauge.sources.tables import PERSON_FIELDS
@@ -35,6 +37,8 @@ _ARGUMENTS = {
     "--by": {"nargs": "*", "default": (), "help": "columns to group by"},
     "--format": {"default": "parquet", "help": "csv, or any other format that Spark reads"},
     "--strict": {"action": "store_true", "help": "treat a missing or malformed number as failure"},
+    "--by-header": {"action": "store_true", "help": "find the columns by name in each header"},
+    "--target-mb": {"type": float, "default": 256, "help": "roughly how large a file may grow"},
     "--timestamp": {"default": "received_at", "help": "the column that dates a row"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--save": {"help": "write the resulting table to this new folder instead of showing its top"},
@@ -50,29 +54,49 @@ def _folder(spark: SparkSession, args: Args) -> CsvFolder:
     return CsvFolder(spark, args.input, args.fields)
 
 
+def _profiled_folder(spark: SparkSession, args: Args) -> CsvFolder:
+    fields = [*args.text, *args.numeric] if args.by_header else args.fields
+    return CsvFolder(spark, args.input, fields)
+
+
 def _table(spark: SparkSession, path: str, args: Args) -> DataFrame:
     return read_csv(spark, path) if args.format == "csv" else spark.read.load(path, args.format)
 
 
 def summary(spark: SparkSession, args: Args) -> DataFrame:
     """Summarise a folder of CSV files."""
-    return write_summary(_folder(spark, args), args.output, _spec(args), args.strict)
+    folder = _profiled_folder(spark, args)
+    return write_summary(folder, args.output, _spec(args), args.strict, args.by_header)
 
 
 def report(spark: SparkSession, args: Args) -> DataFrame:
     """Write the labelled report on a folder of CSV files."""
-    return write_report(_folder(spark, args), args.output, _spec(args))
+    return write_report(_profiled_folder(spark, args), args.output, _spec(args), args.by_header)
 
 
 def show(spark: SparkSession, args: Args) -> None:
-    """Print a written summary or report in full."""
+    """Print a written summary, report or set of directory reports in full."""
     sys.stdout.writelines(read_text(spark, args.input))
 
 
 def directories(spark: SparkSession, args: Args) -> DataFrame:
-    """Summarise every directory of CSV files under a folder."""
-    summarise = strict_directory_summaries if args.strict else directory_summaries
-    return summarise(_folder(spark, args), _spec(args))
+    """Summarise every directory of CSV files; with --save, as reports in pieces of any length."""
+    folder, spec = _folder(spark, args), _spec(args)
+    if args.strict:
+        return csv_profiles.strict_directory_summaries(folder, spec)
+    summarise = csv_profiles.directory_reports if args.save else csv_profiles.directory_summaries
+    return summarise(folder, spec)
+
+
+def discover(spark: SparkSession, args: Args) -> DataFrame:
+    """Profile whatever columns the headers of a folder's CSV files name."""
+    return discover_columns(CsvFolder(spark, args.input))
+
+
+def consolidate(spark: SparkSession, args: Args) -> DataFrame:
+    """Rewrite the CSV files of each top directory as a few large ones with the same header."""
+    target_bytes = max(1, round(args.target_mb * 2**20))
+    return consolidate_folder(_folder(spark, args), args.output, target_bytes, _spec(args))
 
 
 def headers(spark: SparkSession, args: Args) -> DataFrame:
@@ -121,10 +145,12 @@ def query(spark: SparkSession, args: Args) -> DataFrame:
 
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    summary: ("input", "output", "--fields", *_COLUMNS, "--strict"),
-    report: ("input", "output", "--fields", *_COLUMNS),
+    summary: ("input", "output", "--fields", *_COLUMNS, "--by-header", "--strict"),
+    report: ("input", "output", "--fields", *_COLUMNS, "--by-header"),
     show: ("input",),
     directories: ("input", "--fields", *_COLUMNS, "--strict", "--save"),
+    discover: ("input", "--save"),
+    consolidate: ("input", "output", "--fields", *_COLUMNS, "--target-mb", "--save"),
     headers: ("input", "--fields", "--save"),
     load: ("input", "state", "--fields", "--numeric", "--save"),
     watch: ("input", "state", "--fields", *_COLUMNS, "--every"),
@@ -148,15 +174,16 @@ def parse(argv: Sequence[str] | None) -> Args:
 
 
 def run(spark: SparkSession, args: Args) -> None:
-    """Run a parsed command, and save or show its result."""
-    try:
-        result = args.command(spark, args)
-    except BadNumbersError as error:
-        raise SystemExit(f"fieldgauge: {error}") from error
-    if args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(100, truncate=False)
+    """Run a parsed command, save or show its result, and free its intermediate files."""
+    with scratch_scope(spark):
+        try:
+            result = args.command(spark, args)
+        except (BadNumbersError, ProfileChangedError) as error:
+            raise SystemExit(f"fieldgauge: {error}") from error
+        if args.save:
+            result.write.parquet(args.save)
+        elif result is not None:
+            result.show(100, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

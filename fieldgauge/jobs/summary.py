@@ -1,22 +1,30 @@
 """Summarise a set of CSV files and write the summary out in full.
 
-The output is a Parquet table of ``position``, ``piece_no`` and ``text``; a line is its texts in
-``piece_no`` order. The output folder must not exist yet.
+The output folder must not exist yet. Its ``part=lines`` is a Parquet table of ``position``,
+``field_name``, ``piece_no`` and ``text``; a line is its texts in ``piece_no`` order. Its
+``part=states`` holds the partial profiles that were merged for it.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.text import SEPARATOR
+from fieldgauge.operators.csv_layouts import bind_by_header, is_unbound
+from fieldgauge.operators.profile import figures, finish_tally
 from fieldgauge.operators.report import line_frames, line_pieces, with_numeric_summaries
 from fieldgauge.operators.spec import PERSON_PROFILE, ProfileSpec
-from fieldgauge.operators.states import block_states, merge_states
+from fieldgauge.operators.states import scan_states, state_tallies
+from fieldgauge.plans.joins import union_all
 from fieldgauge.plans.workspace import materialize
-from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput, read_once
+from fieldgauge.session import default_settings, small_file_settings
+from fieldgauge.sources.csv_input import CsvInput
+from fieldgauge.sources.filesystem import Folder
+
+_LINES = "part=lines"
 
 
 class BadNumbersError(ValueError):
@@ -24,70 +32,158 @@ class BadNumbersError(ValueError):
 
 
 def write_summary(
-    source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFILE, strict: bool = False
+    source: CsvInput,
+    output: str,
+    spec: ProfileSpec = PERSON_PROFILE,
+    strict: bool = False,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Write each column's summary, and return one row of all but the joined text.
+    """Write each column's summary, and return all but the joined text.
+
+    Fields bind by position, and the result is one row of ``record_count``, ``<text>_unique``,
+    ``<text>_chars`` and ``<numeric>_agg``. With ``by_header``, each file's header binds them. Then
+    each ``field_name`` gets a row with its shortened ``summary``, the whole one's
+    ``summary_chars``, ``record_count``, and the ``unbound_records`` whose header lacks the field.
 
-    That row has ``record_count``, ``<text>_unique``, ``<text>_chars`` and ``<numeric>_agg``.
-    A strict run raises ``BadNumbersError``, and writes nothing, rather than skip a number.
+    A strict run first checks the numbers, and raises ``BadNumbersError`` rather than skip one.
     """
-    profiled = _ProfiledFiles(source, spec)
+    records = _records(source, by_header)
     if strict:
-        profiled.require_every_number()
-    profiled.write(line_frames(profiled.totals, spec, labelled=False), output)
-    columns = [F.col("row_count").alias("record_count")]
-    for column, chars in zip(spec.text, profiled.joined_chars):
-        size = F.lit(chars).cast("bigint").alias(f"{column}_chars")
-        columns += [F.col(quoted(f"{column}_unique")), size]
-    return profiled.totals.select(*columns, *(quoted(f"{c}_agg") for c in spec.numeric))
-
-
-def write_report(source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFILE) -> DataFrame:
+        _require_every_number(records, spec)
+    totals = _write_profile(records, output, spec, by_header, labelled=False)
+    if by_header:
+        unbound = (quoted(f"{column}_unbound") for column in (*spec.text, *spec.numeric))
+        return _shortened_lines(totals, spec, labelled=False).select(
+            "field_name",
+            F.col("line").alias("summary"),
+            F.col("line_chars").alias("summary_chars"),
+            F.col("row_count").alias("record_count"),
+            F.element_at(F.array(*unbound), F.col("position")).alias("unbound_records"),
+        )
+    columns = [f"{column}_{figure}" for column in spec.text for figure in ("unique", "chars")]
+    columns += [f"{column}_agg" for column in spec.numeric]
+    return totals.select(F.col("row_count").alias("record_count"), *map(quoted, columns))
+
+
+def write_report(
+    source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFILE, by_header: bool = False
+) -> DataFrame:
     """Write one labelled line per column, and return the lines with '...' for the joined text.
 
     Each has its ``position``, the shortened ``line`` and the length of the whole, ``line_chars``.
+    Fields bind by position, or with ``by_header`` by each file's own header.
     """
-    profiled = _ProfiledFiles(source, spec)
-    frames = line_frames(profiled.totals, spec)
-    profiled.write(frames, output)
-    joined_chars = profiled.joined_chars + [0] * len(spec.numeric)
-    left_out = F.element_at(F.lit(joined_chars), F.col("position"))
-    return frames.select(
-        "position",
-        F.expr("concat_ws('...', opening, closing) AS line"),
-        (F.expr("bigint(length(concat_ws('', opening, closing)))") + left_out).alias("line_chars"),
-    )
+    totals = _write_profile(_records(source, by_header), output, spec, by_header, labelled=True)
+    return _shortened_lines(totals, spec, labelled=True).select("position", "line", "line_chars")
+
+
+def read_pieces(spark: SparkSession, output: str) -> DataFrame:
+    """The pieces of a written summary or report, or of the saved summaries of directories."""
+    if not Folder(spark, output).has(_LINES):
+        return spark.read.parquet(output)
+    schema = "position int, field_name string, piece_no bigint, text string"
+    return spark.read.schema(schema).parquet(f"{output}/{_LINES}")
 
 
 def read_text(spark: SparkSession, output: str) -> Iterator[str]:
-    """A written summary or report for printing, piece by piece and with its line ends."""
-    pieces = spark.read.parquet(output).orderBy("position", "piece_no").toLocalIterator()
-    for _, line in groupby(pieces, key=lambda piece: piece.position):
-        yield from (piece.text for piece in line)
-        yield "\n"
-
-
-class _ProfiledFiles:
-    """The partial states of every split of the files, from one read, and their merged totals."""
-
-    def __init__(self, source: CsvInput, spec: ProfileSpec) -> None:
-        self._spec = spec
-        states = block_states(source.records(), spec, [], FILE_ORDER)
-        self._states = read_once(states.withColumn("piece_no", F.monotonically_increasing_id() + 1))
-        self.totals = materialize(with_numeric_summaries(merge_states(self._states, spec), spec))
-
-        self._texts = [f"{quoted(f'{column}_state')}.joined" for column in spec.text]
-        gap = len(SEPARATOR)
-        lengths = (f"coalesce(sum(length({text}) + {gap}) - {gap}, 0)" for text in self._texts)
-        sizes = self._states.selectExpr("coalesce(min(piece_no), 1)", *lengths).first()
-        self._first_piece, *self.joined_chars = sizes
-
-    def require_every_number(self) -> None:
-        totals = self.totals.first()
-        skipped = {c: totals["row_count"] - totals[f"{c}_count"] for c in self._spec.numeric}
-        if problems := [f"{count} in {column}" for column, count in skipped.items() if count]:
-            raise BadNumbersError(f"missing or malformed numbers: {', '.join(problems)}")
-
-    def write(self, frames: DataFrame, output: str) -> None:
-        stretches = [self._states.select("piece_no", text) for text in self._texts]
-        line_pieces(frames, stretches, self._first_piece).write.parquet(output)
+    """What ``read_pieces`` finds, for printing: piece by piece and with its line ends.
+
+    A directory's lines follow a line with its path.
+    """
+    pieces = read_pieces(spark, output)
+    heading = F.concat("dir_path", F.lit("\n")) if "dir_path" in pieces.columns else F.lit("")
+    ordered = pieces.withColumn("heading", heading).orderBy("heading", "position", "piece_no")
+    for title, section in groupby(ordered.toLocalIterator(), key=lambda piece: piece.heading):
+        yield title
+        for _, line in groupby(section, key=lambda piece: piece.position):
+            yield from (piece.text for piece in line)
+            yield "\n"
+
+
+def _records(source: CsvInput, by_header: bool) -> DataFrame:
+    if by_header:
+        return bind_by_header(source.lines(with_header=True), source.fields)
+    return source.records()
+
+
+def _require_every_number(records: DataFrame, spec: ProfileSpec) -> None:
+    counts = figures(records, ProfileSpec(numeric=spec.numeric), []).fillna(0).first()
+    skipped = {column: counts["row_count"] - counts[f"{column}_count"] for column in spec.numeric}
+    if problems := [f"{count} in {column}" for column, count in skipped.items() if count]:
+        raise BadNumbersError(f"missing or malformed numbers: {', '.join(problems)}")
+
+
+def _write_profile(
+    records: DataFrame, output: str, spec: ProfileSpec, by_header: bool, labelled: bool
+) -> DataFrame:
+    """Write all lines and return the one-row profile, with ``_chars`` and ``_unbound`` counts.
+
+    Each task folds its own records and writes their joined text straight to the output. Only
+    distinct values and figures are shuffled. The short pieces between the texts are added last.
+    """
+    spark = records.sparkSession
+    columns = (*spec.text, *spec.numeric) if by_header else ()
+    unbound = {f"{column}_unbound": is_unbound(column) for column in columns}
+    states = scan_states(records.withColumns(unbound), spec, list(unbound))
+    # Texts get the even numbers, which leaves a number before each for a separator.
+    states = states.withColumn("piece_no", 2 * F.monotonically_increasing_id() + 2)
+
+    texts = {column: F.col(quoted(f"{column}_state"))["joined"] for column in spec.text}
+    counters = {f"{c}_chars": F.length(text) + len(SEPARATOR) for c, text in texts.items()}
+    counters |= {name: F.when(F.col(quoted(name)), F.col("row_count")) for name in unbound}
+    state = F.struct(
+        "row_count",
+        *(F.col(quoted(f"{c}_state")).dropFields("joined").alias(f"{c}_state") for c in spec.text),
+        *(quoted(f"{column}_state") for column in spec.numeric),
+        *(counter.alias(name) for name, counter in counters.items()),
+    )
+    position = F.col("position")
+    rows = states.select(
+        "piece_no",
+        state.alias("state"),
+        F.posexplode(F.array(F.lit(None).cast("string"), *texts.values())).alias("position", "text"),
+    ).withColumns(
+        {
+            "field_name": _field_name(spec),
+            "state": F.when(position == 0, F.col("state")),
+            "part": F.when(position == 0, "states").otherwise("lines"),
+        }
+    )
+    # With a writer for each of the two parts, Spark need not sort the rows by part.
+    both_parts = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+    with default_settings(spark, small_file_settings(spark) | both_parts):
+        rows.write.partitionBy("part").parquet(output)
+
+    stored = spark.read.schema(rows.schema).parquet(output).where("part = 'states'")
+    stored = stored.select("piece_no", "state.*")
+    tallies = union_all([state_tallies(stored, spec, []), stored.select(*map(quoted, counters))])
+    merged = finish_tally(tallies, spec.carrying(*counters))
+    sizes = (f"{column}_chars" for column in spec.text)
+    merged = merged.withColumns(
+        {size: F.greatest(F.col(quoted(size)) - len(SEPARATOR), F.lit(0)) for size in sizes}
+    )
+    totals = materialize(with_numeric_summaries(merged, spec))
+
+    later = stored.where(F.col("piece_no") > stored.select(F.min("piece_no")).scalar())
+    separators = later.select(
+        F.explode(F.lit(list(range(1, len(texts) + 1))).cast("array<int>")).alias("position"),
+        (F.col("piece_no") - 1).alias("piece_no"),
+        F.lit(SEPARATOR).alias("text"),
+    ).withColumn("field_name", _field_name(spec))
+    ends = line_pieces(line_frames(totals, spec, labelled), {})
+    union_all([ends, separators]).write.mode("append").parquet(f"{output}/{_LINES}")
+    return totals
+
+
+def _field_name(spec: ProfileSpec) -> Column:
+    return F.get(F.lit([*spec.text, *spec.numeric]).cast("array<string>"), F.col("position") - 1)
+
+
+def _shortened_lines(totals: DataFrame, spec: ProfileSpec, labelled: bool) -> DataFrame:
+    sizes = F.array(*(quoted(f"{column}_chars") for column in spec.text), F.lit(0))
+    left_out = F.coalesce(F.get(sizes, F.col("position") - 1), F.lit(0))
+    return line_frames(totals, spec, labelled).select(
+        "*",
+        F.expr("concat_ws('...', opening, closing) AS line"),
+        (F.expr("bigint(length(concat_ws('', opening, closing)))") + left_out).alias("line_chars"),
+    )

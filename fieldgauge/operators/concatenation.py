@@ -9,19 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.functions.aggregates import ordered_values, record_count, string_concat
+from fieldgauge.functions.aggregates import ordered_values, string_concat
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.text import NULL_WORD, SEPARATOR, join_values
 from fieldgauge.operators.profile import profile
 from fieldgauge.operators.spec import ProfileSpec
 from fieldgauge.plans.joins import Lookup, join_groups
-from fieldgauge.plans.ordering import running_totals, top_rows
+from fieldgauge.plans.ordering import top_rows
+from fieldgauge.plans.runs import gather_runs
+from fieldgauge.plans.workspace import write_intermediate
 
 # A group up to this size is sorted by one task. A row counts for its text and a fixed overhead.
 SMALL_GROUP_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-# Half of what the JVM can hold in one string, which leaves room to build it.
-MAX_CELL_BYTES = 2**30
 
 
 def text_profiles(
@@ -89,37 +89,77 @@ def concatenate_in_pieces(
 
     A piece has its ``piece_no`` from 1, its ``start_offset`` in code points, its ``value_count``
     and its ``joined`` text. Joining the pieces with the separator gives the whole text.
+
+    The values are shuffled once, into sorted ranges of equal size however uneven the groups are,
+    and stored in blocks. Pieces are cut where the blocks lie; only those that straddle two blocks
+    or end a group move again.
     """
-    value = quoted(column)
+    value, group = F.col(quoted(column)), [quoted(key) for key in keys]
+    order = [*group, *order_by, value]
+    ranged = (
+        df.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(*order, "_source")
+        .sortWithinPartitions(*order)
+    )
     width = F.coalesce(F.length(value), F.lit(len(NULL_WORD))) + len(SEPARATOR)
-    placed = running_totals(
-        df.select(*keys, *order_by, value),
-        keys,
-        [*order_by, value],
-        {"rows": F.lit(1), "chars": width},
+    weights = {"_rows": F.lit(1), "_chars": width}
+    blocks = gather_runs(ranged, keys, {"_values": value}, weights)
+    # Spark draws the range bounds from a sample, so all readers must see the same stored cut.
+    blocks = write_intermediate(blocks.withColumn("_range", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.groupBy(*group, "_range").agg(
+        *(F.sum(F.sum(name)).over(earlier).alias(f"{name}_carried") for name in weights)
     )
-    return placed.groupBy(*keys, F.expr(f"(rows_so_far - 1) div {piece_size} + 1 AS piece_no")).agg(
-        F.min(F.col("chars_so_far") - width).alias("start_offset"),
-        record_count().alias("value_count"),
-        string_concat(value, ["rows_so_far"]).alias("joined"),
+    placed = Lookup(carried.where("_rows_carried > 0"), [*keys, "_range"]).join(blocks, "left")
+    starts = (F.expr(f"{name}_before + ifnull({name}_carried, 0)") for name in weights)
+    parts = placed.select(*group, F.inline(_cut_block(F.col("_values"), *starts, piece_size)))
+
+    is_whole = F.col("value_count") == piece_size
+    short = parts.where(~is_whole).groupBy(*group, "piece_no")
+    return parts.where(is_whole).unionByName(
+        short.agg(
+            F.min("start_offset").alias("start_offset"),
+            F.sum("value_count").alias("value_count"),
+            string_concat("joined", ["start_offset"]).alias("joined"),
+        )
     )
 
 
+def _cut_block(values: Column, rows_before: Column, chars_before: Column, size: int) -> Column:
+    """The parts of pieces that lie in one block of values."""
+    into_piece = rows_before % size
+
+    def stretch(number: Column) -> Column:
+        start = F.greatest(number * size - into_piece, F.lit(0))
+        count = F.least((number + 1) * size - into_piece, F.size(values)) - start
+        text = join_values(F.slice(values, (start + 1).cast("int"), count.cast("int")))
+        return F.struct(count.alias("count"), text.alias("text"))
+
+    def with_next(offsets: Column, part: Column) -> Column:
+        step = F.length(part["text"]) + len(SEPARATOR)
+        return F.array_append(offsets, F.element_at(offsets, -1) + step)
+
+    def numbered(pair: Column, number: Column) -> Column:
+        first_piece = F.call_function("div", rows_before, F.lit(size)) + 1
+        return F.struct(
+            (first_piece + number).alias("piece_no"),
+            pair["offset"].alias("start_offset"),
+            pair["count"].alias("value_count"),
+            pair["text"].alias("joined"),
+        )
+
+    def placed(parts: Column) -> Column:
+        offsets = F.slice(F.aggregate(parts, F.array(chars_before), with_next), 1, F.size(parts))
+        pairs = F.zip_with(parts, offsets, lambda part, offset: part.withField("offset", offset))
+        return F.transform(pairs, numbered)
+
+    last = F.call_function("div", into_piece + F.size(values) - 1, F.lit(size))
+    return F.transform(F.array(F.transform(F.sequence(F.lit(0), last), stretch)), placed)[0]
+
+
 def join_stretches(
     stretches: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Append a group's already joined stretches of text into its ``concatenated`` cell."""
-    size = F.octet_length(column) + len(SEPARATOR)
-    return (
-        require_cell_sized(stretches, size, keys)
-        .groupBy(*keys)
-        .agg(string_concat(column, order_by).alias("concatenated"))
-    )
-
-
-def require_cell_sized(parts: DataFrame, size: Column, keys: Sequence[str]) -> DataFrame:
-    """Fail with a clear message, before anything is gathered, if a group outgrows one cell."""
-    fits = F.sum(size).over(Window.partitionBy(*keys)) <= MAX_CELL_BYTES
-    problem = f"a group's text exceeds {MAX_CELL_BYTES} bytes; use concatenate_in_pieces"
-    checked = F.assert_true("_fits", problem).isNull()
-    return parts.withColumn("_fits", fits).where(checked).drop("_fits")
+    return stretches.groupBy(*keys).agg(string_concat(column, order_by).alias("concatenated"))

@@ -2,29 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.csv_text import field_value, split_fields
 from fieldgauge.functions.identifiers import quoted
-from fieldgauge.functions.numbers import as_double
+from fieldgauge.functions.numbers import as_double, value_class
+from fieldgauge.functions.text import ascii_lower
+from fieldgauge.operators.spec import HIGHEST, LOWEST
+from fieldgauge.plans.joins import union_all
 from fieldgauge.sources.csv_input import CsvInput
 
 
-def records_by_header(source: CsvInput) -> DataFrame:
-    """Numbered records whose fields are bound by their own file's header rather than by position.
+def bind_by_header(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace each ``line`` by the fields that its ``header`` names, ignoring case.
 
     Of several matching columns the leftmost wins, and a field that a header lacks is null.
     """
-    lines = source.lines(numbered=True, with_header=True).withColumn("fields", split_fields("line"))
+    split = lines.withColumn("_fields", split_fields("line")).drop("line")
+    places = {field: (_place(field) - 1).cast("int") for field in fields}
+    values = {field: field_value(F.get("_fields", place)) for field, place in places.items()}
+    return split.withColumns(values).drop("_fields")
+
+
+def is_unbound(field: str) -> Column:
+    """Whether a record's ``header`` lacks a field."""
+    return _place(field) == 0
+
+
+def _place(field: str) -> Column:
+    return F.array_position("header", ascii_lower(F.lit(field)))
+
+
+def records_by_header(source: CsvInput) -> DataFrame:
+    """``file_id``, ``record_no`` and the fields of each record, bound by its file's header."""
+    records = bind_by_header(source.lines(numbered=True, with_header=True), source.fields)
+    return records.select("file_id", "record_no", *map(quoted, source.fields))
+
+
+def discover_columns(source: CsvInput) -> DataFrame:
+    """Profile every ``column_name`` that any header has, both as text and as numbers.
+
+    A column's figures cover the records of the ``file_count`` files that have it. Each distinct
+    value is read as a number only once.
+    """
+    fields = F.slice(split_fields("line"), 1, F.size("header")).alias("field")
+    lines = source.lines(with_header=True).select(F.col("header").alias("column_name"), fields)
+    value = F.col("value")
     values = (
-        field_value(F.get("fields", (F.array_position("header", name.lower()) - 1).cast("int")))
-        for name in source.fields
-    )
-    return lines.select("file_id", "record_no", *values).toDF(
-        "file_id", "record_no", *source.fields
+        lines.select(F.inline(F.arrays_zip("column_name", "field")))
+        .groupBy("column_name", field_value(F.col("field")).alias("value"))
+        .agg(record_count().alias("times"))
+        .withColumn("x", F.when(value_class(value).isin("integer", "decimal"), as_double(value)))
     )
+    named = source.headers().select(F.explode(F.array_distinct("header")).alias("column_name"))
+    total = "ifnull(sum(x * times), 0)"
+    count = "ifnull(sum(times) FILTER (WHERE x IS NOT NULL), 0)"
+    statistics = {
+        "file_count": "count_if(times IS NULL)",
+        "row_count": "ifnull(sum(times), 0)",
+        "null_count": "ifnull(sum(times) FILTER (WHERE value IS NULL), 0)",
+        "unique_count": "count(times)",
+        "value_count": count,
+        "sum_value": total,
+        "avg_value": f"ifnull(try_divide({total}, {count}), 0)",
+        "min_value": LOWEST.format("x"),
+        "max_value": HIGHEST.format("x"),
+    }
+    columns = union_all([values, named]).where("column_name IS NOT NULL").groupBy("column_name")
+    return columns.agg(*(F.expr(sql).alias(name) for name, sql in statistics.items()))
 
 
 def column_values(source: CsvInput) -> DataFrame:

@@ -11,11 +11,12 @@ from fieldgauge.functions.summaries import format_string_summary
 from fieldgauge.operators.concatenation import join_stretches
 from fieldgauge.operators.fields import cast_to_doubles
 from fieldgauge.operators.profile import assemble, count_values, figures, merged_figures, tally
-from fieldgauge.operators.report import with_numeric_summaries
+from fieldgauge.operators.report import line_frames, line_pieces, with_numeric_summaries
 from fieldgauge.operators.rollups import per_scope, with_grand_total
 from fieldgauge.operators.spec import ProfileSpec
-from fieldgauge.operators.states import block_states, combine_states, merge_states
+from fieldgauge.operators.states import combine_states, merge_states, scan_states
 from fieldgauge.plans.joins import Lookup, union_all
+from fieldgauge.plans.ordering import running_totals
 from fieldgauge.plans.workspace import materialize
 from fieldgauge.sources.csv_archive import CsvArchive
 from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput, read_once
@@ -23,20 +24,37 @@ from fieldgauge.sources.csv_input import FILE_ORDER, CsvInput, read_once
 
 def file_states(source: CsvInput, spec: ProfileSpec) -> DataFrame:
     """One mergeable state for each ``file_id``, an empty one for a file without records."""
-    blocks = block_states(source.records(), spec, ["file_id"], FILE_ORDER)
+    blocks = scan_states(source.records(), spec, ["file_id"], FILE_ORDER)
     every_file = source.files().select("file_id")
     return combine_states(union_all([blocks, every_file]), spec, ["file_id"], ["block"])
 
 
+def _directory_profiles(source: CsvInput, spec: ProfileSpec) -> tuple[DataFrame, DataFrame]:
+    """The states of all blocks of records, from one read, and their merge for each directory."""
+    directories = source.files().select("dir_id", "dir_path").distinct()
+    blocks = read_once(scan_states(source.records(), spec, ["dir_id"], FILE_ORDER))
+    profiles = merge_states(union_all([blocks, directories]), spec, ["dir_id"])
+    return blocks, with_numeric_summaries(profiles.join(directories, "dir_id"), spec)
+
+
+def directory_reports(source: CsvInput, spec: ProfileSpec) -> DataFrame:
+    """Each ``dir_path``'s labelled report in ``line_pieces``, for directories of any size."""
+    blocks, summaries = _directory_profiles(source, spec)
+    summaries = materialize(summaries)
+    places = running_totals(blocks.select("dir_id", "block"), ["dir_id"], ["block"], {"n": F.lit(1)})
+    places = Lookup(summaries.select("dir_id", "dir_path"), ["dir_id"]).join(places)
+    numbered = blocks.join(places.withColumnRenamed("n_so_far", "piece_no"), ["dir_id", "block"])
+    stretches = {c: numbered.select("*", f"{quoted(f'{c}_state')}.joined") for c in spec.text}
+    return line_pieces(line_frames(summaries, spec), stretches, ["dir_path"])
+
+
 def directory_summaries(source: CsvInput, spec: ProfileSpec) -> DataFrame:
     """Each ``dir_path`` with a ``<column>_agg`` summary per column and its ``record_count``.
 
-    Text is joined in file order, so a rerun gives the same summary. The files are read once.
+    Text is joined in file order, so a rerun gives the same summary. It must fit in a cell;
+    ``directory_reports`` has no such limit.
     """
-    directories = source.files().select("dir_id", "dir_path").distinct()
-    blocks = read_once(block_states(source.records(), spec, ["dir_id"], FILE_ORDER))
-    profiles = merge_states(union_all([blocks, directories]), spec, ["dir_id"])
-    summaries = with_numeric_summaries(profiles.join(directories, "dir_id"), spec)
+    blocks, summaries = _directory_profiles(source, spec)
     for column in spec.text:
         texts = blocks.selectExpr("dir_id", "block", f"{quoted(f'{column}_state')}.joined")
         text_profile = F.expr(

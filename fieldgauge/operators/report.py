@@ -1,6 +1,6 @@
 """A profile as lines of text, one per column, cut into pieces so that a line may be of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,9 @@ def with_numeric_summaries(profiles: DataFrame, spec: ProfileSpec) -> DataFrame:
 
 
 def line_frames(summarised: DataFrame, spec: ProfileSpec, labelled: bool = True) -> DataFrame:
-    """The lines of a one-row profile ``with_numeric_summaries``, without their joined values.
+    """The lines of profiles ``with_numeric_summaries``, without their joined values.
 
-    Each has its ``position`` from 1, its ``field_name``, and the ``opening`` that precedes the
+    Each adds its ``position`` from 1, its ``field_name``, and the ``opening`` that precedes the
     values. A text line has a ``closing`` too, while a numeric line is all opening.
     """
 
@@ -52,25 +52,28 @@ def line_frames(summarised: DataFrame, spec: ProfileSpec, labelled: bool = True)
         )
 
     columns = enumerate((*spec.text, *spec.numeric), start=1)
-    return summarised.select(F.inline(F.array(*(frame(*column) for column in columns))))
+    return summarised.select("*", F.inline(F.array(*(frame(*column) for column in columns))))
 
 
 def line_pieces(
-    frames: DataFrame, stretches: Sequence[DataFrame], first_piece: int = 1
+    frames: DataFrame, stretches: Mapping[str, DataFrame], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Whole lines as ``position``, ``piece_no`` and ``text``; a line is its texts in that order.
+    """Whole lines as keys, ``position``, ``field_name``, ``piece_no`` and ``text``.
 
-    ``stretches`` has a table for each text column, of ``joined`` values by positive ``piece_no``.
-    The numbers may have gaps, and ``first_piece`` is the lowest.
+    A line is its texts in ``piece_no`` order. ``stretches`` has a table for each text column in
+    turn, with its ``joined`` values by keys and ``piece_no`` from 1.
     """
     ends = f"stack(2, {_OPENING_PIECE}L, opening, {_CLOSING_PIECE}L, closing) AS (piece_no, text)"
-    separator = F.when(F.col("piece_no") > first_piece, SEPARATOR).otherwise("")
+    separator = F.when(F.col("piece_no") > 1, SEPARATOR).otherwise("")
     middles = (
         stretch.select(
+            *keys,
             F.lit(position).alias("position"),
+            F.lit(column).alias("field_name"),
             "piece_no",
             F.concat(separator, "joined").alias("text"),
         )
-        for position, stretch in enumerate(stretches, start=1)
+        for position, (column, stretch) in enumerate(stretches.items(), start=1)
     )
-    return union_all([frames.selectExpr("position", ends).where("text IS NOT NULL"), *middles])
+    framing = frames.selectExpr(*keys, "position", "field_name", ends).where("text IS NOT NULL")
+    return union_all([framing, *middles])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.aggregates import ordered_values, record_count
 from fieldgauge.functions.identifiers import quoted
+from fieldgauge.functions.numbers import as_double
 from fieldgauge.functions.text import join_values
-from fieldgauge.operators.concatenation import require_cell_sized, text_profiles
+from fieldgauge.operators.concatenation import text_profiles
 from fieldgauge.operators.profile import (
     assemble,
     figure_rows,
@@ -34,6 +35,7 @@ from fieldgauge.operators.rollups import (
 )
 from fieldgauge.operators.spec import HIGHEST, LOWEST, ProfileSpec
 from fieldgauge.plans.joins import join_groups, union_all
+from fieldgauge.plans.runs import gather_runs
 
 BLOCK_ROWS = 10_000
 
@@ -99,6 +101,40 @@ def block_states(
     )
 
 
+def scan_states(
+    scan: DataFrame, spec: ProfileSpec, keys: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``block_states`` for rows that lie in order already; each task folds its own.
+
+    Every state comes with its ``row_count``, and with a ``block`` if there is an order to keep.
+    """
+    columns = {f"_text_{i}": F.col(quoted(c)) for i, c in enumerate(spec.text)}
+    columns |= {f"_number_{i}": as_double(F.col(quoted(c))) for i, c in enumerate(spec.numeric)}
+    results = [*map(quoted, keys), "row_count"]
+    if order_by:
+        columns["_place"] = F.col(order_by[-1])
+        results.append(F.struct(*order_by[:-1], F.get("_place", 0).alias("first")).alias("block"))
+    for i, column in enumerate(spec.text):
+        texts = f"_text_{i}"
+        state = F.struct(
+            join_values(F.col(texts)).alias("joined"),
+            F.expr(f"array_except({texts}, array(string(NULL))) AS uniq"),
+            F.expr(f"exists({texts}, text -> text IS NULL) AS has_null"),
+            F.col("row_count").alias("n"),
+        )
+        results.append(state.alias(f"{column}_state"))
+    for i, column in enumerate(spec.numeric):
+        numbers, highest = f"_number_{i}", f"array_max(_number_{i})"
+        state = f"""struct(
+            aggregate({numbers}, 0D, (total, x) -> total + ifnull(x, 0D)) AS total,
+            if(isnan({highest}), {highest}, array_min({numbers})) AS lowest,
+            {highest} AS highest,
+            bigint(size(array_compact({numbers}))) AS n)"""
+        results.append(F.expr(state).alias(f"{column}_state"))
+    run = list(dict.fromkeys([*keys, *order_by[:-1]]))
+    return gather_runs(scan, run, columns, {"row_count": F.lit(1)}).select(results)
+
+
 def combine_states(
     states: DataFrame, spec: ProfileSpec, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -107,7 +143,6 @@ def combine_states(
     An empty state changes nothing. If any other state did not keep its text, ``joined`` is null.
     """
     combined = [] if spec.text else [F.sum("row_count").alias("row_count")]
-    size = F.lit(0)
     for column in spec.text:
         joined, uniq = F.expr(_field(column, "joined")), F.expr(_field(column, "uniq"))
         appended = join_values(F.array_compact(ordered_values(joined, order_by)))
@@ -116,11 +151,10 @@ def combine_states(
         combined.append(
             _text_state(column, text, values, _field(column, "has_null"), _field(column, "n"))
         )
-        size += F.octet_length(F.coalesce(joined, F.concat_ws("", uniq)))
     for column in spec.numeric:
         fields = (_field(column, name) for name in ("total", "lowest", "highest", "n"))
         combined.append(_numeric_state(column, *fields))
-    return require_cell_sized(states, size, keys).groupBy(*keys).agg(*combined)
+    return states.groupBy(*keys).agg(*combined)
 
 
 def state_figures(

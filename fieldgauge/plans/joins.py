@@ -59,13 +59,13 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def select_from(self, scan: DataFrame) -> DataFrame:
-        """The rows of a scan whose first key is not null and whose keys are in the table.
+        """The rows of a scan whose keys are in the table.
 
-        That key's range goes to the scan as a filter, so files outside it are not read.
+        The first key's range goes to the scan as a filter, so files outside it are not read.
         """
         key = F.col(self._keys[0])
         lowest, highest = self.table.agg(F.min(key), F.max(key)).first()
-        return self.join(scan.where(key.between(lowest, highest)), "semi")
+        return self.join(scan.where(key.between(lowest, highest) | key.isNull()), "semi")
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         """Shuffle join in which no unsalted key holds more than a thousandth of the rows."""

@@ -56,6 +56,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
+    if _scope_folder.get() and df.columns:
+        return write_intermediate(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.functions import aggregates
-from fieldgauge.operators import concatenation, fields
+from fieldgauge.operators import concatenation, fields, recipes
 from fieldgauge.operators.catalog import profile_catalog
-from fieldgauge.operators.custom import apply_aggregate
+from fieldgauge.operators.custom import apply_aggregate, apply_aggregates
 from fieldgauge.operators.profile import profile, profile_partitions, profile_table
-from fieldgauge.operators.recipes import longest_values, root_mean_square
 from fieldgauge.operators.report import line_frames, line_pieces, with_numeric_summaries
 from fieldgauge.operators.spec import PERSON_PROFILE
 from fieldgauge.sources.tables import NUMERIC_FIELDS, PERSON_FIELDS, read_table
@@ -39,7 +38,7 @@ def profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "person_rows")
     names = concatenation.concatenate_in_pieces(rows, "name", DELIVERY_ORDER)
     summarised = with_numeric_summaries(profile(rows, PERSON_PROFILE), PERSON_PROFILE)
-    return line_pieces(line_frames(summarised, PERSON_PROFILE), [names])
+    return line_pieces(line_frames(summarised, PERSON_PROFILE), {"name": names})
 
 
 def cast_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,6 +120,12 @@ def string_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
     return concatenation.concatenate_in_pieces(rows, "name", DELIVERY_ORDER)
 
 
+def grouped_string_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feed's names joined in delivery order, as numbered pieces of a thousand."""
+    rows = read_table(spark, sf_dir, "person_rows")
+    return concatenation.concatenate_in_pieces(rows, "name", DELIVERY_ORDER, ["feed_id"])
+
+
 def string_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed's first hundred names in delivery order, with counts over all its rows."""
     rows = read_table(spark, sf_dir, "person_rows")
@@ -130,13 +135,23 @@ def string_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A user-defined aggregate, the root mean square, run over both age and salary."""
     numbers = fields.cast_to_doubles(read_table(spark, sf_dir, "person_rows"), NUMERIC_FIELDS)
-    results = apply_aggregate(numbers, root_mean_square(), NUMERIC_FIELDS)
+    results = apply_aggregate(numbers, recipes.root_mean_square(), NUMERIC_FIELDS)
     return fields.field_values(results, NUMERIC_FIELDS).select("field_name", "value.*")
 
 
 def custom_aggregate_grouped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed's three longest names, from a user-defined aggregate, beside its name counts."""
     rows = read_table(spark, sf_dir, "person_rows")
-    longest = apply_aggregate(rows, longest_values(3), ["name"], ["feed_id"])
+    longest = apply_aggregate(rows, recipes.longest_values(3), ["name"], ["feed_id"])
     counts = concatenation.text_counts(rows, "name", ["feed_id"])
     return longest.withColumnRenamed("name", "longest_names").join(counts, "feed_id")
+
+
+def custom_aggregates_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two user-defined aggregates in one scan: one over all names, one over age and salary."""
+    rows = fields.cast_to_doubles(read_table(spark, sf_dir, "person_rows"), NUMERIC_FIELDS)
+    statistics = recipes.number_statistics()
+    results = {"name": (recipes.text_sizes(), "name")} | {f: (statistics, f) for f in NUMERIC_FIELDS}
+    nested = apply_aggregates(rows, results)
+    parts = ((field.name, part) for field in nested.schema for part in field.dataType.names)
+    return nested.select(*(F.col(name)[part].alias(f"{name}_{part}") for name, part in parts))

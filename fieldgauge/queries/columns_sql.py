@@ -99,6 +99,20 @@ SELECT piece_no,
     value_count, joined
 FROM pieces"""
 
+GROUPED_STRING_CONCAT = f"""
+WITH numbered AS (
+    SELECT feed_id, name, row_number() OVER (PARTITION BY feed_id ORDER BY {_DELIVERY_ORDER}) AS n
+    FROM person_rows),
+pieces AS (
+    SELECT feed_id, (n - 1) // 1000 + 1 AS piece_no, count(*) AS value_count,
+        {joined("name", "n")} AS joined
+    FROM numbered GROUP BY feed_id, piece_no)
+SELECT feed_id, piece_no,
+    (sum(length(joined) + 2) OVER (PARTITION BY feed_id ORDER BY piece_no)
+        - length(joined) - 2)::BIGINT AS start_offset,
+    value_count, joined
+FROM pieces"""
+
 STRING_PREVIEW = f"""
 SELECT feed_id, {joined("name", "n")} FILTER (WHERE n <= 100) AS preview,
     count(*) > 100 AS truncated, {unique("name")} AS unique_count, count(*) AS total_count
@@ -112,6 +126,11 @@ SELECT field_name, count(value) AS value_count, coalesce(sum(value * value), 0)
 FROM (VALUES ('age'), ('salary')) AS fields(field_name) LEFT JOIN numbers USING (field_name)
 GROUP BY field_name"""
 
+CUSTOM_AGGREGATES_TOGETHER = f"""WITH {TYPED_ROWS}
+SELECT row_count AS name_count, name_nulls, name_chars, COLUMNS('^(age|salary)_')
+FROM (SELECT {PROFILE}, count(*) - count(name) AS name_nulls, {joined_chars("name")} AS name_chars
+    FROM typed)"""
+
 CUSTOM_AGGREGATE_GROUPED = """
 SELECT feed_id,
     coalesce((list(name ORDER BY length(name) DESC, name) FILTER (WHERE name IS NOT NULL))[:3], [])
@@ -121,10 +140,12 @@ FROM (SELECT feed_id, name, count(*) AS n FROM person_rows GROUP BY feed_id, nam
 GROUP BY feed_id"""
 
 PROFILE_REPORT = f"""WITH {TYPED_ROWS}
-SELECT 1 AS position, 0::BIGINT AS piece_no, 'Name aggregation: Concatenated: ' AS text
-UNION ALL SELECT 1, piece_no, if(piece_no > 1, ', ', '') || joined FROM ({STRING_CONCAT})
-UNION ALL SELECT 1, 9223372036854775807,
+SELECT 1 AS position, 'name' AS field_name, 0::BIGINT AS piece_no,
+    'Name aggregation: Concatenated: ' AS text
+UNION ALL SELECT 1, 'name', piece_no, if(piece_no > 1, ', ', '') || joined FROM ({STRING_CONCAT})
+UNION ALL SELECT 1, 'name', 9223372036854775807,
     concat(' | Unique Count: ', {unique("name")}, ' | Total Count: ', count(*)) FROM typed
-UNION ALL SELECT 2, 0, 'Age aggregation: ' || {numeric_summary(statistics("age"))} FROM typed
-UNION ALL SELECT 3, 0, 'Salary aggregation: ' || {numeric_summary(statistics("salary"))} FROM typed
+UNION ALL SELECT 2, 'age', 0, 'Age aggregation: ' || {numeric_summary(statistics("age"))} FROM typed
+UNION ALL SELECT 3, 'salary', 0,
+    'Salary aggregation: ' || {numeric_summary(statistics("salary"))} FROM typed
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.jobs.consolidation import consolidate
 from fieldgauge.jobs.csv_load import CsvLoad
 from fieldgauge.jobs.summary import write_report, write_summary
 from fieldgauge.operators import csv_layouts, csv_profiles
@@ -47,6 +48,24 @@ def csv_profile_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_report(_folder(spark, sf_dir), work_folder(spark, "report"))
 
 
+def csv_summary_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write summary and report with columns picked by header name, and return a row per field."""
+    folder = _folder(spark, sf_dir)
+    write_report(folder, work_folder(spark, "report"), by_header=True)
+    return write_summary(folder, work_folder(spark, "summary"), by_header=True)
+
+
+def csv_column_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column that any file's header names, profiled across all the files that have it."""
+    return csv_layouts.discover_columns(_folder(spark, sf_dir))
+
+
+def csv_consolidation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite each feed's files as few uniform ones, and return the verified profile of those."""
+    feeds = consolidate(_folder(spark, sf_dir), F.col("feed_id"), work_folder(spark, "uniform"))
+    return feeds.selectExpr("bigint(feed) AS feed_id", "* EXCEPT (feed)")
+
+
 def directory_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary of every input directory at once, with names in file order."""
     folders = _folder(spark, sf_dir, keep_directories=True)
@@ -66,9 +85,12 @@ def csv_load_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def partial_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save one mergeable state per file as a ``saved_states`` table, and return it flattened."""
+    """Save one mergeable state per file as a ``saved_states`` table, and return it flattened.
+
+    Each directory is a run of its own.
+    """
     archive, output = _archive(spark, sf_dir), work_folder(spark, "file-states")
-    owners = archive.files().select("file_id", F.lit(0).cast("bigint").alias("run_id"), "feed_id")
+    owners = archive.files().select("file_id", F.xxhash64("dir_path").alias("run_id"), "feed_id")
     states = owners.join(csv_profiles.file_states(archive, PERSON_PROFILE), "file_id")
     states.withColumnRenamed("file_id", "state_id").write.parquet(f"{output}/saved_states.parquet")
 

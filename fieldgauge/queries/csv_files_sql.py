@@ -2,6 +2,7 @@
 
 from fieldgauge.queries.shared_sql import (
     PROFILE,
+    VALUE_STATISTICS,
     joined,
     joined_chars,
     number,
@@ -14,7 +15,7 @@ _LINES = r"""
 file_lines AS (
     SELECT file_id, list_filter(
         regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '[\r\n]'),
-        lambda line: NOT regexp_full_match(line, '[ \t]*')) AS lines
+        lambda line: NOT regexp_full_match(line, '[\x00-\x20]*')) AS lines
     FROM csv_files),
 split_lines AS (
     SELECT file_id, record_no, list_transform(
@@ -76,6 +77,46 @@ FROM (
         'Salary aggregation: ' || salary_agg]) AS line
     FROM ({CSV_PROFILE_SUMMARY}))"""
 
+_TYPED_BY_HEADER = f"""typed AS (
+    SELECT * REPLACE ({number("age")} AS age, {number("salary")} AS salary), true AS present
+    FROM ({PROJECT_COLUMNS}))"""
+
+CSV_SUMMARY_BY_HEADER = f"""WITH {_TYPED_BY_HEADER}, audit AS ({HEADER_AUDIT})
+SELECT field_name, summary,
+    length(summary) + if(field_name = 'name', name_chars - 3, 0) AS summary_chars, n AS record_count,
+    (SELECT coalesce(sum(record_count), 0)::BIGINT FROM audit
+        WHERE NOT list_contains(header_fields, field_name)) AS unbound_records
+FROM (
+    SELECT count(*) AS n, {joined_chars("name")} AS name_chars,
+        unnest(['name', 'age', 'salary']) AS field_name,
+        unnest([
+            concat('Concatenated: ... | Unique Count: ', {unique("name")},
+                ' | Total Count: ', count(*)),
+            {_AGE_SUMMARY}, {_SALARY_SUMMARY}]) AS summary
+    FROM typed)"""
+
+CSV_CONSOLIDATION = f"""WITH {_TYPED_BY_HEADER}
+SELECT feed_id, source_files, row_count, name_unique, name_chars, COLUMNS('^(age|salary)_')
+FROM (
+    SELECT feed_id, count(DISTINCT file_id) AS source_files, {PROFILE},
+        coalesce(sum(length(coalesce(name, 'null')) + 2) FILTER (WHERE present) - 2, 0)::BIGINT
+            AS name_chars
+    FROM csv_files LEFT JOIN typed USING (file_id) GROUP BY feed_id)"""
+
+CSV_COLUMN_DISCOVERY = f"""WITH {_LINES},
+cells AS (
+    SELECT file_id, column_name, record_no,
+        nullif(fields[list_position(header, column_name)], '') AS cell
+    FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM headers)
+    LEFT JOIN records USING (file_id))
+SELECT column_name, COLUMNS('_count$'), COLUMNS('_value$')
+FROM (
+    SELECT column_name, count(DISTINCT file_id) AS file_count, count(record_no) AS row_count,
+        count(record_no) - count(cell) AS null_count,
+        count(DISTINCT cell) + (count(record_no) > count(cell))::BIGINT AS unique_count,
+        {VALUE_STATISTICS}
+    FROM (SELECT *, {number("cell")} AS value FROM cells) GROUP BY column_name)"""
+
 DIRECTORY_PROFILES = f"""WITH {_TYPED}
 SELECT dir_path,
     concat('Concatenated: ', {_NAMES}, ' | Unique Count: ',

@@ -39,6 +39,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The size beyond which the session always cuts a file into splits."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for folders of many small files.
 

@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of warehouse tables by name: the sample sizes, and two that are built here."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     samples = Path(os.environ["TEST_DATA_DIR"])
     folders = {size: str(samples / size) for size in ("sf0.001", "sf0.01", "sf0.1")}
     folders["awkward"] = warehouses.write(tmp_path_factory.mktemp("awkward"), warehouses.awkward())

@@ -34,6 +34,18 @@ def test_columns_can_be_chosen(fieldgauge, files, tmp_path):
     assert "Sum: 12.00" in fieldgauge("summary", files, tmp_path / "out", *columns, "--strict")
 
 
+def test_columns_can_be_found_by_their_header(fieldgauge, tmp_path):
+    files = write_files(tmp_path / "in", {"a.csv": "id,Name,Net Pay\n7,Ann,30\n"})
+    fieldgauge("report", files, tmp_path / "out", "--by-header", "--numeric", "net pay")
+    assert "Net pay aggregation: Sum: 30.00" in fieldgauge("show", tmp_path / "out")
+
+
+def test_directories_are_saved_in_pieces_and_consolidated(fieldgauge, files, tmp_path):
+    fieldgauge("consolidate", files, tmp_path / "uniform")
+    fieldgauge("directories", tmp_path / "uniform", "--save", tmp_path / "out")
+    assert "Name aggregation: Concatenated: Ann, Bo |" in fieldgauge("show", tmp_path / "out")
+
+
 def test_a_strict_summary_ends_with_an_error(fieldgauge, files, tmp_path):
     with pytest.raises(SystemExit, match="1 in age"):
         fieldgauge("summary", files, tmp_path / "out", "--strict")
@@ -44,6 +56,7 @@ def test_a_strict_summary_ends_with_an_error(fieldgauge, files, tmp_path):
     [
         (["directories"], "Concatenated: Ann, Bo"),
         (["directories", "--strict"], "failed"),
+        (["discover"], "salary"),
         (["headers"], "[name, age, salary]"),
         (["table", "--format", "csv"], "12.0"),
         (["catalog", "--format", "csv"], "salary"),

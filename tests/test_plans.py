@@ -1,13 +1,17 @@
 """The skew-safe plan shapes, and the paths that only large inputs would otherwise take."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldgauge.operators import clipping, concatenation, overlap
+from fieldgauge.operators.spec import PERSON_PROFILE
+from fieldgauge.operators.states import scan_states
 from fieldgauge.plans import ordering
 from fieldgauge.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, join_groups
-from fieldgauge.plans.workspace import shared_folder, work_folder
+from fieldgauge.plans.workspace import materialize, scratch_scope, shared_folder, work_folder
 from fieldgauge.queries import (
     columns,
     columns_sql,
@@ -23,6 +27,7 @@ from fieldgauge.queries import (
 )
 from fieldgauge.session import default_settings
 from fieldgauge.sources import csv_archive
+from fieldgauge.sources.tables import read_table
 from tests.checks import assert_matches_sql, assert_rows
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -59,6 +64,41 @@ def test_running_totals_cut_identical_rows_apart(spark, skewed):
         assert sorted(row.rows_so_far for row in totals.collect()) == list(range(1, 8001))
 
 
+def test_pieces_of_a_large_group_are_cut_by_many_tasks_after_one_shuffle(spark, monkeypatch):
+    def store(blocks, write=concatenation.write_intermediate):
+        plans.append(plan_of(blocks))
+        return write(blocks)
+
+    plans = []
+    monkeypatch.setattr(concatenation, "write_intermediate", store)
+    rows = spark.range(0, 8000, 1, 4).selectExpr("id", "string(id) AS v", "nullif(id % 10 = 0, false) AS k")
+    small_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}
+    with default_settings(spark, KEEP_PARTITIONS | small_blocks):
+        pieces = concatenation.concatenate_in_pieces(rows, "v", ["id"], ["k"], piece_size=7)
+        assert largest_share(pieces) < 0.25
+    assert plans[0].count("Exchange") == 1
+
+    expected = []
+    for key in (True, None):
+        values, offset = [str(i) for i in range(8000) if (i % 10 == 0) == bool(key)], 0
+        for start in range(0, len(values), 7):
+            own = values[start : start + 7]
+            expected.append((key, start // 7 + 1, offset, len(own), ", ".join(own)))
+            offset += len(expected[-1][-1]) + 2
+    assert_rows(pieces, expected)
+
+
+def test_scans_are_folded_where_they_lie(spark, tables):
+    rows = read_table(spark, tables["sf0.001"], "person_rows")
+    assert "Exchange" not in plan_of(scan_states(rows, PERSON_PROFILE, ["batch_id"], ["line_no"]))
+
+
+def test_dependencies_and_custom_aggregates_share_their_scans(spark, tables):
+    assert plan_of(quality.column_dependencies(spark, tables["sf0.001"])).count("FileScan") == 2
+    together = columns.custom_aggregates_together(spark, tables["sf0.001"])
+    assert plan_of(together).count("FileScan") == 1
+
+
 def test_top_rows_match_a_plain_window(skewed):
     position = F.row_number().over(Window.partitionBy("k").orderBy(F.desc("id")))
     expected = skewed.withColumn("position", position).where("position <= 5")
@@ -148,6 +188,15 @@ def test_work_goes_under_the_folder_that_the_session_names(spark):
     assert first.startswith(named)
 
 
+def test_a_scratch_scope_frees_its_own_files_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        (inner,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        raise InterruptedError
+    assert not Path(inner.removeprefix("file://")).exists()
+    assert kept.count() == 3
+
+
 def test_lent_settings_give_way_to_the_users_and_are_taken_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with default_settings(spark, {chosen: "99", unset: "1"}):

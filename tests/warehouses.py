@@ -65,6 +65,11 @@ NUMBERS = [
     *("-1", "0", "9.999", "100", "999", "n/a", "41 yrs", "40,814", "$40814", "1_000", "1e", "."),
 ]
 SPECIALS = ["NaN", "nan", "Infinity", "-inf", "+INF"]
+# Three records among a line of control characters before the header, a page break and a DOS end
+# mark. Two of them have 21,000 fields, one with quotes and one without.
+HOSTILE_CSV = (
+    f'\x01\x00\nName,age,salary\nAnn,1,2\n\x0c\nBo,3,4{",x" * 20_997}\n"C, D",5,6{"," * 20_997}\n\x1a'
+)
 
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
@@ -156,13 +161,14 @@ def _csv_files(rng: random.Random) -> list[tuple]:
         ("_hidden", "Ann,30,100\nBo,40,200\n"),
         ("d" * 400, "Name,age,salary\n" + lines(20, SPECIALS)),
         ("café %20+", "Äge,Name\nback\\slash,\"two\\\\slashes\"\n"),
+        ("hostile", HOSTILE_CSV),
         ("copies", clean),
         ("copies", ""),
     ]
     names = ["roster (1).csv", "roster (1).csv", "_x.csv.gz", "../é:?.csv", "", "n" * 300]
     ids = [*range(1, len(files) - 1), -4, WIDE_ID]
     return [
-        (file_id, 1, directory, rng.choice(names), datetime(1999, 1, 1), text)
+        (file_id, len(directory) % 5, directory, rng.choice(names), datetime(1999, 1, 1), text)
         for file_id, (directory, text) in zip(ids, files, strict=True)
     ]
 
