@@ -14,6 +14,9 @@ from fieldgauge.sources.csv_input import CsvInput
 from fieldgauge.sources.store import Store
 from fieldgauge.sources.tables import NUMERIC_FIELDS
 
+# One loading of one file.
+_LOAD = ("file_id", "load_no")
+
 
 class CsvLoad:
     """A typed table and its quarantine, which change together with the list of loaded files."""
@@ -24,40 +27,50 @@ class CsvLoad:
         self._numeric = numeric
 
     def run(self, source: CsvInput) -> None:
-        """Load the files that no earlier run has loaded."""
+        """Load the files that are new or have been rewritten; these replace their earlier rows."""
         with default_settings(self._spark, small_file_settings(self._spark)):
             self._load_new_files(source)
 
     def _load_new_files(self, source: CsvInput) -> None:
-        files = source.files().select("file_id")
-        known = self._store.read("files")
-        new_files = Lookup(files if known is None else files.subtract(known), ["file_id"])
-        if new_files.is_empty() and known is not None:
+        store = self._store
+        files, known = source.files().select("file_id", "stamp"), store.read("files")
+        if known is not None:
+            files = files.join(known, ["file_id", "stamp"], "anti")
+        news = Lookup(files.withColumn("load_no", F.lit(store.version())), ["file_id"])
+        if news.is_empty() and known is not None:
             return
-        lines = new_files.select_from(source.lines())
-        records = validate_records(lines, source.fields, self._numeric).persist()
-        try:
-            good = records.where("reason IS NULL").drop("raw_line", "reason")
-            bad = records.where("reason IS NOT NULL").select("file_id", "raw_line", "reason")
-            tables = {"typed": good, "quarantine": bad, "files": new_files.table}
-            self._store.commit({name: self._store.stage(rows) for name, rows in tables.items()})
-        finally:
-            records.unpersist()
+
+        records = validate_records(news.select_from(source.lines()), source.fields, self._numeric)
+        segments = store.stage_apart(
+            records.withColumn("load_no", F.lit(store.version())),
+            F.expr("if(reason IS NULL, 'typed', 'quarantine')"),
+            {"typed": [*_LOAD, *source.fields], "quarantine": [*_LOAD, "raw_line", "reason"]},
+        )
+        segments["files"] = store.stage_upsert("files", news.table, ["file_id"])
+        if known is not None and not (rewritten := news.join(known, "semi")).isEmpty():
+            segments["replaced"] = store.stage(rewritten.select(*_LOAD))
+        store.commit(segments)
+
+    def _current(self, table: str) -> DataFrame:
+        rows, replaced = self._store.require(table), self._store.read("replaced")
+        if replaced is not None:
+            rows = Lookup(replaced, _LOAD).join(rows, "anti")
+        return rows.drop("load_no")
 
     def typed(self) -> DataFrame:
         """The loaded records: ``file_id`` and the fields, numbers as doubles."""
-        return self._store.require("typed")
+        return self._current("typed")
 
     def quarantine(self) -> DataFrame:
         """The rejected records: ``file_id``, ``raw_line`` and ``reason``."""
-        return self._store.require("quarantine")
+        return self._current("quarantine")
 
     def audit(self) -> DataFrame:
         """For each file, where its records went, and the sums of its loaded numbers."""
         outcomes = ["loaded", "wrong_width", *(f"bad_{column}" for column in self._numeric)]
         loaded = self.typed().withColumn("reason", F.lit("loaded"))
         return (
-            union_all([self._store.require("files"), loaded, self.quarantine()])
+            union_all([self._store.require("files").select("file_id"), loaded, self.quarantine()])
             .groupBy("file_id")
             .agg(
                 F.count("reason").alias("record_count"),

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldgauge.operators.profile import finish_tally, merge_tallies, row_tallies
+from fieldgauge.operators.profile import TALLY_KEYS, finish_tally, merged_figures, row_tallies
 from fieldgauge.operators.spec import ProfileSpec
 from fieldgauge.operators.states import state_tallies
-from fieldgauge.plans.joins import union_all
+from fieldgauge.plans.joins import Lookup, join_groups, union_all
+from fieldgauge.plans.workspace import scratch_scope
 from fieldgauge.sources.store import Store
 
 
 class IncrementalProfiles:
-    """One stored, merged tally for each group, which later runs extend."""
+    """A stored tally for each group. A run appends only its figures and its unseen values."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: ProfileSpec, keys: Sequence[str]):
         self._store = Store(spark, folder)
@@ -34,10 +35,15 @@ class IncrementalProfiles:
                 states = states.join(seen, "state_id", "anti")
             parts.append(state_tallies(states, spec, keys, identity="state_id"))
             segments["state_ids"] = store.stage(states.select("state_id").distinct())
-        if (earlier := store.read("tallies")) is not None:
-            parts.append(earlier)
-        merged = merge_tallies(union_all(parts), spec, keys)
-        store.commit(segments | {"tallies": store.stage(merged, replaces=True)}, delivery=delivery)
+        group = [*keys, *TALLY_KEYS]
+        news = union_all(parts).groupBy(*group).agg(*merged_figures(spec))
+        with scratch_scope(rows.sparkSession):
+            if (stored := store.read("tallies")) is not None:
+                # A small delivery is sent to the stored values, which then need no shuffle.
+                delivered = Lookup(news, group)
+                seen = delivered.join(stored.where("text_field IS NOT NULL").select(group), "semi")
+                news = join_groups(delivered.table, seen, group, "anti")
+            store.commit(segments | {"tallies": store.stage(news)}, delivery=delivery)
 
     def profiles(self) -> DataFrame:
         """The profile of everything merged so far."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.operators.deliveries import ENTRY_ORDER, deciding_entries, placed_batches
-from fieldgauge.operators.profile import finish_tally, merge_tallies, tally
+from fieldgauge.operators.profile import finish_tally, merge_tallies, merged_figures, tally
 from fieldgauge.operators.spec import ProfileSpec
-from fieldgauge.plans.joins import Lookup, join_groups, union_all
+from fieldgauge.plans.joins import Lookup, union_all
 from fieldgauge.sources.store import Store
 
 
@@ -41,11 +41,16 @@ class FileProfileStore:
             return
 
         edition = F.lit(store.version())
-        batch_rows = news.select_from(rows)
-        tallies = store.stage(tally(batch_rows, spec, ["batch_id"]).withColumn("edition", edition))
-        every_batch = union_all([store.rows(tallies), news.table.select("batch_id")])
-        profiles = finish_tally(every_batch, spec, ["batch_id"]).withColumn("edition", edition)
-        changed_files = join_groups(news.table, profiles, ["batch_id"])
+        tallied = tally(news.select_from(rows), spec, ["batch_id"], one_scan=True)
+        tallies = store.stage(tallied.withColumn("edition", edition))
+        profiles = finish_tally(store.rows(tallies), spec, ["batch_id"])
+        # Deleted paths have no batch. They stay out of the join, where they would be one key.
+        profiled = news.table.where("batch_id IS NOT NULL").join(profiles, "batch_id", "left")
+        changed_files = (
+            union_all([profiled, news.table.where("batch_id IS NULL")])
+            .selectExpr(*news.table.columns, *spec.results())
+            .withColumn("edition", edition)
+        )
         files = store.stage_upsert("files", changed_files, ["file_path"])
         store.commit({"tallies": tallies, "files": files})
 
@@ -64,7 +69,7 @@ class FileProfileStore:
 
 
 class BatchTallyStore:
-    """One stored tally per batch, from which the profiles of the live batches are refreshed.
+    """Stored tallies of batches, from which the profiles of the live batches are refreshed.
 
     Extremes and distinct values cannot be subtracted from a merged profile, so a withdrawn
     batch is taken back by merging the tallies of the others again.
@@ -75,19 +80,22 @@ class BatchTallyStore:
         self._spec = spec
         self._keys = keys
 
-    def add(self, rows: DataFrame) -> None:
-        """Store the tallies of those batches that have none yet. Batches must arrive whole."""
-        if (stored := self._store.read("tallies")) is not None:
-            known = stored.where("text_field IS NULL").select("batch_id").distinct()
-            rows = Lookup(known, ["batch_id"]).join(rows, "anti")
+    def add(self, delivery: str, rows: DataFrame) -> None:
+        """Add rows to the tallies of their batches, which may arrive in any number of parts.
+
+        A ``delivery`` name that was added before is skipped, so a rerun is safe.
+        """
+        if any(notes.get("delivery") == delivery for notes in self._store.notes()):
+            return
         tallies = tally(rows, self._spec, ["batch_id", *self._keys])
-        self._store.commit({"tallies": self._store.stage(tallies)})
+        self._store.commit({"tallies": self._store.stage(tallies)}, delivery=delivery)
 
     def live_profiles(self, log: DataFrame) -> DataFrame:
         """Each group's ``live_batches`` and their profile, from the stored tallies alone."""
         live = Lookup(placed_batches(deciding_entries(log)), ["batch_id"])
         tallies = live.join(self._store.require("tallies"), "semi")
-        # A batch has exactly one row of figures in each group that it touches.
-        counted = tallies.withColumn("live_batches", F.expr("if(text_field IS NULL, 1, NULL)"))
+        by_batch = tallies.where("text_field IS NULL").groupBy("batch_id", "text_field", *self._keys)
+        batches = by_batch.agg(*merged_figures(self._spec), F.lit(1).alias("live_batches"))
+        counted = union_all([batches, tallies.where("text_field IS NOT NULL")])
         spec = self._spec.carrying("live_batches")
         return finish_tally(merge_tallies(counted, spec, self._keys), spec, self._keys)

@@ -78,5 +78,5 @@ def profile_store_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def current_feed_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feed's profile over its live files only, refreshed from stored tallies of batches."""
     store = BatchTallyStore(spark, work_folder(spark, "batch-tallies"), PERSON_PROFILE, ["feed_id"])
-    store.add(read_table(spark, sf_dir, "person_rows"))
+    store.add(sf_dir, read_table(spark, sf_dir, "person_rows"))
     return store.live_profiles(read_table(spark, sf_dir, "batch_log"))

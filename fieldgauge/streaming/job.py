@@ -67,7 +67,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _updates(self, rows: DataFrame) -> DataFrame:
-        """The streaming aggregation of the rows."""
+        """What the stream hands on for each micro-batch, usually an aggregation of the rows."""
 
     @abstractmethod
     def _stage(self, updates: DataFrame) -> dict[str, Segment]:

@@ -88,6 +88,17 @@ def test_a_load_takes_each_file_once(spark, tmp_path):
     )
 
 
+def test_a_rewritten_file_replaces_its_rows(spark, tmp_path):
+    source = CsvFolder(spark, write_files(tmp_path / "in", {"b.csv": HEADER + "Bo,1,1\n"}))
+    load = CsvLoad(spark, f"{tmp_path}/tables")
+    for records in ("Ann,30,5\nbad\n", "Ann,31,6\n"):
+        write_files(tmp_path / "in", {"a.csv": HEADER + records})
+        load.run(source)
+    assert_rows(load.typed().drop("file_id"), [("Ann", 31.0, 6.0), ("Bo", 1.0, 1.0)])
+    assert_rows(load.quarantine(), [])
+    assert_rows(load.audit().select("record_count"), [(1,), (1,)])
+
+
 def test_states_of_files_merge_into_the_profile_of_all_records(archive):
     merged = merge_states(file_states(archive, PERSON_PROFILE), PERSON_PROFILE, identity="file_id")
     assert_rows(merged, profile(archive.records(), PERSON_PROFILE))
@@ -109,6 +120,18 @@ def test_later_runs_extend_the_profiles_and_count_nothing_twice(spark, rows, fol
     assert_matches_sql(job.profiles(), folder, states_sql.INCREMENTAL_FEED_PROFILES)
 
 
+def test_a_small_delivery_writes_few_rows(spark, rows, tmp_path):
+    job, store = IncrementalProfiles(spark, str(tmp_path), PERSON_PROFILE, []), Store(spark, tmp_path)
+    job.extend("all", rows)
+    before = set(store.read("tallies").inputFiles())
+    more = spark.createDataFrame([("Ann", "1", "2"), ("New", "1", "2")], ["name", "age", "salary"])
+    job.extend("two", more)
+
+    added = spark.read.parquet(*set(store.read("tallies").inputFiles()) - before)
+    assert_rows(added.select("text_value", "row_count"), [(None, 2), ("New", None)])
+    assert_rows(job.profiles(), profile(rows.select(more.columns).union(more), PERSON_PROFILE))
+
+
 def test_a_backfill_redoes_only_the_days_without_a_commit(spark, rows, folder, tmp_path):
     def start() -> DailyBackfill:
         return DailyBackfill(rows, str(tmp_path), PERSON_PROFILE, "received_at")
@@ -145,10 +168,11 @@ def test_the_file_store_survives_stops_replays_and_any_order(spark, rows, folder
     )
 
 
-def test_a_batch_is_tallied_only_once(spark, rows, folder, tmp_path):
+def test_batches_may_arrive_in_parts_and_a_replay_changes_nothing(spark, rows, folder, tmp_path):
     batches = BatchTallyStore(spark, str(tmp_path), PERSON_PROFILE, ["feed_id"])
-    batches.add(rows.where("batch_id < 3"))
-    batches.add(rows)
+    parts = instalments(rows, "received_at")
+    for number in (0, 1, 0, 2, 2):
+        batches.add(f"part {number}", parts[number])
     profiles = batches.live_profiles(read_table(spark, folder, "batch_log"))
     assert_matches_sql(profiles, folder, states_sql.CURRENT_FEED_PROFILES)
 
@@ -166,6 +190,19 @@ def test_upserts_are_folded_together_without_losing_rows(spark, tmp_path, monkey
         assert len(stored.inputFiles()) <= 2
 
 
+def test_a_read_opens_only_the_latest_commits(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    first, second = (store.stage(spark.range(n, n + 1, 1, 1)) for n in (1, 2))
+    for step in range(40):
+        store.commit({"numbers": {0: first, 20: second}[step]} if step % 20 == 0 else {}, step=step)
+
+    opened = []
+    monkeypatch.setattr(Folder, "read", lambda *a, read=Folder.read: opened.append(a) or read(*a))
+    assert_rows(Store(spark, str(tmp_path)).read("numbers"), [(1,), (2,)])
+    assert len(opened) == 8
+    assert [notes["step"] for notes in store.notes()] == list(reversed(range(40)))
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     log = Folder(spark, f"{tmp_path}/log [a]")
     assert log.count(".json") == 0
