@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldgauge.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,31 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path inside the shared folder that no other run uses."""
-    return f"{_scope_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (own_folders := _scope.get()) is not None:
+        own_folders.append(folder)
+    return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's work folders in one new folder, and remove that when the block ends.
+    """Remove the work folders that are made inside the block, and only those, when it ends.
 
-    Write out whatever is needed later before then: tables that read from it become invalid.
+    Write out whatever is needed later before then: tables that read from them become invalid.
     """
-    folder = work_folder(spark, "scratch")
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path) or not files.mkdirs(path):
-        raise OSError(f"could not make a new folder {folder}")
-    outer = _scope_folder.set(folder)
+    own_folders: list[str] = []
+    outer = _scope.set(own_folders)
     try:
         yield
     finally:
-        _scope_folder.reset(outer)
-        files.delete(path, True)
+        _scope.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
-    if _scope_folder.get() and df.columns:
+    if _scope.get() is not None and df.columns:
         return write_intermediate(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
