@@ -1,4 +1,9 @@
-"""Grouping vectors that point nearly the same way, by random-hyperplane hashing."""
+"""Grouping vectors that point nearly the same way, by random-hyperplane hashing.
+
+Vectors that share a bucket in any table are compared exactly, as matrix products inside tasks that
+return counts and spanning links, never the pairs. Floods of copies cost linear time: equal vectors
+are one, and those close around the centre of a crowded bucket are known to be all linked.
+"""
 
 import math
 from collections.abc import Iterator
@@ -7,16 +12,19 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.components import connected_components, stars_of
+from fieldgauge.llm.expressions import let
 from fieldgauge.llm.rows import one_row_per_id
 from fieldgauge.llm.staging import stage, stage_outcome
+from fieldgauge.llm.tiles import block_layout, into_tiles
 from fieldgauge.plans.joins import union_all
 
 # Each table is a copy of the vectors in a shuffle, so only this many are on disk at a time.
 _TABLES_PER_PASS = 8
+_BUCKET = ["table", "bucket"]
 _FOUND = "node long, root long, n_links long"
 
 
@@ -53,11 +61,9 @@ def find_near_duplicate_vectors(
 ) -> DataFrame:
     """Link each ``vec_id`` to those whose ``embedding`` has a cosine of ``threshold`` or more.
 
-    Vectors that share a bucket in any table are compared exactly, in double precision. Unless
-    ``hashing`` is given it is sized from the data, so that a pair exactly at the threshold is
-    missed once in 10**5. Equal vectors are compared once for all their copies. A bucket of more
-    than ``block_rows`` is cut into blocks, and each pair of blocks is a task's matrix product; the
-    tasks return counts and spanning links, never the pairs.
+    Cosines are taken in double precision. Unless ``hashing`` is given it is sized from the data,
+    so that a pair exactly at the threshold is missed once in 10**5. A bucket of more than
+    ``block_rows`` is cut into blocks of that size, and no pair in it is left out.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id that links lead to) and ``kept`` (it is that smallest one). A vector that is null, empty or
@@ -70,9 +76,8 @@ def find_near_duplicate_vectors(
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     vectors = vectors.select(F.expr("bigint(vec_id) AS vec_id"), embedding.alias("embedding"))
     vectors = one_row_per_id(vectors, "vec_id", "embedding")
-    usable = vectors.where(
-        F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
-    )
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
 
     def group() -> DataFrame:
         equal = usable.groupBy("embedding")
@@ -110,29 +115,67 @@ def _compare_in_buckets(
 
     schema = f"{distinct.schema.toDDL()}, buckets array<long>"
     hashed = stage(distinct.mapInArrow(hash_vectors, schema), "hashed-vectors")
-    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    large = stage(entries.groupBy("table", "bucket").agg(blocks).where("blocks > 1"), "large-buckets")
+    entries = _entries(hashed).select("node", *_BUCKET)
+    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+    crowded = stage(sizes.where(F.col("size") > block_rows), "crowded-buckets")
+    cliques = _cliques(hashed, entries.join(crowded, _BUCKET), threshold)
+
+    labelled = hashed.join(cliques, "node", "left").select(
+        *hashed.columns, F.coalesce("root", "node").alias("component"), F.lit(1).alias("weight")
+    )
+    members = _entries(stage(labelled, "labelled-vectors"))
+    layout = block_layout(members.join(crowded, _BUCKET, "semi"), _BUCKET, block_rows)
+    members = members.withColumn("earlier", F.slice("buckets", 1, "table")).drop("buckets")
 
     def compare(tables: tuple[int, ...]) -> DataFrame:
-        blocked = entries.where(F.col("table").isin(*tables)).join(large, ["table", "bucket"], "left")
-        tiles = blocked.fillna({"blocks": 1}).selectExpr(
-            *("table", "bucket", "node", "copies", "embedding"),
-            "slice(buckets, 1, `table`) AS earlier",
-            "pmod(xxhash64(node), blocks) AS block",
-            "explode(sequence(0, blocks - 1)) AS partner",
-        )
-        low, high = F.least("block", "partner"), F.greatest("block", "partner")
-        tiles = tiles.withColumns({"low": low, "high": high}).groupBy("table", "bucket", "low", "high")
-        return stage(tiles.applyInArrow(lambda tile: _link(tile, threshold), _FOUND), "links")
+        tiles = into_tiles(members.where(F.col("table").isin(*tables)), layout, _BUCKET, "node")
+        grouped = tiles.groupBy(*_BUCKET, "tile")
+        return stage(grouped.applyInArrow(lambda tile: _link(tile, threshold), _FOUND), "links")
+
+    return union_all([cliques, *map(compare, batched(range(hashing.tables), _TABLES_PER_PASS))])
+
 
-    return union_all(map(compare, batched(range(hashing.tables), _TABLES_PER_PASS)))
+def _entries(hashed: DataFrame) -> DataFrame:
+    return hashed.select("*", F.posexplode("buckets").alias(*_BUCKET))
+
+
+def _cliques(hashed: DataFrame, in_crowds: DataFrame, threshold: float) -> DataFrame:
+    """The links among vectors within half the threshold's angle of their fullest bucket's mean.
+
+    By the triangle inequality every two of them are linked, so they only need counting.
+    """
+
+    def dot(one: Column, other: Column) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), F.try_add)
+
+    def unit(vector: Column) -> Column:
+        norm = F.sqrt(dot(vector, vector))
+        return let(norm, lambda length: F.transform(vector, lambda x: F.try_divide(x, length)))
+
+    homes = in_crowds.groupBy("node").agg(F.max(F.struct("size", *_BUCKET)).alias("home"))
+    direction = unit(F.col("embedding").cast("array<double>")).alias("direction")
+    crowds = stage(hashed.join(homes, "node").select("node", "copies", "home", direction), "crowds")
+    centres = (
+        crowds.select("home", F.posexplode("direction"))
+        .groupBy("home", "pos")
+        .agg(F.sum("col").alias("total"))
+        .groupBy("home")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    )
+    # The margin is far above any rounding error, so no pair is linked by rounding.
+    near = math.cos(math.acos(threshold) / 2) + 1e-9
+    is_near = dot(unit(F.col("direction")), unit(F.col("centre"))) >= near
+    close = crowds.join(stage(centres, "centres"), "home").where(is_near)
+    close = stage(close.select("node", "copies", "home"), "close-vectors")
+    totals = close.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    linked = close.join(stage(totals, "clique-sizes"), "home")
+    return linked.selectExpr("node", "root", "size - copies AS n_links")
 
 
 def _link(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare two blocks, or one with itself. A pair counts only in the first table it shares."""
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    low, high = tile["tile"][0].as_py().values()
     rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
     vectors = _scaled(tile["embedding"].combine_chunks())
     norms = np.linalg.norm(vectors, axis=1)
@@ -140,8 +183,8 @@ def _link(tile: pa.Table, threshold: float) -> pa.Table:
     row, column = np.nonzero(cosines >= threshold)
     once = (low != high) | (row < column)
     one, other = rows[row[once]], columns[column[once]]
-    for buckets in _matrix(tile["earlier"].combine_chunks()).T:
-        is_new = buckets[one] != buckets[other]
+    for met_in in (tile["component"].to_numpy(), *_matrix(tile["earlier"].combine_chunks()).T):
+        is_new = met_in[one] != met_in[other]
         one, other = one[is_new], other[is_new]
 
     n_links = np.zeros(len(nodes), np.int64)

@@ -25,6 +25,7 @@ from fieldgauge.llm.components import LINKS, connected_components
 from fieldgauge.llm.minhash import HammingIndex, shingle_sets
 from fieldgauge.llm.rows import one_row_per_id, set_aside
 from fieldgauge.llm.staging import stage, stage_outcome
+from fieldgauge.llm.tiles import block_layout, into_tiles
 
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature array<long>"
 # What a member counts for in a block besides its text, which bounds the members of a block.
@@ -168,28 +169,12 @@ def _components(
     cut = sizes.where("blocks > 1")
     if cut.count() == 0:
         return roots
-    crossings = _tiles_across_blocks(members.join(cut, "leader", "semi"), roots, block_bytes)
-    return connected_components(roots.unionByName(links_within(crossings)))
-
-
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of a circle's outsiders with every block of that circle.
-
-    Outsiders are the members that its largest component lacks. Their blocks are numbered first.
-    """
-    labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = stage(labelled.withColumn("component", F.coalesce("root", "doc_id")), "members")
-    parts = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
-    layout = parts.groupBy("leader").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil(F.max("weight") / block_bytes).alias("inside"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("outside"),
-    )
-    block = """IF(component = largest, outside + pmod(xxhash64(doc_id), inside),
-                  pmod(xxhash64(doc_id), outside))"""
-    partners = "sequence(0, IF(component = largest, outside, outside + inside) - 1)"
-    return (
-        labelled.join(stage(layout.where("outside > 0"), "layout"), "leader")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+    labelled = (
+        members.join(cut, "leader", "semi")
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("root", "doc_id"))
     )
+    labelled = stage(labelled, "members")
+    layout = block_layout(labelled, ["leader"], block_bytes)
+    across_blocks = links_within(into_tiles(labelled, layout, ["leader"], "doc_id"))
+    return connected_components(roots.unionByName(across_blocks))

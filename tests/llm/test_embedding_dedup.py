@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fieldgauge.llm import queries
+from fieldgauge.llm import embedding_dedup, queries
 from fieldgauge.llm.embedding_dedup import SignHashing, find_near_duplicate_vectors
 from tests.llm.corpora import by_id, smallest_reachable
 
@@ -38,6 +38,22 @@ def test_a_large_group_around_the_threshold_with_copies(spark, block_rows):
     assert by_id(result, "vec_id") == groups(vectors)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counted(*args, into_tiles=embedding_dedup.into_tiles):
+        dealt.append((tiles := into_tiles(*args)).count())
+        return tiles
+
+    dealt, rng = [], np.random.default_rng(2)
+    monkeypatch.setattr(embedding_dedup, "into_tiles", counted)
+    noise = np.repeat([0.05, 0.3], [1000, 20])[:, None] * rng.normal(size=(1020, 32))
+    vectors = dict(enumerate((rng.normal(size=32) + noise).tolist()))
+    frame = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    result = find_near_duplicate_vectors(frame, hashing=SignHashing(3, 16), block_rows=25)
+    assert by_id(result, "vec_id") == groups(vectors)
+    # Pairing all 40 blocks would deal out each vector 40 times for each table.
+    assert sum(dealt) < 2.5 * 16 * len(vectors)
+
+
 def test_odd_vectors_odd_ids_clashing_columns_and_no_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[1e-300, 0.0], [1e300, 0.0], [1e300, -0.0], [1.0, 0.0, 0.0]]
@@ -46,6 +62,7 @@ def test_odd_vectors_odd_ids_clashing_columns_and_no_rows(spark):
     expected = {key: (key, 0, key, True) for key in range(16)}
     expected |= {key: (key, 2, 12, key == 12) for key in (12, 13, 14)}
     assert by_id(find_near_duplicate_vectors(vectors), "vec_id") == expected
+    assert by_id(find_near_duplicate_vectors(vectors, block_rows=1), "vec_id") == expected
     assert find_near_duplicate_vectors(vectors.limit(0)).collect() == []
 
 
