@@ -169,6 +169,6 @@ def _is_supported(description: dict) -> bool:
         }:
             options = ("single_word", "lstrip", "rstrip", "normalized")
             literal = not any(t[option] for t in description["added_tokens"] for option in options)
-            plain_merges = not (model.get("ignore_merges") or model.get("continuing_subword_prefix"))
-            return steps == _NORMALIZERS and literal and plain_merges
+            variant = model.get("ignore_merges") or model.get("continuing_subword_prefix")
+            return steps == _NORMALIZERS and literal and not variant
     return False

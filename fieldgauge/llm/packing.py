@@ -107,7 +107,8 @@ def pack_documents(
         pieces = pool.drop_columns("pool").sort_by(order)
         sequences, offsets = fit.place(pieces["length"].to_pylist())
         sequence_ids = np.array(sequences) * pools + pool["pool"][0].as_py()
-        return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = pieces.append_column("sequence_id", [sequence_ids])
+        return placed.append_column("offset", [offsets])
 
     schema = _PIECES + (", ids array<int>" if with_ids else "")
     return (

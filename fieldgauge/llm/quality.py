@@ -83,11 +83,12 @@ def _removals(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """The numbers of each row's boilerplate lines, and the words in them. No text is shuffled."""
     line = F.col("line")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    normalised = F.regexp_replace(F.lower(line), r"\d+", "0")
     hashed = stage(
         rows.select("host_key", *_ROW, F.posexplode(lines(F.col("text"))).alias("number", "line"))
         .where(line.rlike(WORD))
         .withColumn("line", single_spaced(line))
-        .withColumn("line_key", F.xxhash64("host_key", F.regexp_replace(F.lower(line), r"\d+", "0")))
+        .withColumn("line_key", F.xxhash64("host_key", normalised))
         .select("host_key", *_ROW, "number", "line_key", (spaces + 1).alias("size")),
         "lines",
     )

@@ -183,7 +183,8 @@ def _compile(shard: pa.Table) -> pa.Table:
 
 def _stream(window: int, lanes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of repeated windows, and the words of windows that this pass cannot decide."""
-    fields = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "undecided": pa.binary()}
+    place = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+    finding = pa.struct(place | {"undecided": pa.binary()})
     for batch in lanes:
         for compiled, stretches in zip(batch["automaton"], batch["stretches"]):
             automaton = SuffixAutomaton(compiled.as_py())
@@ -199,7 +200,7 @@ def _stream(window: int, lanes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     if repeats[first] or doc_id != source:
                         undecided = None if repeats[first] else b" ".join(words[first:end])
                         findings.append((doc_id, start + first, start + end, undecided))
-            yield pa.RecordBatch.from_struct_array(pa.array(findings, pa.struct(fields)))
+            yield pa.RecordBatch.from_struct_array(pa.array(findings, finding))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -102,7 +102,7 @@ def host_reputation(
     """
     urls = outcomes.select("url", "bad").unionByName(pages.select("url"), allowMissingColumns=True)
     sites = urls.groupBy(_site(_host()).alias("site")).agg(
-        F.count("bad").cast("double").alias("labelled"), F.count_if("bad").cast("double").alias("bad")
+        F.expr("double(count(bad)) AS labelled"), F.expr("double(count_if(bad)) AS bad")
     )
     lineage = _lineage(F.col("site"), policy.public_suffixes)
     sites = stage(sites.select("*", F.lit("").alias("web"), F.inline(F.array(lineage))), "sites")
@@ -110,8 +110,8 @@ def host_reputation(
     labelled, bad = F.col("labelled"), F.col("bad")
     totals = [F.sum(labelled).alias("labelled"), F.sum(bad).alias("bad")]
     overall = (bad + 1) / (labelled + 2)
-    above = sites.groupBy("web").agg(*totals)
-    above = above.withColumns({"mean": overall, "variance": overall * (1 - overall) / (labelled + 3)})
+    doubt = overall * (1 - overall) / (labelled + 3)
+    above = sites.groupBy("web").agg(*totals).withColumns({"mean": overall, "variance": doubt})
     for parent, level in zip(("web", *_LEVELS), _LEVELS):
         groups = stage(sites.groupBy(parent, level).agg(*totals), level)
         strength = _prior_strength(groups, parent)

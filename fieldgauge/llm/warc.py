@@ -78,8 +78,8 @@ def write_archives(
 
     def write() -> DataFrame:
         # Payloads are told apart by SHA-256, since equal SHA-1 digests can be forged.
-        digests = pages.selectExpr("page_id", "sha2(payload, 256) AS key", "length(payload) AS size")
-        digests = stage(digests, "digests")
+        described = ("page_id", "sha2(payload, 256) AS key", "length(payload) AS size")
+        digests = stage(pages.selectExpr(*described), "digests")
         total = digests.agg(F.sum("size")).first()[0] or 0
         archives = max(spark.sparkContext.defaultParallelism, math.ceil(total / archive_bytes))
         writer = partial(_write_archive, target.qualified(), date, training_bytes, level)
@@ -107,8 +107,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _revisits(digests: DataFrame) -> DataFrame:
-    owners = digests.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    copies = digests.join(stage(owners.where("n > 1"), "owners"), "key")
+    largest = F.max("page_id").alias("refers_to")
+    owners = digests.groupBy("key").agg(largest, F.count("*").alias("pages"))
+    copies = digests.join(stage(owners.where("pages > 1"), "owners"), "key")
     return stage(copies.where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
 
 

@@ -40,7 +40,8 @@ def test_the_sample_conversations(spark, tables):
 
 
 def test_layout_and_loss_flags(spark):
-    turns = spark.createDataFrame([(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "a\\")], SCHEMA)
+    rows = [(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "a\\")]
+    turns = spark.createDataFrame(rows, SCHEMA)
     formatted = format_conversations(turns, ChatTemplate(train_on_closing=True))
     segments = [segment for row in sorted(formatted.collect()) for segment in row.segments]
     text = "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\na\\\\<|im_end|>\n"
@@ -70,7 +71,8 @@ def test_no_content_passes_for_a_marker(spark, template):
         whole[row.conv_id] += "".join(segment.text for segment in row.segments)
         positions[row.conv_id].append(row.position)
     assert {key: template.parse(text) for key, text in whole.items()} == conversations(rows)
-    assert all(found == list(range(whole[k].count(template.opening))) for k, found in positions.items())
+    for key, text in whole.items():
+        assert positions[key] == list(range(text.count(template.opening)))
 
 
 @pytest.mark.parametrize("block_turns", [1, 4096])

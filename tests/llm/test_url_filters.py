@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -41,7 +42,7 @@ def test_odd_urls_repeated_rows_clashing_columns_and_no_labels(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, host string")
     no_labels = spark.createDataFrame([], OUTCOMES)
     result = judge_urls(pages, no_labels, queries.URL_RULES).collect()
-    assert sorted((tuple(row)[1:5] for row in result), key=str) == sorted(map(ruled, urls * 2), key=str)
+    assert Counter(tuple(row)[1:5] for row in result) == Counter(map(ruled, urls * 2))
     assert judge_urls(pages.limit(0), no_labels).collect() == []
 
 
@@ -59,8 +60,9 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
         "new.co.test": "allow",
         "192.0.2.1": "allow",
     }
-    pages = spark.createDataFrame([(0, f"https://{h}/") for h in expected], "page_id long, url string")
-    outcomes = spark.createDataFrame([*labels, (None, None), ("http://new.co.test/", None)], OUTCOMES)
+    labels += [(None, None), ("http://new.co.test/", None)]
+    pages = spark.createDataFrame([(0, f"https://{h}/") for h in expected], ["page_id", "url"])
+    outcomes = spark.createDataFrame(labels, OUTCOMES)
     judged = judge_urls(pages, outcomes, policy=ReputationPolicy(public_suffixes=["co.test"]))
     assert {row.host: row.verdict for row in judged.collect()} == expected
 
@@ -80,4 +82,5 @@ def test_shrunken_rates_beat_raw_ones_and_the_bound_holds(spark):
 
     shrunken_error = sum((found[host].bad_rate - rate) ** 2 for host, rate in truth.items())
     assert shrunken_error < 0.4 * sum((raw[host] - rate) ** 2 for host, rate in truth.items())
-    assert sum(found[host].bad_rate_bound > rate for host, rate in truth.items()) < 0.07 * len(truth)
+    too_high = sum(found[host].bad_rate_bound > rate for host, rate in truth.items())
+    assert too_high < 0.07 * len(truth)
