@@ -94,7 +94,7 @@ class BatchTallyStore:
         """Each group's ``live_batches`` and their profile, from the stored tallies alone."""
         live = Lookup(placed_batches(deciding_entries(log)), ["batch_id"])
         tallies = live.join(self._store.require("tallies"), "semi")
-        by_batch = tallies.where("text_field IS NULL").groupBy("batch_id", "text_field", *self._keys)
+        by_batch = tallies.where("text_field IS NULL").groupBy("batch_id", *self._keys)
         batches = by_batch.agg(*merged_figures(self._spec), F.lit(1).alias("live_batches"))
         counted = union_all([batches, tallies.where("text_field IS NOT NULL")])
         spec = self._spec.carrying("live_batches")

@@ -138,11 +138,9 @@ def _write_profile(
         *(counter.alias(name) for name, counter in counters.items()),
     )
     position = F.col("position")
-    rows = states.select(
-        "piece_no",
-        state.alias("state"),
-        F.posexplode(F.array(F.lit(None).cast("string"), *texts.values())).alias("position", "text"),
-    ).withColumns(
+    slots = F.posexplode(F.array(F.lit(None).cast("string"), *texts.values()))
+    rows = states.select("piece_no", state.alias("state"), slots.alias("position", "text"))
+    rows = rows.withColumns(
         {
             "field_name": _field_name(spec),
             "state": F.when(position == 0, F.col("state")),

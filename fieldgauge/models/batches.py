@@ -128,9 +128,11 @@ def find_anomalies(rows: DataFrame, recent_days: int = 30, as_of: date | None =
     spread = f"{deviation} + {_ONE_ROW_EFFECT} / row_count"
     departure = f"""struct(abs(value - expected) / ({spread}) AS score,
         field_name AS trait, value AS observed, expected)"""
-    basis = "CASE WHEN trusted THEN 'feed' WHEN general IS NULL THEN 'no history' ELSE 'all feeds' END"
+    basis = """CASE WHEN trusted THEN 'feed' WHEN general IS NULL THEN 'no history'
+        ELSE 'all feeds' END"""
     return (
         compared.groupBy("batch_id", "feed_id", "period", F.expr(basis).alias("basis"))
         .agg(F.expr(f"max({departure}) FILTER (WHERE expected IS NOT NULL) AS worst"))
-        .selectExpr("* EXCEPT (worst)", "worst.*", f"worst.score > {ANOMALY_THRESHOLD} AS is_anomaly")
+        .selectExpr("* EXCEPT (worst)", "worst.*")
+        .withColumn("is_anomaly", F.col("score") > ANOMALY_THRESHOLD)
     )

@@ -107,7 +107,8 @@ def concatenate_in_pieces(
     # Spark draws the range bounds from a sample, so all readers must see the same stored cut.
     blocks = write_intermediate(blocks.withColumn("_range", F.spark_partition_id()))
 
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.groupBy(*group, "_range").agg(
         *(F.sum(F.sum(name)).over(earlier).alias(f"{name}_carried") for name in weights)
     )

@@ -41,7 +41,8 @@ def directory_reports(source: CsvInput, spec: ProfileSpec) -> DataFrame:
     """Each ``dir_path``'s labelled report in ``line_pieces``, for directories of any size."""
     blocks, summaries = _directory_profiles(source, spec)
     summaries = materialize(summaries)
-    places = running_totals(blocks.select("dir_id", "block"), ["dir_id"], ["block"], {"n": F.lit(1)})
+    places = blocks.select("dir_id", "block")
+    places = running_totals(places, ["dir_id"], ["block"], {"n": F.lit(1)})
     places = Lookup(summaries.select("dir_id", "dir_path"), ["dir_id"]).join(places)
     numbered = blocks.join(places.withColumnRenamed("n_so_far", "piece_no"), ["dir_id", "block"])
     stretches = {c: numbered.select("*", f"{quoted(f'{c}_state')}.joined") for c in spec.text}

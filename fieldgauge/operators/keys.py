@@ -109,8 +109,9 @@ def inclusions(
             sizes.append(table.agg(record_count().alias("rows")).withColumn("to_column", labels))
     if not cells:
         raise ValueError("none of the tables has an integer column")
-    both_ways = """stack(2, group_a, group_b, values_a, values_b,
-        group_b, group_a, values_b, values_a) AS (from_column, to_column, distinct_values, targets)"""
+    both_ways = """
+        stack(2, group_a, group_b, values_a, values_b, group_b, group_a, values_b, values_a)
+        AS (from_column, to_column, distinct_values, targets)"""
     best_first = Window.partitionBy("from_column").orderBy(
         F.desc("target_is_key"), F.desc("coverage"), F.desc("share"), "to_column"
     )

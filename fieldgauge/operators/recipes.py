@@ -89,8 +89,10 @@ def number_statistics() -> Aggregate[tuple]:
         return a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2]), a[3] + b[3]
 
     def add_batch(state: tuple, numbers: pa.Array) -> tuple:
-        x = numbers.to_numpy()
-        return merge(state, (pc.sum(numbers).as_py(), x.min(), x.max(), len(x))) if len(x) else state
+        if not len(numbers):
+            return state
+        values = numbers.to_numpy()
+        return merge(state, (pc.sum(numbers).as_py(), values.min(), values.max(), len(values)))
 
     def finish(state: tuple) -> dict[str, float]:
         total, lowest, highest, count = state

@@ -27,7 +27,8 @@ def gather_runs(
     arrays, totals = list(columns), list(weights)
     # Only neighbours are compared, so a 64-bit hash tells keys of any type apart.
     tag = F.xxhash64(F.lit(0), *group, *(key.isNull() for key in group))
-    rows = df.select(*group, tag.alias("_tag"), *(c.alias(n) for n, c in (columns | weights).items()))
+    inputs = {"_tag": tag, **columns, **weights}
+    rows = df.select(*group, *(column.alias(name) for name, column in inputs.items()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_tag, carried = None, {}

@@ -151,7 +151,8 @@ def custom_aggregates_together(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two user-defined aggregates in one scan: one over all names, one over age and salary."""
     rows = fields.cast_to_doubles(read_table(spark, sf_dir, "person_rows"), NUMERIC_FIELDS)
     statistics = recipes.number_statistics()
-    results = {"name": (recipes.text_sizes(), "name")} | {f: (statistics, f) for f in NUMERIC_FIELDS}
+    results = {"name": (recipes.text_sizes(), "name")}
+    results |= {field: (statistics, field) for field in NUMERIC_FIELDS}
     nested = apply_aggregates(rows, results)
     parts = ((field.name, part) for field in nested.schema for part in field.dataType.names)
     return nested.select(*(F.col(name)[part].alias(f"{name}_{part}") for name, part in parts))

@@ -83,7 +83,8 @@ _TYPED_BY_HEADER = f"""typed AS (
 
 CSV_SUMMARY_BY_HEADER = f"""WITH {_TYPED_BY_HEADER}, audit AS ({HEADER_AUDIT})
 SELECT field_name, summary,
-    length(summary) + if(field_name = 'name', name_chars - 3, 0) AS summary_chars, n AS record_count,
+    length(summary) + if(field_name = 'name', name_chars - 3, 0) AS summary_chars,
+    n AS record_count,
     (SELECT coalesce(sum(record_count), 0)::BIGINT FROM audit
         WHERE NOT list_contains(header_fields, field_name)) AS unbound_records
 FROM (

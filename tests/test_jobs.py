@@ -121,7 +121,8 @@ def test_later_runs_extend_the_profiles_and_count_nothing_twice(spark, rows, fol
 
 
 def test_a_small_delivery_writes_few_rows(spark, rows, tmp_path):
-    job, store = IncrementalProfiles(spark, str(tmp_path), PERSON_PROFILE, []), Store(spark, tmp_path)
+    job = IncrementalProfiles(spark, str(tmp_path), PERSON_PROFILE, [])
+    store = Store(spark, str(tmp_path))
     job.extend("all", rows)
     before = set(store.read("tallies").inputFiles())
     more = spark.createDataFrame([("Ann", "1", "2"), ("New", "1", "2")], ["name", "age", "salary"])

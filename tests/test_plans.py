@@ -71,7 +71,8 @@ def test_pieces_of_a_large_group_are_cut_by_many_tasks_after_one_shuffle(spark,
 
     plans = []
     monkeypatch.setattr(concatenation, "write_intermediate", store)
-    rows = spark.range(0, 8000, 1, 4).selectExpr("id", "string(id) AS v", "nullif(id % 10 = 0, false) AS k")
+    rows = spark.range(0, 8000, 1, 4)
+    rows = rows.selectExpr("id", "string(id) AS v", "nullif(id % 10 = 0, false) AS k")
     small_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}
     with default_settings(spark, KEEP_PARTITIONS | small_blocks):
         pieces = concatenation.concatenate_in_pieces(rows, "v", ["id"], ["k"], piece_size=7)

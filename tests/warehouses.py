@@ -68,7 +68,8 @@ SPECIALS = ["NaN", "nan", "Infinity", "-inf", "+INF"]
 # Three records among a line of control characters before the header, a page break and a DOS end
 # mark. Two of them have 21,000 fields, one with quotes and one without.
 HOSTILE_CSV = (
-    f'\x01\x00\nName,age,salary\nAnn,1,2\n\x0c\nBo,3,4{",x" * 20_997}\n"C, D",5,6{"," * 20_997}\n\x1a'
+    f'\x01\x00\nName,age,salary\nAnn,1,2\n\x0c\nBo,3,4{",x" * 20_997}\n'
+    f'"C, D",5,6{"," * 20_997}\n\x1a'
 )
 
 
