@@ -37,9 +37,11 @@ from fieldgauge.plans.joins import broadcast_limit, union_all
 
 # A lane streams about this many times its shard's words, which pays for unpacking the automaton.
 _LANE_SHARDS = 8
+# Stretches that are cut seed by seed overlap, and hold about this many times the words of a text.
+_SCATTER_GROWTH = 4
 
-_SEEDS = "seed long, doc_id long, start int, first int, windows int, occurrences int"
-_STRETCHES = "doc_id long, start int, source long, n_words int, text binary"
+_SEEDS = "seed long, doc_id long, start int, first int, windows int, occurrences int, size long"
+_STRETCHES = "doc_id long, start int, source long, part long, n_words int, text binary"
 _FINDINGS = "doc_id long, start int, end int, undecided binary"
 _CLEANED = "text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
 
@@ -50,14 +52,14 @@ def remove_repeated_spans(
     """Remove each word inside ``min_words`` consecutive words that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Repeats are
-    judged on the input. ``seed_words`` and ``shard_words`` (the mean size of a shard, to which a
-    long document adds its own) change the cost but not the result.
+    judged on the input. ``seed_words`` and ``shard_words``, the mean size of a shard, change the
+    cost but not the result. A document longer than a shard is spread over several.
 
     Returns each document with ``text`` cleaned, ``n_words``, ``n_removed`` and the maximal
     ``spans`` removed (word numbers from 0, end excluded). A cut between two kept words becomes a
     line feed if it held one, and else a space. Null and empty texts stay as they are, and so does
-    any text without repeats. Ids are settled by ``one_row_per_id``. Other columns are passed on,
-    unless a result column has their name.
+    any text without repeats. Rows without an id are left out, and of rows that share one the
+    greatest counts. Other columns are passed on, unless a result column has their name.
     """
     if min(min_words, seed_words, shard_words) < 1:
         raise ValueError("min_words, seed_words and shard_words must be positive")
@@ -68,7 +70,7 @@ def remove_repeated_spans(
         found = []
         for attempt in count():
             seed_size = min_words if attempt else min(seed_words, min_words)
-            routing = partial(_route, passages, min_words, seed_size, attempt)
+            routing = partial(_route, passages, min_words, seed_size, attempt, shard_words)
             stretches = stage_outcome(docs.sparkSession, "stretches", routing)
             findings = stage(_match(stretches, min_words, shard_words), "findings")
             found.append(findings.where("undecided IS NULL"))
@@ -86,13 +88,22 @@ def remove_repeated_spans(
     return select_with_aside(cleaned, "doc_id", "text", "n_words", "n_removed", "spans")
 
 
-def _route(passages: DataFrame, window: int, seed_size: int, salt: int) -> DataFrame:
-    """The stretches of windows whose seed repeats, each with that seed's first document."""
+def _route(
+    passages: DataFrame, window: int, seed_size: int, salt: int, shard_words: int
+) -> DataFrame:
+    """The stretches of windows whose seed repeats, each with that seed's first document.
+
+    The seeds of a very long passage are dealt into ``part``s, so that no shard gets all of it.
+    """
     seeds = passages.mapInArrow(partial(_seeds, window, seed_size, salt), _SEEDS)
-    occurrences = F.sum("occurrences").alias("n")
-    sources = seeds.groupBy("seed").agg(F.min("doc_id").alias("source"), occurrences)
+    parts = F.floor(F.max("size") / shard_words) * _SCATTER_GROWTH + 1
+    sources = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("source"),
+        F.pmod(F.col("seed"), parts).alias("part"),
+        F.sum("occurrences").alias("n"),
+    )
     repeated = stage(sources.where("n > 1").drop("n"), "repeated-seeds")
-    runs = F.sort_array(F.collect_list(F.struct("first", "windows", "source")))
+    runs = F.sort_array(F.collect_list(F.struct("first", "windows", "source", "part")))
     routes = seeds.join(repeated, "seed").groupBy("doc_id", "start").agg(runs.alias("runs"))
     routed = passages.join(stage(routes, "routes"), ["doc_id", "start"])
     return routed.mapInArrow(partial(_stretches, window), _STRETCHES)
@@ -104,7 +115,7 @@ def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
     most_bytes = (F.col("n_words").cast("long") + 1) * MAX_BYTES_PER_SYMBOL + F.length("text")
     words, size = stretches.where(is_reference).agg(F.sum("n_words"), F.sum(most_bytes)).first()
     shards = math.ceil((words or 1) / shard_words)
-    stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("source"), F.lit(shards)))
+    stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("source", "part"), F.lit(shards)))
     reference = stretches.where(is_reference).select("shard", "doc_id", "start", "text")
     automata = reference.groupBy("shard").applyInArrow(_compile, "shard long, automaton binary")
 
@@ -149,6 +160,7 @@ def _seeds(
                 "first": (at - words.firsts[row]).astype(np.int32),
                 "windows": windows.astype(np.int32),
                 "occurrences": np.add.reduceat(is_seed, offsets_of(in_run)[:-1], dtype=np.int32),
+                "size": words.counts[row],
             }
         )
 
@@ -158,9 +170,9 @@ def _stretches(window: int, routed: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in in_slices(routed):
         words = Words.of(batch["text"])
         row = np.repeat(np.arange(batch.num_rows), batch["runs"].value_lengths().to_numpy())
-        first, windows, source = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+        first, windows, source, part = map(np.asarray, batch["runs"].flatten().flatten())
         skipped = first - (np.cumsum(windows) - windows)
-        joined = run_starts(row, source, skipped)
+        joined = run_starts(row, source, part, skipped)
         row, first = row[joined], first[joined]
         sizes = np.add.reduceat(windows, joined) + window - 1
         begins = words.firsts[row] + first
@@ -170,6 +182,7 @@ def _stretches(window: int, routed: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 "doc_id": batch["doc_id"].take(row),
                 "start": batch["start"].to_numpy()[row] + first,
                 "source": source[joined],
+                "part": part[joined],
                 "n_words": sizes.astype(np.int32),
                 "text": pa.array(texts, pa.binary()),
             }

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from fieldgauge.llm import queries
+from fieldgauge.llm import queries, substring_dedup
 from fieldgauge.llm.substring_dedup import remove_repeated_spans
 from fieldgauge.llm.suffix_automaton import SuffixAutomaton, compile_automaton
 from fieldgauge.plans.joins import BROADCAST_LIMIT_SETTING
@@ -66,6 +66,22 @@ def test_many_small_shards_with_and_without_a_broadcast(spark, broadcast_limit):
     assert all(row.text == texts[key] for key, row in result.items() if not row.spans)
 
 
+def test_a_long_document_is_spread_over_many_shards(spark, monkeypatch):
+    def compile_small(passages):
+        passages = list(passages)
+        if sum(len(text.split()) for _, _, text in passages) > 10_000:
+            raise MemoryError
+        return compile_automaton(passages)
+
+    monkeypatch.setattr(substring_dedup, "compile_automaton", compile_small)
+    rng = random.Random(2)
+    book = prose(rng, 60_000)
+    texts = {1: book, 2: edited(rng, book, 500)}
+    result = by_id(remove_repeated_spans(frame(spark, texts), 20, shard_words=1000))
+    actual = {key: (row.n_words, row.n_removed, words(row.text)) for key, row in result.items()}
+    assert actual == kept_words(texts, 20)
+
+
 def test_cuts_keep_the_layout_and_odd_rows_are_settled(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (None, "x y z"), (2, "x  y a b\nc d z b c d w")]
     docs = spark.createDataFrame(
