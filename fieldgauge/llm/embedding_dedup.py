@@ -68,7 +68,8 @@ def find_near_duplicate_vectors(
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id that links lead to) and ``kept`` (it is that smallest one). A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing; nor do vectors of different
-    lengths. Ids are settled by ``one_row_per_id``, and other columns are ignored.
+    lengths. Rows without an id are left out, and of rows that share one the greatest counts. Other
+    columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")

@@ -23,9 +23,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     neighbouring fingerprints overlap, and so add up to the whole run, however long the text.
 
     Returns each document with ``text`` cleaned, ``n_lines`` (those with a word),
-    ``n_removed_lines`` and ``removed_lines`` (numbers from 0 among all lines). Null and empty
-    texts stay as they are. Ids are settled by ``one_row_per_id``. Other columns are passed on,
-    unless a result column has their name.
+    ``n_removed_lines`` and ``removed_lines`` (numbers from 0 among all lines). Null and empty texts
+    stay as they are. Rows without an id are left out, and of rows that share one the greatest
+    counts. Other columns are passed on, unless a result column has their name.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")

@@ -87,9 +87,10 @@ def pack_documents(
     first and ties by id. The result does not depend on how the input is partitioned.
 
     Returns each piece's ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``,
-    ``ids_crc32`` (of its ids as little-endian 32-bit integers), the ``ids`` unless ``with_ids``
-    is false, its ``sequence_id`` and its ``offset`` there. A null or empty text is one piece
-    holding ``end_id``. Ids are settled by ``one_row_per_id``, and other columns are ignored.
+    ``ids_crc32`` (of its ids as little-endian 32-bit integers), the ``ids`` unless ``with_ids`` is
+    false, its ``sequence_id`` and its ``offset`` there. A null or empty text is one piece holding
+    ``end_id``. Rows without an id are left out, and of rows that share one the greatest counts.
+    Other columns are ignored.
     """
     docs = one_row_per_id(set_aside(docs).select("doc_id", "text"), "doc_id", "text")
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
