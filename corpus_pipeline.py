@@ -7,17 +7,21 @@ the first stage; any later stage that is given them passes them on. From the sec
 without an id are left out, and rows that share one are a single document.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.line_dedup import remove_repeated_runs
 from fieldgauge.llm.near_dedup import drop_near_duplicates
-from fieldgauge.llm.packing import pack_documents
+from fieldgauge.llm.packing import assemble_sequences, pack_documents
 from fieldgauge.llm.quality import apply_quality_rules
 from fieldgauge.llm.queries import REPEAT_WORDS, load_vocabulary
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.substring_dedup import remove_repeated_spans
 from fieldgauge.llm.tokenization import Encoder
+from fieldgauge.plans.workspace import scratch_scope
+from fieldgauge.session import create_session
 from fieldgauge.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -80,3 +84,17 @@ def _not_emptied(cleaned: DataFrame, removed: Column, of: Column) -> DataFrame:
 def _documents(cleaned: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline on a folder's documents, and write one row for each training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder to create")
+    args = parser.parse_args()
+    with create_session("corpus pipeline") as spark, scratch_scope(spark):
+        assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
