@@ -29,7 +29,7 @@ def consolidate_folder(
     source: CsvFolder, output: str, target_bytes: int = 2**28, spec: ProfileSpec = PERSON_PROFILE
 ) -> DataFrame:
     """``consolidate`` with each top directory as a feed, and files beside them as feed '.'."""
-    root = Folder(source.files().sparkSession, source.path).qualified()
+    root = Folder(source.spark, source.path).qualified()
     top = F.substring_index(F.substr("dir_path", F.lit(len(root) + 2)), "/", 1)
     return consolidate(source, F.when(top == "", ".").otherwise(top), output, target_bytes, spec)
 

@@ -38,12 +38,11 @@ def write_summary(
     strict: bool = False,
     by_header: bool = False,
 ) -> DataFrame:
-    """Write each column's summary, and return all but the joined text.
+    """Write each column's summary, and return one row of all but the joined text.
 
-    Fields bind by position, and the result is one row of ``record_count``, ``<text>_unique``,
-    ``<text>_chars`` and ``<numeric>_agg``. With ``by_header``, each file's header binds them. Then
-    each ``field_name`` gets a row with its shortened ``summary``, the whole one's
-    ``summary_chars``, ``record_count``, and the ``unbound_records`` whose header lacks the field.
+    That row has ``record_count``, ``<text>_unique``, ``<text>_chars`` and ``<numeric>_agg``.
+    Fields bind by position, or with ``by_header`` by each file's own header; then
+    ``<column>_unbound`` counts the records whose header lacks a column.
 
     A strict run first checks the numbers, and raises ``BadNumbersError`` rather than skip one.
     """
@@ -51,20 +50,29 @@ def write_summary(
     if strict:
         _require_every_number(records, spec)
     totals = _write_profile(records, output, spec, by_header, labelled=False)
-    if by_header:
-        unbound = (quoted(f"{column}_unbound") for column in (*spec.text, *spec.numeric))
-        return _shortened_lines(totals, spec, labelled=False).select(
-            "field_name",
-            F.col("line").alias("summary"),
-            F.col("line_chars").alias("summary_chars"),
-            F.col("row_count").alias("record_count"),
-            F.element_at(F.array(*unbound), F.col("position")).alias("unbound_records"),
-        )
     columns = [f"{column}_{figure}" for column in spec.text for figure in ("unique", "chars")]
     columns += [f"{column}_agg" for column in spec.numeric]
+    columns += _unbound_flags(spec) if by_header else []
     return totals.select(F.col("row_count").alias("record_count"), *map(quoted, columns))
 
 
+def summary_by_field(summary: DataFrame, spec: ProfileSpec = PERSON_PROFILE) -> DataFrame:
+    """The row of a summary by header as one row for each ``field_name``.
+
+    Each has its ``summary`` with '...' for the joined text, the whole one's ``summary_chars``,
+    ``record_count`` and ``unbound_records``.
+    """
+    totals = summary.withColumn("row_count", F.col("record_count"))
+    unbound = F.array(*map(quoted, _unbound_flags(spec)))
+    return _shortened_lines(totals, spec, labelled=False).select(
+        "field_name",
+        F.col("line").alias("summary"),
+        F.col("line_chars").alias("summary_chars"),
+        "record_count",
+        F.element_at(unbound, F.col("position")).alias("unbound_records"),
+    )
+
+
 def write_report(
     source: CsvInput, output: str, spec: ProfileSpec = PERSON_PROFILE, by_header: bool = False
 ) -> DataFrame:
@@ -106,6 +114,10 @@ def _records(source: CsvInput, by_header: bool) -> DataFrame:
     return source.records()
 
 
+def _unbound_flags(spec: ProfileSpec) -> dict[str, Column]:
+    return {f"{column}_unbound": is_unbound(column) for column in (*spec.text, *spec.numeric)}
+
+
 def _require_every_number(records: DataFrame, spec: ProfileSpec) -> None:
     counts = figures(records, ProfileSpec(numeric=spec.numeric), []).fillna(0).first()
     skipped = {column: counts["row_count"] - counts[f"{column}_count"] for column in spec.numeric}
@@ -122,8 +134,7 @@ def _write_profile(
     distinct values and figures are shuffled. The short pieces between the texts are added last.
     """
     spark = records.sparkSession
-    columns = (*spec.text, *spec.numeric) if by_header else ()
-    unbound = {f"{column}_unbound": is_unbound(column) for column in columns}
+    unbound = _unbound_flags(spec) if by_header else {}
     states = scan_states(records.withColumns(unbound), spec, list(unbound))
     # Texts get the even numbers, which leaves a number before each for a separator.
     states = states.withColumn("piece_no", 2 * F.monotonically_increasing_id() + 2)

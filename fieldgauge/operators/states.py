@@ -108,7 +108,7 @@ def scan_states(
 
     Every state comes with its ``row_count``, and with a ``block`` if there is an order to keep.
     """
-    columns = {f"_text_{i}": F.col(quoted(c)) for i, c in enumerate(spec.text)}
+    columns = {f"_text_{i}": F.col(quoted(c)).cast("string") for i, c in enumerate(spec.text)}
     columns |= {f"_number_{i}": as_double(F.col(quoted(c))) for i, c in enumerate(spec.numeric)}
     results = [*map(quoted, keys), "row_count"]
     if order_by:

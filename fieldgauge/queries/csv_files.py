@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.jobs.consolidation import consolidate
 from fieldgauge.jobs.csv_load import CsvLoad
-from fieldgauge.jobs.summary import write_report, write_summary
+from fieldgauge.jobs.summary import summary_by_field, write_report, write_summary
 from fieldgauge.operators import csv_layouts, csv_profiles
 from fieldgauge.operators.spec import PERSON_PROFILE
 from fieldgauge.plans.workspace import work_folder, write_intermediate
@@ -52,7 +52,7 @@ def csv_summary_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write summary and report with columns picked by header name, and return a row per field."""
     folder = _folder(spark, sf_dir)
     write_report(folder, work_folder(spark, "report"), by_header=True)
-    return write_summary(folder, work_folder(spark, "summary"), by_header=True)
+    return summary_by_field(write_summary(folder, work_folder(spark, "summary"), by_header=True))
 
 
 def csv_column_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
