@@ -10,6 +10,7 @@ connects a large group of near copies in linear time. Only the members that are
 circle's largest component are then compared with the other blocks, so no link is lost.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,6 +31,8 @@ from fieldgauge.llm.tiles import block_layout, into_tiles
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature array<long>"
 # What a member counts for in a block besides its text, which bounds the members of a block.
 _MEMBER_BYTES = 1024
+# A signature has over a hundred keys, so an ordinary split would give a task too many to count.
+_SIGNATURES_PER_TASK = 10_000
 
 
 def find_near_duplicates(
@@ -46,8 +49,8 @@ def find_near_duplicates(
     the default index, a pair at 0.8 is missed about once in 10**5 and one at 0.85 once in 10**7.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts have none and link
-    with nothing, not even each other. Long texts are used whole. Ids are settled by
-    ``one_row_per_id``, and other columns are ignored.
+    with nothing, not even each other. Long texts are used whole. Rows without an id are left out,
+    and of rows that share one the greatest counts. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
@@ -140,7 +143,8 @@ class _Similarity:
 def _components(
     docs: DataFrame, distinct: DataFrame, similarity: _Similarity, block_bytes: int
 ) -> DataFrame:
-    keys = similarity.index.keys(distinct)
+    tasks = max(1, math.ceil(distinct.count() / _SIGNATURES_PER_TASK))
+    keys = similarity.index.keys(distinct.repartition(tasks, "doc_id"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     leaders = stage(buckets.where("size > 1").drop("size"), "leaders")
     circles = stage(keys.join(leaders, "key").select("leader", "doc_id").distinct(), "circles")
