@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,13 @@ from fieldgauge.llm.batches import in_slices
 from fieldgauge.llm.bpe import Vocabulary
 from fieldgauge.llm.lexicon import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from fieldgauge.llm.rows import set_aside
-from fieldgauge.plans.workspace import shared_folder
+from fieldgauge.llm.staging import stage
+from fieldgauge.plans.workspace import scratch_scope, shared_folder
 from fieldgauge.sources.filesystem import Folder
 
 # Each distinct word of a slice is encoded once, so larger slices save time and cost memory.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
+_COUNTING_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,14 @@ def compile_encoder(docs: DataFrame, vocabulary: Vocabulary, words: int = 100_00
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    frequent = (
-        texts.mapInArrow(partial(_count_words, vocabulary), "word string, count long")
+    counts = (
+        texts.mapInArrow(partial(_count_words, vocabulary), "word string, times long")
         .where(F.octet_length("word").between(1, MAX_WORD_BYTES))
         .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
+        .agg(F.sum("times").alias("times"))
     )
-    # The shuffle makes an executor, not this process, merge the tasks' own most frequent words.
-    entries = frequent.repartition(1).toArrow()["word"].combine_chunks()
+    with scratch_scope(spark):
+        entries = _most_frequent(stage(counts, "word-counts"), words)
     spellings, ids = entries.cast(pa.binary()).to_pylist(), vocabulary.merge(entries).to_pylist()
     name, folder = f"lexicon-{uuid.uuid4().hex}.fst", Folder(spark, shared_folder(spark))
     folder.publish(name, compile_lexicon(zip(spellings, ids)))
@@ -98,6 +99,15 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def _most_frequent(counts: DataFrame, words: int) -> pa.Array:
+    """Find the least count that qualifies first, so that no task sends words that cannot."""
+    levels = counts.groupBy("times").count().orderBy(F.desc("times")).take(words)
+    reached = accumulate(size for _, size in levels)
+    least = next((times for (times, _), so_far in zip(levels, reached) if so_far >= words), 0)
+    frequent = counts.where(F.col("times") >= least).orderBy(F.desc("times"), "word").limit(words)
+    return frequent.toArrow()["word"].combine_chunks()
+
+
 def _chunks(texts: pa.Array) -> pa.ListArray:
     """No word spans ASCII white space, and no character composes with it."""
     return pc.ascii_split_whitespace(texts.fill_null(""))
@@ -113,9 +123,9 @@ def _flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -
 def _count_words(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, size=SLICE_BYTES):
+    for batch in in_slices(batches, size=_COUNTING_SLICE_BYTES):
         chunks, counts = _chunks(batch["text"]).values.value_counts().flatten()
         words = vocabulary.words(chunks)
         coded = words.values.dictionary_encode()
         totals = np.bincount(coded.indices, counts.take(words.value_parent_indices()))
-        yield pa.record_batch({"word": coded.dictionary, "count": totals.astype(np.int64)})
+        yield pa.record_batch({"word": coded.dictionary, "times": totals.astype(np.int64)})
