@@ -63,7 +63,10 @@ def test_anomalies_are_mostly_the_rejected_batches(spark, folder):
     verdicts = dict(fetch(folder, VERDICTS))
     result = models.unlabelled_batch_anomalies(spark, folder).collect()
     assert_rows([(row.batch_id,) for row in result], fetch(folder, BATCHES))
-    assert all(math.isfinite(row.score) for row in result)
+    for row in result:
+        assert row.score is None if row.basis == "no history" else math.isfinite(row.score)
+    has_history = any(row.period == "history" for row in result)
+    assert all((row.basis != "no history") == has_history for row in result)
     judged = [row for row in result if row.period == "new" and row.batch_id in verdicts]
     if len(judged) >= 50:
         flagged = {row.batch_id for row in judged if row.is_anomaly}

@@ -4,7 +4,6 @@ import math
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldgauge import ProfileSpec, finish_tally, merge_tallies, profile, profile_table, tally
@@ -150,8 +149,7 @@ def test_pieces_of_each_group_join_up_to_its_whole_text(rows):
     assert_rows(texts.items(), joined_by_feed(rows))
 
 
-def test_a_text_too_long_for_a_cell_fails_with_advice(rows, monkeypatch):
+def test_a_group_too_large_for_one_task_is_joined_whole(rows, monkeypatch):
+    whole = joined_by_feed(rows).collect()
     monkeypatch.setattr(concatenation, "SMALL_GROUP_BYTES", 1000)
-    monkeypatch.setattr(concatenation, "MAX_CELL_BYTES", 1000)
-    with pytest.raises(PySparkException, match="concatenate_in_pieces"):
-        joined_by_feed(rows).collect()
+    assert_rows(joined_by_feed(rows), whole)
