@@ -11,7 +11,6 @@ from fieldgauge.functions.identifiers import quoted
 from fieldgauge.functions.numbers import as_double, value_class
 from fieldgauge.functions.text import ascii_lower
 from fieldgauge.operators.spec import HIGHEST, LOWEST
-from fieldgauge.plans.joins import union_all
 from fieldgauge.sources.csv_input import CsvInput
 
 
@@ -44,33 +43,32 @@ def records_by_header(source: CsvInput) -> DataFrame:
 def discover_columns(source: CsvInput) -> DataFrame:
     """Profile every ``column_name`` that any header has, both as text and as numbers.
 
-    A column's figures cover the records of the ``file_count`` files that have it. Each distinct
-    value is read as a number only once.
+    A column's figures cover the records of the ``file_count`` files that have it. The files are
+    read once, and each distinct value is read as a number once.
     """
     fields = F.slice(split_fields("line"), 1, F.size("header")).alias("field")
-    lines = source.lines(with_header=True).select(F.col("header").alias("column_name"), fields)
-    value = F.col("value")
+    lines = source.all_lines().select("record_no", F.col("header").alias("column_name"), fields)
+    is_record, value = F.col("record_no") > 0, F.col("value")
     values = (
-        lines.select(F.inline(F.arrays_zip("column_name", "field")))
-        .groupBy("column_name", field_value(F.col("field")).alias("value"))
-        .agg(record_count().alias("times"))
+        lines.select("record_no", F.inline(F.arrays_zip("column_name", "field")))
+        .groupBy("column_name", F.when(is_record, field_value(F.col("field"))).alias("value"))
+        .agg(F.count_if(is_record).alias("times"), F.count_if(~is_record).alias("headers"))
         .withColumn("x", F.when(value_class(value).isin("integer", "decimal"), as_double(value)))
     )
-    named = source.headers().select(F.explode(F.array_distinct("header")).alias("column_name"))
     total = "ifnull(sum(x * times), 0)"
     count = "ifnull(sum(times) FILTER (WHERE x IS NOT NULL), 0)"
     statistics = {
-        "file_count": "count_if(times IS NULL)",
-        "row_count": "ifnull(sum(times), 0)",
-        "null_count": "ifnull(sum(times) FILTER (WHERE value IS NULL), 0)",
-        "unique_count": "count(times)",
+        "file_count": "sum(headers)",
+        "row_count": "sum(times)",
+        "null_count": "sum(times) FILTER (WHERE value IS NULL)",
+        "unique_count": "count_if(times > 0)",
         "value_count": count,
         "sum_value": total,
         "avg_value": f"ifnull(try_divide({total}, {count}), 0)",
         "min_value": LOWEST.format("x"),
         "max_value": HIGHEST.format("x"),
     }
-    columns = union_all([values, named]).where("column_name IS NOT NULL").groupBy("column_name")
+    columns = values.where("column_name IS NOT NULL").groupBy("column_name")
     return columns.agg(*(F.expr(sql).alias(name) for name, sql in statistics.items()))
 
 
