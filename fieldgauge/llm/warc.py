@@ -48,22 +48,23 @@ def write_archives(
     folder: str,
     fetched_at: datetime | None = None,
     min_revisit_bytes: int = 0,
-    archive_bytes: int = 2**30,
+    archive_bytes: int | None = None,
     training_bytes: int = 2**22,
     level: int = 3,
 ) -> DataFrame:
     """Write a record for each ``page_id``, ``url`` and ``html`` into a folder without archives.
 
     Of pages with the same payload of ``min_revisit_bytes`` or more, the one with the largest id is
-    stored as a response, and the others as revisits of it. An archive holds about
-    ``archive_bytes`` of pages at most. It begins with a dictionary trained on its first
-    ``training_bytes`` of records, and every record is a frame of its own, so that one can be read
-    without the rest. A retried task replaces its archive whole.
+    stored as a response, and the others as revisits of it. Each task writes the pages that it holds
+    as one archive, unless ``archive_bytes`` asks to shuffle them into lots of that size. An archive
+    begins with a dictionary trained on its first ``training_bytes`` of records, which are a random
+    sample, and every record is a frame of its own, so that one can be read without the rest. A
+    retried task replaces its archive whole.
 
     Returns the index: each page's ``archive``, and the ``offset`` and ``size`` of its frame. Null
     html is an empty payload, a null or empty URL is ``about:blank``, and characters that a header
-    cannot hold are percent-encoded. No pages give no archives. Ids are settled by
-    ``one_row_per_id``, and other columns are ignored.
+    cannot hold are percent-encoded. No pages give no archives. Rows without an id are left out, and
+    of rows that share one the greatest counts. Other columns are ignored.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -80,12 +81,14 @@ def write_archives(
         # Payloads are told apart by SHA-256, since equal SHA-1 digests can be forged.
         described = ("page_id", "sha2(payload, 256) AS key", "length(payload) AS size")
         digests = stage(pages.selectExpr(*described), "digests")
-        total = digests.agg(F.sum("size")).first()[0] or 0
-        archives = max(spark.sparkContext.defaultParallelism, math.ceil(total / archive_bytes))
+        lots = pages
+        if archive_bytes:
+            total = digests.agg(F.sum("size")).first()[0] or 1
+            lots = pages.repartition(math.ceil(total / archive_bytes), "page_id")
         writer = partial(_write_archive, target.qualified(), date, training_bytes, level)
+        revisits = _revisits(digests.where(F.col("size") >= min_revisit_bytes))
         return (
-            pages.repartition(archives, "page_id")
-            .join(_revisits(digests.where(F.col("size") >= min_revisit_bytes)), "page_id", "left")
+            lots.join(revisits, "page_id", "left")
             .sortWithinPartitions(F.xxhash64("page_id"), "page_id")
             .mapInArrow(writer, from_arrow_schema(_INDEX))
         )

@@ -61,7 +61,9 @@ def test_a_record_is_read_alone_with_the_leading_dictionary(spark, tmp_path):
     menu = prose(rng, 100)
     pages = [(key, "http://a.test/", f"<nav>{menu}</nav>{prose(rng, 30)}") for key in range(800)]
     when = datetime(2024, 5, 6, tzinfo=UTC)
-    index = write_archives(spark.createDataFrame(pages, SCHEMA), str(tmp_path), when)
+    table = spark.createDataFrame(pages, SCHEMA)
+    index = write_archives(table, str(tmp_path), when, archive_bytes=250_000)
+    assert len(list(tmp_path.iterdir())) == 3
 
     entry = by_id(index, "page_id")[123]
     content = (tmp_path / entry.archive).read_bytes()
