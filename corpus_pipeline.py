@@ -25,6 +25,9 @@ from fieldgauge.session import create_session
 from fieldgauge.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Deleting shorter runs would leave scraps of near copies that the next stage no longer recognises.
+# Substring dedup cuts those runs later, once the near copies are gone.
+REPEAT_LINES = 8
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that have occurred before, and documents that had nothing else."""
-    cleaned = remove_repeated_runs(docs.select(*COLUMNS))
+    cleaned = remove_repeated_runs(docs.select(*COLUMNS), min_lines=REPEAT_LINES, gram_lines=4)
     return _not_emptied(cleaned, removed=F.col("n_removed_lines"), of=F.col("n_lines"))
 
 
