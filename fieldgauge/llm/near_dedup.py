@@ -55,7 +55,8 @@ def find_near_duplicates(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     docs = one_row_per_id(set_aside(docs).select("doc_id", "text"), "doc_id", "text")
-    similarity = _Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words, index)
+    exact = Fraction(threshold).limit_denominator(10**6)
+    similarity = _Similarity(exact, shingle_words, index, index.plausible_distance(threshold))
 
     def group() -> DataFrame:
         sketches = stage(docs.mapInArrow(similarity.sketch, _SKETCHES), "sketches")
@@ -88,6 +89,7 @@ class _Similarity:
     threshold: Fraction
     shingle_words: int
     index: HammingIndex
+    max_distance: int
 
     def sketch(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(docs):
@@ -107,7 +109,6 @@ class _Similarity:
         sets = [found for some in texts for found in shingle_sets(some, self.shingle_words)]
         sizes = np.array([len(found) for found in sets])
         symbols = self.index.symbols(members["signature"].combine_chunks().flatten().to_numpy())
-        farthest = members["farthest"][0].as_py()
 
         # Only shingles that two members hold can be in an intersection.
         _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -122,7 +123,7 @@ class _Similarity:
             at_most = np.minimum(shared[:one], shared[one])
             possible = self._is_similar(at_most, sizes[:one] + sizes[one])
             others = np.flatnonzero(possible & (labels[:one] != labels[one]))
-            others = others[(symbols[others] != symbols[one]).sum(axis=1) <= farthest]
+            others = others[(symbols[others] != symbols[one]).sum(axis=1) <= self.max_distance]
             if not others.size:
                 continue
             held[codes[starts[one] : starts[one + 1]]] = one
@@ -143,6 +144,7 @@ class _Similarity:
 def _components(
     docs: DataFrame, distinct: DataFrame, similarity: _Similarity, block_bytes: int
 ) -> DataFrame:
+    """The ``root`` of each ``node`` among the distinct sets that is linked to a smaller one."""
     tasks = max(1, math.ceil(distinct.count() / _SIGNATURES_PER_TASK))
     keys = similarity.index.keys(distinct.repartition(tasks, "doc_id"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
@@ -155,11 +157,10 @@ def _components(
     members = circles.join(texts.select("doc_id", "weight"), "doc_id")
     blocks = F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*") - 1)
     sizes = stage(members.groupBy("leader").agg(blocks.alias("blocks")), "circle-sizes")
-    farthest = similarity.index.plausible_distance(float(similarity.threshold))
 
     def links_within(tiles: DataFrame) -> DataFrame:
         filled = tiles.select("leader", "tile", "doc_id", "component").join(texts, "doc_id")
-        grouped = filled.withColumn("farthest", F.lit(farthest)).groupBy("leader", "tile")
+        grouped = filled.groupBy("leader", "tile")
         return stage(grouped.applyInArrow(lambda tile: similarity.link(tile), LINKS), "links")
 
     own_blocks = circles.join(sizes, "leader").selectExpr(

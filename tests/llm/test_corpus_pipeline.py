@@ -13,7 +13,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_takes_out_its_own_case(spark):
     rng = random.Random(0)
     body = [prose(rng, 200) for _ in range(12)]
-    run, passage = "\n".join(prose(rng, 5) for _ in range(3)), prose(rng, 60)
+    run = "\n".join(prose(rng, 5) for _ in range(corpus_pipeline.REPEAT_LINES))
+    passage = prose(rng, 60)
     texts = {key: f"{body[key]}\nHome | About" for key in range(6)}
     texts |= {6: "too short", 7: f"{run}\n{body[7]}", 8: f"{body[8]}\n{run}"}
     texts |= {9: edited(rng, body[0], 2), 10: f"{body[10]} {passage}", 11: f"{passage} {body[11]}"}
@@ -32,6 +33,15 @@ def test_each_stage_takes_out_its_own_case(spark):
         docs = spark.createDataFrame(list(rows.values()), SCHEMA)
 
 
+def test_a_near_copy_of_many_lines_goes_whole(spark):
+    rng = random.Random(2)
+    lines = [prose(rng, 40) for _ in range(15)]
+    copy = [edited(rng, line, 1) if number % 5 == 2 else line for number, line in enumerate(lines)]
+    rows = [(key, "\n".join(text), "en", "a", None) for key, text in enumerate([lines, copy])]
+    docs = corpus_pipeline.deduplicate_lines(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert corpus_pipeline.deduplicate_documents(spark, docs, "").collect() == rows[:1]
+
+
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
 def test_odd_rows_clashing_columns_and_no_rows(spark, name, function):
     texts = [prose(random.Random(1), 30_000, vocabulary=10**6), *ODD_TEXTS]
