@@ -133,8 +133,32 @@ def _write_profile(
     Each task folds its own records and writes their joined text straight to the output. Only
     distinct values and figures are shuffled. The short pieces between the texts are added last.
     """
-    spark = records.sparkSession
     unbound = _unbound_flags(spec) if by_header else {}
+    stored, counters = _write_texts(records, output, spec, unbound)
+    tallies = union_all([state_tallies(stored, spec, []), stored.select(*map(quoted, counters))])
+    merged = finish_tally(tallies, spec.carrying(*counters))
+    sizes = (f"{column}_chars" for column in spec.text)
+    merged = merged.withColumns(
+        {size: F.greatest(F.col(quoted(size)) - len(SEPARATOR), F.lit(0)) for size in sizes}
+    )
+    totals = materialize(with_numeric_summaries(merged, spec))
+
+    later = stored.where(F.col("piece_no") > stored.select(F.min("piece_no")).scalar())
+    separators = later.select(
+        F.explode(F.lit(list(range(1, len(spec.text) + 1))).cast("array<int>")).alias("position"),
+        (F.col("piece_no") - 1).alias("piece_no"),
+        F.lit(SEPARATOR).alias("text"),
+    ).withColumn("field_name", _field_name(spec))
+    ends = line_pieces(line_frames(totals, spec, labelled), {})
+    union_all([ends, separators]).write.mode("append").parquet(f"{output}/{_LINES}")
+    return totals
+
+
+def _write_texts(
+    records: DataFrame, output: str, spec: ProfileSpec, unbound: dict[str, Column]
+) -> tuple[DataFrame, list[str]]:
+    """Write texts and states in one pass. Returns the states and the names of their counters."""
+    spark = records.sparkSession
     states = scan_states(records.withColumns(unbound), spec, list(unbound))
     # Texts get the even numbers, which leaves a number before each for a separator.
     states = states.withColumn("piece_no", 2 * F.monotonically_increasing_id() + 2)
@@ -164,24 +188,7 @@ def _write_profile(
         rows.write.partitionBy("part").parquet(output)
 
     stored = spark.read.schema(rows.schema).parquet(output).where("part = 'states'")
-    stored = stored.select("piece_no", "state.*")
-    tallies = union_all([state_tallies(stored, spec, []), stored.select(*map(quoted, counters))])
-    merged = finish_tally(tallies, spec.carrying(*counters))
-    sizes = (f"{column}_chars" for column in spec.text)
-    merged = merged.withColumns(
-        {size: F.greatest(F.col(quoted(size)) - len(SEPARATOR), F.lit(0)) for size in sizes}
-    )
-    totals = materialize(with_numeric_summaries(merged, spec))
-
-    later = stored.where(F.col("piece_no") > stored.select(F.min("piece_no")).scalar())
-    separators = later.select(
-        F.explode(F.lit(list(range(1, len(texts) + 1))).cast("array<int>")).alias("position"),
-        (F.col("piece_no") - 1).alias("piece_no"),
-        F.lit(SEPARATOR).alias("text"),
-    ).withColumn("field_name", _field_name(spec))
-    ends = line_pieces(line_frames(totals, spec, labelled), {})
-    union_all([ends, separators]).write.mode("append").parquet(f"{output}/{_LINES}")
-    return totals
+    return stored.select("piece_no", "state.*"), list(counters)
 
 
 def _field_name(spec: ProfileSpec) -> Column:
