@@ -8,6 +8,7 @@ are one, and those close around the centre of a crowded bucket are known to be a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -23,7 +24,7 @@ from fieldgauge.llm.tiles import block_layout, into_tiles
 from fieldgauge.plans.joins import union_all
 
 # Each table is a copy of the vectors in a shuffle, so only this many are on disk at a time.
-_TABLES_PER_PASS = 8
+_TABLES_PER_PASS = 4
 _BUCKET = ["table", "bucket"]
 _FOUND = "node long, root long, n_links long"
 
@@ -79,13 +80,12 @@ def find_near_duplicate_vectors(
     vectors = one_row_per_id(vectors, "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     usable = vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
+    hashing = hashing or SignHashing.sized_for(usable.count(), threshold)
 
     def group() -> DataFrame:
-        equal = usable.groupBy("embedding")
-        distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        distinct = stage(distinct, "distinct-vectors")
-        chosen = hashing or SignHashing.sized_for(distinct.count(), threshold)
-        found = _compare_in_buckets(distinct, threshold, chosen, block_rows)
+        hash_all = partial(_hashed, usable, threshold, hashing, block_rows)
+        distinct = stage_outcome(vectors.sparkSession, "labelled-vectors", hash_all)
+        found = _compare_in_buckets(distinct, threshold, hashing.tables, block_rows)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         roots = connected_components(found.where("node != root").select("node", "root"))
         classes = distinct.join(degrees, "node", "left").join(roots, "node", "left")
@@ -103,9 +103,11 @@ def find_near_duplicate_vectors(
     return stage_outcome(vectors.sparkSession, "near-vectors", group)
 
 
-def _compare_in_buckets(
-    distinct: DataFrame, threshold: float, hashing: SignHashing, block_rows: int
+def _hashed(
+    usable: DataFrame, threshold: float, hashing: SignHashing, block_rows: int
 ) -> DataFrame:
+    """Each distinct vector as a ``node`` with its ``copies``, its ``buckets`` and its clique."""
+
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
@@ -114,32 +116,44 @@ def _compare_in_buckets(
                 buckets = hashing.buckets(_scaled(alike["embedding"]))
                 yield alike.append_column("buckets", pa.array(list(buckets)))
 
+    equal = usable.groupBy("embedding")
+    distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     schema = f"{distinct.schema.toDDL()}, buckets array<long>"
     hashed = stage(distinct.mapInArrow(hash_vectors, schema), "hashed-vectors")
-    entries = _entries(hashed).select("node", *_BUCKET)
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-    crowded = stage(sizes.where(F.col("size") > block_rows), "crowded-buckets")
-    cliques = _cliques(hashed, entries.join(crowded, _BUCKET), threshold)
-
-    labelled = hashed.join(cliques, "node", "left").select(
-        *hashed.columns, F.coalesce("root", "node").alias("component"), F.lit(1).alias("weight")
+    in_crowds = _entries(hashed).join(_crowded_buckets(hashed, block_rows), _BUCKET)
+    cliques = stage(_cliques(hashed, in_crowds, threshold), "cliques")
+    return hashed.join(cliques, "node", "left").selectExpr(
+        *hashed.columns, "ifnull(root, node) AS component", "n_links AS clique_links"
     )
-    members = _entries(stage(labelled, "labelled-vectors"))
-    layout = block_layout(members.join(crowded, _BUCKET, "semi"), _BUCKET, block_rows)
+
+
+def _compare_in_buckets(
+    hashed: DataFrame, threshold: float, tables: int, block_rows: int
+) -> DataFrame:
+    """Rows that add ``n_links`` to a ``node`` and connect it to a ``root``."""
+    members = _entries(hashed).withColumn("weight", F.lit(1))
+    in_crowds = members.join(_crowded_buckets(hashed, block_rows), _BUCKET, "semi")
+    layout = block_layout(in_crowds, _BUCKET, block_rows)
     members = members.withColumn("earlier", F.slice("buckets", 1, "table")).drop("buckets")
 
-    def compare(tables: tuple[int, ...]) -> DataFrame:
-        tiles = into_tiles(members.where(F.col("table").isin(*tables)), layout, _BUCKET, "node")
-        grouped = tiles.groupBy(*_BUCKET, "tile")
-        return stage(grouped.applyInArrow(lambda tile: _link(tile, threshold), _FOUND), "links")
+    def compare(some_tables: tuple[int, ...]) -> DataFrame:
+        own = members.where(F.col("table").isin(*some_tables))
+        tiles = into_tiles(own, layout, _BUCKET, "node").groupBy(*_BUCKET, "tile")
+        return stage(tiles.applyInArrow(lambda tile: _link(tile, threshold), _FOUND), "links")
 
-    return union_all([cliques, *map(compare, batched(range(hashing.tables), _TABLES_PER_PASS))])
+    known = hashed.selectExpr("node", "component AS root", "clique_links AS n_links").dropna()
+    return union_all([known, *map(compare, batched(range(tables), _TABLES_PER_PASS))])
 
 
 def _entries(hashed: DataFrame) -> DataFrame:
     return hashed.select("*", F.posexplode("buckets").alias(*_BUCKET))
 
 
+def _crowded_buckets(hashed: DataFrame, block_rows: int) -> DataFrame:
+    sizes = _entries(hashed).groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+    return stage(sizes.where(F.col("size") > block_rows), "crowded-buckets")
+
+
 def _cliques(hashed: DataFrame, in_crowds: DataFrame, threshold: float) -> DataFrame:
     """The links among vectors within half the threshold's angle of their fullest bucket's mean.
 
