@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldgauge.llm.batches import in_slices, to_batches
-from fieldgauge.plans.joins import union_all
+from fieldgauge.plans.joins import Lookup
 
 START = None
 # The machine's state is the role that spoke last. Each state lists the roles that may follow.
@@ -132,27 +132,21 @@ def format_conversations(
         *(F.expr(f"ifnull(string({name}), '') AS {name}") for name in ("role", "text")),
     )
     by_block = Window.partitionBy("conv_id").orderBy("block")
-    carried = (
-        turns.groupBy("conv_id", "block")
-        .agg(
-            F.lag(F.max(F.struct("turn", "role"))["role"]).over(by_block).alias("role"),
-            (F.sum(F.count("*")).over(by_block) - F.count("*")).alias("turns"),
-        )
-        .where("turns > 0")
-    )
-    # A carried row has no turn, so it sorts first in its block and stands for all turns before.
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stepped = union_all([turns.withColumn("turns", F.lit(1)), carried]).withColumns(
-        {"state": F.lag("role").over(in_block), "position": F.sum("turns").over(so_far) - 1}
+    starts = turns.groupBy("conv_id", "block").agg(
+        F.lag(F.max(F.struct("turn", "role"))["role"]).over(by_block).alias("first_state"),
+        (F.sum(F.count("*")).over(by_block) - F.count("*")).alias("earlier"),
     )
+    later_blocks = Lookup(starts.where("earlier > 0"), ["conv_id", "block"])
+
     role = F.col("role")
-    return stepped.where("turn IS NOT NULL").select(
+    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    state = F.coalesce(F.lag(role).over(in_block), "first_state")
+    return later_blocks.join(turns, "left").select(
         "conv_id",
-        "position",
+        (F.coalesce("earlier", F.lit(0)) + F.row_number().over(in_block) - 1).alias("position"),
         "role",
         template.segments(role, F.col("text")).alias("segments"),
-        template.allows(F.col("state"), role).alias("in_order"),
+        template.allows(state, role).alias("in_order"),
         role.isin(*template.final_roles).alias("may_end"),
     )
 
