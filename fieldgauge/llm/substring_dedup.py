@@ -5,11 +5,12 @@ would take quadratic time, so seeds first tell which stretches need to meet whic
 
 1. A window's seed is the least hash of the shorter word sequences in it. Equal windows have equal
    seeds, and neighbouring windows mostly share one, so there are few of them.
-2. The stretches around a repeated seed in its first document are the reference. They are dealt
-   into shards, and each shard is compiled into a suffix automaton.
+2. Documents are taken in parts of bounded length. The stretches around a repeated seed in the
+   first part that holds it are the reference. Parts are dealt into shards, and each shard is
+   compiled into a suffix automaton.
 3. All stretches around that seed are streamed through the shard's automaton. Where the matching
    statistics reach the threshold, the maximal span is removed.
-4. A window that the seed's first document lacks may still repeat among the later ones. Such
+4. A window that the seed's first part lacks may still repeat among the later ones. Such
    windows go through the same steps with the whole window as seed, until none is undecided.
 
 Hashes only route the work. The automata compare real words, so the result is exact.
@@ -37,11 +38,11 @@ from fieldgauge.plans.joins import broadcast_limit, union_all
 
 # A lane streams about this many times its shard's words, which pays for unpacking the automaton.
 _LANE_SHARDS = 8
-# Stretches that are cut seed by seed overlap, and hold about this many times the words of a text.
-_SCATTER_GROWTH = 4
+# Parts are dealt by hash, so a shard must have room for several if shards are to be even.
+_PARTS_PER_SHARD = 4
 
-_SEEDS = "seed long, doc_id long, start int, first int, windows int, occurrences int, size long"
-_STRETCHES = "doc_id long, start int, source long, part long, n_words int, text binary"
+_SEEDS = "seed long, doc_id long, start int, first int, windows int, occurrences int"
+_STRETCHES = "doc_id long, start int, source long, is_reference boolean, n_words int, text binary"
 _FINDINGS = "doc_id long, start int, end int, undecided binary"
 _CLEANED = "text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
 
@@ -53,7 +54,7 @@ def remove_repeated_spans(
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same one. Repeats are
     judged on the input. ``seed_words`` and ``shard_words``, the mean size of a shard, change the
-    cost but not the result. A document longer than a shard is spread over several.
+    cost but not the result. No automaton grows with the length of a document.
 
     Returns each document with ``text`` cleaned, ``n_words``, ``n_removed`` and the maximal
     ``spans`` removed (word numbers from 0, end excluded). A cut between two kept words becomes a
@@ -91,31 +92,26 @@ def remove_repeated_spans(
 def _route(
     passages: DataFrame, window: int, seed_size: int, salt: int, shard_words: int
 ) -> DataFrame:
-    """The stretches of windows whose seed repeats, each with that seed's first document.
-
-    The seeds of a very long passage are dealt into ``part``s, so that no shard gets all of it.
-    """
-    seeds = passages.mapInArrow(partial(_seeds, window, seed_size, salt), _SEEDS)
-    parts = F.floor(F.max("size") / shard_words) * _SCATTER_GROWTH + 1
-    sources = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source"),
-        F.pmod(F.col("seed"), parts).alias("part"),
-        F.sum("occurrences").alias("n"),
-    )
-    repeated = stage(sources.where("n > 1").drop("n"), "repeated-seeds")
-    runs = F.sort_array(F.collect_list(F.struct("first", "windows", "source", "part")))
+    """The stretches of windows whose seed repeats; ``source`` stands for the seed's first part."""
+    part_words = math.ceil(shard_words / _PARTS_PER_SHARD)
+    seeds = passages.mapInArrow(partial(_seeds, window, seed_size, salt, part_words), _SEEDS)
+    part = F.struct("doc_id", F.expr(f"(start + first) DIV {part_words}").alias("number"))
+    firsts = seeds.groupBy("seed").agg(F.min(part).alias("part"), F.sum("occurrences").alias("n"))
+    repeated = stage(firsts.where("n > 1").drop("n"), "repeated-seeds")
+    source, is_reference = F.xxhash64("part"), F.col("part") == part
+    runs = F.sort_array(F.collect_list(F.struct("first", "windows", source, is_reference)))
     routes = seeds.join(repeated, "seed").groupBy("doc_id", "start").agg(runs.alias("runs"))
     routed = passages.join(stage(routes, "routes"), ["doc_id", "start"])
-    return routed.mapInArrow(partial(_stretches, window), _STRETCHES)
+    return routed.mapInArrow(partial(_stretches, window, part_words), _STRETCHES)
 
 
 def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Stream each stretch through the automaton of the shard that holds its source."""
-    is_reference = F.col("doc_id") == F.col("source")
+    is_reference = F.col("is_reference")
     most_bytes = (F.col("n_words").cast("long") + 1) * MAX_BYTES_PER_SYMBOL + F.length("text")
     words, size = stretches.where(is_reference).agg(F.sum("n_words"), F.sum(most_bytes)).first()
     shards = math.ceil((words or 1) / shard_words)
-    stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("source", "part"), F.lit(shards)))
+    stretches = stretches.withColumn("shard", F.pmod("source", F.lit(shards)))
     reference = stretches.where(is_reference).select("shard", "doc_id", "start", "text")
     automata = reference.groupBy("shard").applyInArrow(_compile, "shard long, automaton binary")
 
@@ -125,7 +121,7 @@ def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
     lanes = (
         stretches.join(loads, "shard")
         .groupBy("shard", F.pmod(F.xxhash64("doc_id", "start"), F.col("lanes")).alias("lane"))
-        .agg(F.collect_list(F.struct("doc_id", "start", "source", "text")).alias("stretches"))
+        .agg(F.collect_list(F.struct("doc_id", "start", is_reference, "text")).alias("stretches"))
     )
     if (size or 0) <= broadcast_limit(stretches.sparkSession):
         work = lanes.join(F.broadcast(automata), "shard")
@@ -137,9 +133,9 @@ def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
 
 
 def _seeds(
-    window: int, seed_size: int, salt: int, passages: Iterator[pa.RecordBatch]
+    window: int, seed_size: int, salt: int, part_words: int, passages: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each run of consecutive windows with the same seed, and how often that occurs in it."""
+    """Each run of a part's windows with the same seed, and how often that occurs in it."""
     for batch in in_slices(passages):
         words = Words.of(batch["text"])
         least = grams = gram_hashes(words.hashes(salt), seed_size)
@@ -148,7 +144,8 @@ def _seeds(
             step = min(spanned - seed_size + 1, window - spanned)
             least, spanned = np.minimum(least[:-step], least[step:]), spanned + step
         row, at = words.windows(window)
-        runs = run_starts(row, least[at])
+        part = (batch["start"].to_numpy()[row] + at - words.firsts[row]) // part_words
+        runs = run_starts(row, part, least[at])
         row, at, windows = row[runs], at[runs], np.diff(runs, append=len(at))
         in_run = windows + window - seed_size
         is_seed = grams[ranges(at, in_run)] == np.repeat(least[at], in_run)
@@ -160,19 +157,21 @@ def _seeds(
                 "first": (at - words.firsts[row]).astype(np.int32),
                 "windows": windows.astype(np.int32),
                 "occurrences": np.add.reduceat(is_seed, offsets_of(in_run)[:-1], dtype=np.int32),
-                "size": words.counts[row],
             }
         )
 
 
-def _stretches(window: int, routed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join adjacent runs of windows that have the same source, and cut out their words."""
+def _stretches(
+    window: int, part_words: int, routed: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join adjacent runs of windows with the same part and source, and cut out their words."""
     for batch in in_slices(routed):
         words = Words.of(batch["text"])
         row = np.repeat(np.arange(batch.num_rows), batch["runs"].value_lengths().to_numpy())
-        first, windows, source, part = map(np.asarray, batch["runs"].flatten().flatten())
+        first, windows, source, is_reference = map(np.asarray, batch["runs"].flatten().flatten())
+        start = batch["start"].to_numpy()[row] + first
         skipped = first - (np.cumsum(windows) - windows)
-        joined = run_starts(row, source, part, skipped)
+        joined = run_starts(row, start // part_words, source, is_reference, skipped)
         row, first = row[joined], first[joined]
         sizes = np.add.reduceat(windows, joined) + window - 1
         begins = words.firsts[row] + first
@@ -180,9 +179,9 @@ def _stretches(window: int, routed: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
-                "start": batch["start"].to_numpy()[row] + first,
+                "start": start[joined],
                 "source": source[joined],
-                "part": part[joined],
+                "is_reference": is_reference[joined],
                 "n_words": sizes.astype(np.int32),
                 "text": pa.array(texts, pa.binary()),
             }
@@ -203,14 +202,14 @@ def _stream(window: int, lanes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             automaton = SuffixAutomaton(compiled.as_py())
             findings = []
             columns = (column.to_pylist() for column in stretches.values.flatten())
-            for doc_id, start, source, text in zip(*columns):
+            for doc_id, start, is_reference, text in zip(*columns):
                 words = text.split()
                 lengths = automaton.matching_statistics(doc_id, start, words)
                 repeats = np.array(lengths[window - 1 :]) >= window
                 changes = run_starts(repeats).tolist()
                 for first, after in zip(changes, [*changes[1:], len(repeats)]):
                     end = after + window - 1
-                    if repeats[first] or doc_id != source:
+                    if repeats[first] or not is_reference:
                         undecided = None if repeats[first] else b" ".join(words[first:end])
                         findings.append((doc_id, start + first, start + end, undecided))
             yield pa.RecordBatch.from_struct_array(pa.array(findings, finding))

@@ -66,7 +66,7 @@ def test_many_small_shards_with_and_without_a_broadcast(spark, broadcast_limit):
     assert all(row.text == texts[key] for key, row in result.items() if not row.spans)
 
 
-def test_a_long_document_is_spread_over_many_shards(spark, monkeypatch):
+def test_no_automaton_grows_with_a_long_or_monotonous_document(spark, monkeypatch):
     def compile_small(passages):
         passages = list(passages)
         if sum(len(text.split()) for _, _, text in passages) > 10_000:
@@ -76,7 +76,8 @@ def test_a_long_document_is_spread_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "compile_automaton", compile_small)
     rng = random.Random(2)
     book = prose(rng, 60_000)
-    texts = {1: book, 2: edited(rng, book, 500)}
+    texts = {1: book, 2: edited(rng, book, 500), 3: "tra la la " * 20_000}
+    texts[4] = f"{'ho ' * 19}{prose(rng, 2000)}{' ho' * 50_000}"
     result = by_id(remove_repeated_spans(frame(spark, texts), 20, shard_words=1000))
     actual = {key: (row.n_words, row.n_removed, words(row.text)) for key, row in result.items()}
     assert actual == kept_words(texts, 20)
