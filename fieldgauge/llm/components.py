@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage
 
 LINKS = "node long, root long"
@@ -34,12 +35,15 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
 
 
 def _hook_and_jump(stars: DataFrame) -> DataFrame:
-    least = stage(stars.groupBy("node").agg(F.min("root").alias("least")), "least-roots")
+    """A node has a link from each task at most, but a root may have most of all links."""
+    by_node = stars.groupBy("node").agg(F.min("root").alias("least"), member_count())
+    least = stage(by_node, "least-roots")
     hooked = stars.join(least, "node").selectExpr(
         "IF(root = least, node, root) AS node", "least AS root"
     )
-    above = least.selectExpr("node AS root", "least AS above")
-    jumped = hooked.join(above, "root", "left")
+    roots = least.groupBy(F.col("least").alias("root")).agg(F.sum("members").alias("members"))
+    above = roots.join(least.selectExpr("node AS root", "least AS above"), "root", "left")
+    jumped = GroupTable(above, ["root"], "roots").join(hooked, spread_by="node")
     return jumped.select("node", F.coalesce("above", "root").alias("root")).distinct()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fieldgauge.llm.components import connected_components, stars_of
 from fieldgauge.llm.expressions import let
 from fieldgauge.llm.rows import one_row_per_id
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.tiles import block_layout, into_tiles
 from fieldgauge.plans.joins import union_all
@@ -90,10 +91,14 @@ def find_near_duplicate_vectors(
         roots = connected_components(found.where("node != root").select("node", "root"))
         classes = distinct.join(degrees, "node", "left").join(roots, "node", "left")
         linked = classes.selectExpr(
-            "embedding", "ifnull(n_links, 0) + copies - 1 AS n_links", "ifnull(root, node) AS root"
+            "embedding",
+            "ifnull(n_links, 0) + copies - 1 AS n_links",
+            "ifnull(root, node) AS root",
+            "copies AS members",
         ).where("n_links > 0")
-        outcomes = usable.join(stage(linked, "linked"), "embedding").drop("embedding")
-        return vectors.join(stage(outcomes, "outcomes"), "vec_id", "left").selectExpr(
+        copies = GroupTable(linked, ["embedding"], "linked").join(usable, spread_by="vec_id")
+        outcomes = stage(copies.drop("embedding"), "outcomes")
+        return vectors.join(outcomes, "vec_id", "left").selectExpr(
             "vec_id",
             "ifnull(n_links, 0) AS n_links",
             "ifnull(root, vec_id) AS component_id",
@@ -120,7 +125,7 @@ def _hashed(
     distinct = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     schema = f"{distinct.schema.toDDL()}, buckets array<long>"
     hashed = stage(distinct.mapInArrow(hash_vectors, schema), "hashed-vectors")
-    in_crowds = _entries(hashed).join(_crowded_buckets(hashed, block_rows), _BUCKET)
+    in_crowds = _crowded_buckets(hashed, block_rows).join(_entries(hashed), spread_by="node")
     cliques = stage(_cliques(hashed, in_crowds, threshold), "cliques")
     return hashed.join(cliques, "node", "left").selectExpr(
         *hashed.columns, "ifnull(root, node) AS component", "n_links AS clique_links"
@@ -132,13 +137,13 @@ def _compare_in_buckets(
 ) -> DataFrame:
     """Rows that add ``n_links`` to a ``node`` and connect it to a ``root``."""
     members = _entries(hashed).withColumn("weight", F.lit(1))
-    in_crowds = members.join(_crowded_buckets(hashed, block_rows), _BUCKET, "semi")
+    in_crowds = _crowded_buckets(hashed, block_rows).join(members, spread_by="node", how="semi")
     layout = block_layout(in_crowds, _BUCKET, block_rows)
     members = members.withColumn("earlier", F.slice("buckets", 1, "table")).drop("buckets")
 
     def compare(some_tables: tuple[int, ...]) -> DataFrame:
         own = members.where(F.col("table").isin(*some_tables))
-        tiles = into_tiles(own, layout, _BUCKET, "node").groupBy(*_BUCKET, "tile")
+        tiles = into_tiles(own, layout, "node").groupBy(*_BUCKET, "tile")
         return stage(tiles.applyInArrow(lambda tile: _link(tile, threshold), _FOUND), "links")
 
     known = hashed.selectExpr("node", "component AS root", "clique_links AS n_links").dropna()
@@ -149,9 +154,9 @@ def _entries(hashed: DataFrame) -> DataFrame:
     return hashed.select("*", F.posexplode("buckets").alias(*_BUCKET))
 
 
-def _crowded_buckets(hashed: DataFrame, block_rows: int) -> DataFrame:
-    sizes = _entries(hashed).groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-    return stage(sizes.where(F.col("size") > block_rows), "crowded-buckets")
+def _crowded_buckets(hashed: DataFrame, block_rows: int) -> GroupTable:
+    sizes = _entries(hashed).groupBy(*_BUCKET).agg(F.count("*").alias("size"), member_count())
+    return GroupTable(sizes.where(F.col("size") > block_rows), _BUCKET, "crowded-buckets")
 
 
 def _cliques(hashed: DataFrame, in_crowds: DataFrame, threshold: float) -> DataFrame:
@@ -173,17 +178,19 @@ def _cliques(hashed: DataFrame, in_crowds: DataFrame, threshold: float) -> DataF
     centres = (
         crowds.select("home", F.posexplode("direction"))
         .groupBy("home", "pos")
-        .agg(F.sum("col").alias("total"))
-        .groupBy("home")
+        .agg(F.sum("col").alias("total"), member_count())
+        .groupBy("home", "members")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
     )
     # The margin is far above any rounding error, so no pair is linked by rounding.
     near = math.cos(math.acos(threshold) / 2) + 1e-9
     is_near = dot(unit(F.col("direction")), unit(F.col("centre"))) >= near
-    close = crowds.join(stage(centres, "centres"), "home").where(is_near)
+    close = GroupTable(centres, ["home"], "centres").join(crowds, spread_by="node").where(is_near)
     close = stage(close.select("node", "copies", "home"), "close-vectors")
-    totals = close.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-    linked = close.join(stage(totals, "clique-sizes"), "home")
+    totals = close.groupBy("home").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("size"), member_count()
+    )
+    linked = GroupTable(totals, ["home"], "clique-sizes").join(close, spread_by="node")
     return linked.selectExpr("node", "root", "size - copies AS n_links")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.llm.expressions import WORD, let, lines, positions, without_lines
 from fieldgauge.llm.rows import one_row_per_id, select_with_aside, set_aside
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 
 _PADDING = " \t\x0b\x0c\r"
@@ -91,8 +92,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFra
 def _after_first(places: DataFrame, key: str, *carried: str) -> DataFrame:
     """The places that are not the first of their key, each with that first one as ``first``."""
     first = F.min(F.struct("doc_id", "at", *carried)).alias("first")
-    firsts = places.groupBy(key).agg(first, F.count("*").alias("places")).where("places > 1")
-    joined = places.join(stage(firsts.drop("places"), "first-places"), key)
+    firsts = places.groupBy(key).agg(first, member_count()).where("members > 1")
+    joined = GroupTable(firsts, [key], "first-places").join(places, spread_by="doc_id")
     return joined.where("doc_id != first.doc_id OR at != first.at")
 
 

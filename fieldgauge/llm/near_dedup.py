@@ -25,8 +25,10 @@ from fieldgauge.llm.batches import in_slices, offsets_of, ranges
 from fieldgauge.llm.components import LINKS, connected_components
 from fieldgauge.llm.minhash import HammingIndex, shingle_sets
 from fieldgauge.llm.rows import one_row_per_id, set_aside
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.tiles import block_layout, into_tiles
+from fieldgauge.plans.joins import union_all
 
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature array<long>"
 # What a member counts for in a block besides its text, which bounds the members of a block.
@@ -60,12 +62,15 @@ def find_near_duplicates(
 
     def group() -> DataFrame:
         sketches = stage(docs.mapInArrow(similarity.sketch, _SKETCHES), "sketches")
-        equal = sketches.where("n_shingles > 0").groupBy("set_digest", "signature")
-        distinct = stage(equal.agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+        worded, blank = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
+        equal = worded.groupBy("set_digest", "signature")
+        distinct = stage(equal.agg(F.min("doc_id").alias("doc_id"), member_count()), "sets")
         roots = _components(docs, distinct, similarity, block_bytes)
-        classes = distinct.selectExpr("set_digest", "doc_id AS node").join(roots, "node", "left")
+        nodes = distinct.selectExpr("set_digest", "doc_id AS node", "members")
+        linked = nodes.join(roots, "node", "left").where("members > 1 OR root IS NOT NULL")
+        classes = GroupTable(linked, ["set_digest"], "classes")
         component = F.coalesce("root", "node", "doc_id")
-        return sketches.join(classes, "set_digest", "left").select(
+        return union_all([classes.join(worded, spread_by="doc_id", how="left"), blank]).select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
@@ -147,23 +152,25 @@ def _components(
     """The ``root`` of each ``node`` among the distinct sets that is linked to a smaller one."""
     tasks = max(1, math.ceil(distinct.count() / _SIGNATURES_PER_TASK))
     keys = similarity.index.keys(distinct.repartition(tasks, "doc_id"))
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    leaders = stage(buckets.where("size > 1").drop("size"), "leaders")
-    circles = stage(keys.join(leaders, "key").select("leader", "doc_id").distinct(), "circles")
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), member_count())
+    leaders = GroupTable(buckets.where("members > 1"), ["key"], "leaders")
+    led = leaders.join(keys, spread_by="doc_id")
+    circles = stage(led.select("leader", "doc_id").distinct(), "circles")
 
     signed = distinct.select("doc_id", "signature").join(circles, "doc_id", "semi")
     weight = F.octet_length("text").cast("long") + _MEMBER_BYTES
     texts = stage(docs.join(signed, "doc_id").withColumn("weight", weight), "candidates")
     members = circles.join(texts.select("doc_id", "weight"), "doc_id")
     blocks = F.least(F.ceil(F.sum("weight") / block_bytes), F.count("*") - 1)
-    sizes = stage(members.groupBy("leader").agg(blocks.alias("blocks")), "circle-sizes")
+    by_leader = members.groupBy("leader").agg(blocks.alias("blocks"), member_count())
+    sizes = GroupTable(by_leader, ["leader"], "circle-sizes")
 
     def links_within(tiles: DataFrame) -> DataFrame:
         filled = tiles.select("leader", "tile", "doc_id", "component").join(texts, "doc_id")
         grouped = filled.groupBy("leader", "tile")
         return stage(grouped.applyInArrow(lambda tile: similarity.link(tile), LINKS), "links")
 
-    own_blocks = circles.join(sizes, "leader").selectExpr(
+    own_blocks = sizes.join(circles, spread_by="doc_id").selectExpr(
         "leader",
         "doc_id",
         "doc_id AS component",
@@ -171,15 +178,15 @@ def _components(
                       array(pmod(xxhash64(leader, doc_id), blocks)))) AS tile""",
     )
     roots = connected_components(links_within(own_blocks))
-    cut = sizes.where("blocks > 1")
-    if cut.count() == 0:
+    if sizes.table.where("blocks > 1").count() == 0:
         return roots
     labelled = (
-        members.join(cut, "leader", "semi")
+        sizes.join(members, spread_by="doc_id")
+        .where("blocks > 1")
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("root", "doc_id"))
     )
     labelled = stage(labelled, "members")
     layout = block_layout(labelled, ["leader"], block_bytes)
-    across_blocks = links_within(into_tiles(labelled, layout, ["leader"], "doc_id"))
+    across_blocks = links_within(into_tiles(labelled, layout, "doc_id"))
     return connected_components(roots.unionByName(across_blocks))

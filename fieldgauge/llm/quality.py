@@ -12,6 +12,7 @@ from fieldgauge.functions.identifiers import quoted
 from fieldgauge.llm.expressions import WORD, let, lines, positions, single_spaced, without_lines
 from fieldgauge.llm.expressions import words as words_of
 from fieldgauge.llm.rows import select_with_aside, set_aside
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -94,15 +95,18 @@ def _removals(rows: DataFrame, rules: QualityRules) -> DataFrame:
     )
     documents = F.count_distinct("text_key")
     by_share = F.least(documents * rules.max_line_share, F.lit(rules.max_line_documents))
-    limits = stage(hashed.groupBy("host_key").agg(by_share.alias("allowed")), "hosts")
-    counts = hashed.groupBy("host_key", "line_key").agg(documents.alias("documents"))
-    common = stage(counts.where(F.col("documents") > rules.min_line_documents), "common-lines")
-    frequent = common.join(limits, "host_key").where("documents > allowed").select("line_key")
+    most_common_lines = (F.count("*") / (rules.min_line_documents + 1)).alias("members")
+    limits = hashed.groupBy("host_key").agg(by_share.alias("allowed"), most_common_lines)
+    counts = hashed.groupBy("host_key", "line_key").agg(documents.alias("holders"), member_count())
+    common = counts.where(F.col("holders") > rules.min_line_documents)
+    limited = GroupTable(limits, ["host_key"], "hosts").join(common, spread_by="line_key")
+    frequent = limited.where("holders > allowed").select("line_key", "members")
 
     found = F.collect_set(F.struct("number", "size"))
     total = F.aggregate(found["size"], F.lit(0).cast("long"), lambda so_far, size: so_far + size)
     return (
-        hashed.join(stage(frequent, "frequent-lines"), "line_key", "semi")
+        GroupTable(frequent, ["line_key"], "frequent-lines")
+        .join(hashed, spread_by="row_key", how="semi")
         .groupBy(*_ROW)
         .agg(found["number"].alias("line_numbers"), total.alias("n_removed_words"))
     )

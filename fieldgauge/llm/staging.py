@@ -15,8 +15,6 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table into the shared folder and read it from there.
 
     Spark knows the size of a staged table, so a join with it is a broadcast only if it is small.
-    Otherwise both sides are plain shuffles, whose hot keys adaptive execution can split; it
-    cannot do that for a join that sits directly on an aggregation.
     """
     return _stored(df, work_folder(df.sparkSession, purpose))
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.llm.batches import Words, gram_hashes, in_slices, offsets_of, ranges, run_starts
 from fieldgauge.llm.rows import one_row_per_id, select_with_aside, set_aside
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.suffix_automaton import (
     MAX_BYTES_PER_SYMBOL,
@@ -96,11 +97,12 @@ def _route(
     part_words = math.ceil(shard_words / _PARTS_PER_SHARD)
     seeds = passages.mapInArrow(partial(_seeds, window, seed_size, salt, part_words), _SEEDS)
     part = F.struct("doc_id", F.expr(f"(start + first) DIV {part_words}").alias("number"))
-    firsts = seeds.groupBy("seed").agg(F.min(part).alias("part"), F.sum("occurrences").alias("n"))
-    repeated = stage(firsts.where("n > 1").drop("n"), "repeated-seeds")
+    occurrences = F.sum("occurrences").alias("members")
+    firsts = seeds.groupBy("seed").agg(F.min(part).alias("part"), occurrences).where("members > 1")
+    repeated = GroupTable(firsts, ["seed"], "repeated-seeds").join(seeds, spread_by="doc_id")
     source, is_reference = F.xxhash64("part"), F.col("part") == part
     runs = F.sort_array(F.collect_list(F.struct("first", "windows", source, is_reference)))
-    routes = seeds.join(repeated, "seed").groupBy("doc_id", "start").agg(runs.alias("runs"))
+    routes = repeated.groupBy("doc_id", "start").agg(runs.alias("runs"))
     routed = passages.join(stage(routes, "routes"), ["doc_id", "start"])
     return routed.mapInArrow(partial(_stretches, window, part_words), _STRETCHES)
 
@@ -117,9 +119,10 @@ def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
 
     # A shard that very many documents quote is served by as many lanes as their words need.
     needed = F.ceil(F.sum("n_words") / (_LANE_SHARDS * shard_words))
-    loads = stage(stretches.groupBy("shard").agg(needed.alias("lanes")), "lanes")
+    by_shard = stretches.groupBy("shard").agg(needed.alias("lanes"), member_count())
+    loads = GroupTable(by_shard, ["shard"], "lanes")
     lanes = (
-        stretches.join(loads, "shard")
+        loads.join(stretches, spread_by="doc_id")
         .groupBy("shard", F.pmod(F.xxhash64("doc_id", "start"), F.col("lanes")).alias("lane"))
         .agg(F.collect_list(F.struct("doc_id", "start", is_reference, "text")).alias("stretches"))
     )
@@ -127,7 +130,7 @@ def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
         work = lanes.join(F.broadcast(automata), "shard")
     else:
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        copies = automata.join(loads, "shard").withColumn("lane", every_lane)
+        copies = automata.join(loads.table, "shard").withColumn("lane", every_lane)
         work = lanes.join(copies.hint("merge"), ["shard", "lane"])
     return work.select("automaton", "stretches").mapInArrow(partial(_stream, window), _FINDINGS)
 

@@ -11,26 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.staging import stage
+from fieldgauge.llm.salting import GroupTable, member_count
 
 
-def block_layout(members: DataFrame, group: Sequence[str], block_weight: int) -> DataFrame:
+def block_layout(members: DataFrame, group: Sequence[str], block_weight: int) -> GroupTable:
     """Each group's ``largest`` component, and how many blocks lie ``inside`` and ``outside``."""
-    parts = members.groupBy(*group, "component").agg(F.sum("weight").alias("weight"))
+    weight = F.sum("weight").alias("weight")
+    parts = members.groupBy(*group, "component").agg(weight, member_count())
     layout = parts.groupBy(*group).agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(F.max("weight") / block_weight).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outside"),
+        F.sum("members").alias("members"),
     )
-    return stage(layout, "layout")
+    return GroupTable(layout, group, "layout")
 
 
-def into_tiles(members: DataFrame, layout: DataFrame, group: Sequence[str], key: str) -> DataFrame:
+def into_tiles(members: DataFrame, layout: GroupTable, key: str) -> DataFrame:
     """Give each member its ``block``, and a row for each ``tile`` (``low``, ``high``) of that.
 
     A group that the layout does not list is one block and one tile.
     """
-    placed = members.join(layout, list(group), "left").fillna({"inside": 0, "outside": 1})
+    placed = layout.join(members, spread_by=key, how="left").fillna({"inside": 0, "outside": 1})
     inside, outside = F.col("inside"), F.col("outside")
     is_inside, spread = F.col("component") == F.col("largest"), F.xxhash64(key)
     block = F.when(is_inside, outside + F.pmod(spread, inside)).otherwise(F.pmod(spread, outside))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.text import ascii_lower
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -63,6 +64,7 @@ def judge_urls(
     reputation = stage_outcome(
         pages.sparkSession, "reputation", lambda: host_reputation(pages, outcomes, policy)
     )
+    sites = GroupTable(reputation.withColumnRenamed("urls", "members"), ["site"], "sites")
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
@@ -73,26 +75,23 @@ def judge_urls(
     ]
     ruling = F.coalesce(*fitting, F.array(F.lit(None), F.lit(None)).cast("array<string>"))
     by_reputation = F.when(F.col("bad_rate_bound") > policy.max_bad_rate, "block")
-    return (
-        pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
-        .withColumn("site", _site(host))
-        .join(reputation, "site", "left")
-        .select(
-            "page_id",
-            "host",
-            "path",
-            ruling[0].alias("rule"),
-            F.coalesce(ruling[1], by_reputation, F.lit("allow")).alias("verdict"),
-            "bad_rate",
-            "bad_rate_bound",
-        )
+    parsed = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
+    judged = sites.join(parsed.withColumn("site", _site(host)), spread_by="page_id", how="left")
+    return judged.select(
+        "page_id",
+        "host",
+        "path",
+        ruling[0].alias("rule"),
+        F.coalesce(ruling[1], by_reputation, F.lit("allow")).alias("verdict"),
+        "bad_rate",
+        "bad_rate_bound",
     )
 
 
 def host_reputation(
     pages: DataFrame, outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()
 ) -> DataFrame:
-    """The posterior ``bad_rate``, and its lower ``bad_rate_bound``, of each ``site`` in the URLs.
+    """Each ``site``'s number of ``urls``, posterior ``bad_rate`` and lower ``bad_rate_bound``.
 
     A site is a host without user, port and final dot. Its bad pages are binomial with a beta
     prior centred on its registered domain's posterior; the domain's prior is centred on its public
@@ -102,29 +101,33 @@ def host_reputation(
     """
     urls = outcomes.select("url", "bad").unionByName(pages.select("url"), allowMissingColumns=True)
     sites = urls.groupBy(_site(_host()).alias("site")).agg(
-        F.expr("double(count(bad)) AS labelled"), F.expr("double(count_if(bad)) AS bad")
+        F.expr("count(*) AS urls"),
+        F.expr("double(count(bad)) AS labelled"),
+        F.expr("double(count_if(bad)) AS bad"),
     )
     lineage = _lineage(F.col("site"), policy.public_suffixes)
     sites = stage(sites.select("*", F.lit("").alias("web"), F.inline(F.array(lineage))), "sites")
 
     labelled, bad = F.col("labelled"), F.col("bad")
-    totals = [F.sum(labelled).alias("labelled"), F.sum(bad).alias("bad")]
+    # A level's members are its sites, which are at least as many as its children.
+    totals = [*(F.sum(name).alias(name) for name in ("urls", "labelled", "bad")), member_count()]
     overall = (bad + 1) / (labelled + 2)
     doubt = overall * (1 - overall) / (labelled + 3)
     above = sites.groupBy("web").agg(*totals).withColumns({"mean": overall, "variance": doubt})
     for parent, level in zip(("web", *_LEVELS), _LEVELS):
         groups = stage(sites.groupBy(parent, level).agg(*totals), level)
         strength = _prior_strength(groups, parent)
-        priors = above.selectExpr(parent, "mean AS prior", "variance AS prior_variance")
+        priors = above.selectExpr(parent, "mean AS prior", "variance AS prior_variance", "members")
         mean = (bad + strength * F.col("prior")) / (labelled + strength)
         inherited = (strength / (labelled + strength)) ** 2 * F.col("prior_variance")
         variance = mean * (1 - mean) / (labelled + strength + 1) + inherited
-        above = groups.join(stage(priors, "priors"), parent)
+        above = GroupTable(priors, [parent], "priors").join(groups, spread_by=level)
         above = above.withColumns({"mean": mean, "variance": variance})
 
     margin = NormalDist().inv_cdf(policy.confidence) * F.sqrt("variance")
     bound = F.greatest(F.col("mean") - margin, F.lit(0.0))
-    return above.select("site", F.col("mean").alias("bad_rate"), bound.alias("bad_rate_bound"))
+    rates = (F.col("mean").alias("bad_rate"), bound.alias("bad_rate_bound"))
+    return above.select("site", "urls", *rates)
 
 
 def _prior_strength(groups: DataFrame, parent: str) -> float:

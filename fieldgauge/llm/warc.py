@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldgauge.llm.batches import in_slices, to_batches
 from fieldgauge.llm.rows import one_row_per_id
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.warc_format import page_record, parse_page, read_records, start_archive
 from fieldgauge.sources.filesystem import Folder
@@ -111,8 +112,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _revisits(digests: DataFrame) -> DataFrame:
     largest = F.max("page_id").alias("refers_to")
-    owners = digests.groupBy("key").agg(largest, F.count("*").alias("pages"))
-    copies = digests.join(stage(owners.where("pages > 1"), "owners"), "key")
+    owners = digests.groupBy("key").agg(largest, member_count()).where("members > 1")
+    copies = GroupTable(owners, ["key"], "owners").join(digests, spread_by="page_id")
     return stage(copies.where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
 
 
