@@ -106,7 +106,7 @@ def _removals(rows: DataFrame, rules: QualityRules) -> DataFrame:
     total = F.aggregate(found["size"], F.lit(0).cast("long"), lambda so_far, size: so_far + size)
     return (
         GroupTable(frequent, ["line_key"], "frequent-lines")
-        .join(hashed, spread_by="row_key", how="semi")
+        .join(hashed, spread_by=F.struct(*_ROW), how="semi")
         .groupBy(*_ROW)
         .agg(found["number"].alias("line_numbers"), total.alias("n_removed_words"))
     )

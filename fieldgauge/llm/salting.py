@@ -47,10 +47,11 @@ class GroupTable:
         first_lanes = self.table.withColumn("_lane", F.lit(0).cast("long"))
         self._copies = first_lanes.unionByName(stage(further.drop("_lanes"), "further-lanes"))
 
-    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with the rows on the left; a null key matches none.
 
         A row's lane follows from its ``spread_by`` column, so a retried task deals as before.
+        Where ids may be null or repeated, pass a struct of the id and the row's content.
         """
         if self._crowds is None:
             return rows.join(self.table, self._keys, how)

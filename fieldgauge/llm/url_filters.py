@@ -76,7 +76,8 @@ def judge_urls(
     ruling = F.coalesce(*fitting, F.array(F.lit(None), F.lit(None)).cast("array<string>"))
     by_reputation = F.when(F.col("bad_rate_bound") > policy.max_bad_rate, "block")
     parsed = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
-    judged = sites.join(parsed.withColumn("site", _site(host)), spread_by="page_id", how="left")
+    page = F.struct("page_id", "path")
+    judged = sites.join(parsed.withColumn("site", _site(host)), spread_by=page, how="left")
     return judged.select(
         "page_id",
         "host",

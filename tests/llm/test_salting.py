@@ -89,6 +89,23 @@ def test_a_crowded_host_and_line(spark, narrow_lanes, flood):
     assert column(apply_quality_rules(docs), "text") == own_lines(flood)
 
 
+def test_a_crowded_line_in_documents_without_ids(spark, narrow_lanes, flood):
+    rows = [(None, text, "a") for text in flood.values()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = [row.text for row in apply_quality_rules(docs).collect()]
+    assert sorted(cleaned) == sorted(own_lines(flood).values())
+
+
+def test_a_site_of_pages_without_ids_is_spread(spark):
+    pages = spark.range(0, 4000, 1, 2).selectExpr(
+        "bigint(NULL) AS page_id", "concat('http://one.test/', id) AS url", "false AS bad"
+    )
+    with default_settings(spark, PLAIN_SHUFFLES | {LANE_ROWS_SETTING: "50"}):
+        tasks = judge_urls(pages, pages).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 4000
+    assert max(row["count"] for row in tasks) < 1000
+
+
 @pytest.mark.parametrize("remove_repeats", [remove_repeated_runs, remove_repeated_spans])
 def test_a_crowded_passage(spark, narrow_lanes, flood, remove_repeats):
     assert column(remove_repeats(frame(spark, flood)), "text") == own_lines(flood) | {0: flood[0]}
