@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.line_dedup import remove_repeated_runs
-from fieldgauge.llm.near_dedup import drop_near_duplicates
+from fieldgauge.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from fieldgauge.llm.packing import assemble_sequences, pack_documents
 from fieldgauge.llm.quality import apply_quality_rules
 from fieldgauge.llm.queries import REPEAT_WORDS, load_vocabulary
+from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.substring_dedup import remove_repeated_spans
 from fieldgauge.llm.tokenization import Encoder
@@ -25,9 +26,7 @@ from fieldgauge.session import create_session
 from fieldgauge.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Deleting shorter runs would leave scraps of near copies that the next stage no longer recognises.
-# Substring dedup cuts those runs later, once the near copies are gone.
-REPEAT_LINES = 8
+NEAR_COPY_SIMILARITY = 0.8
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +36,20 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that have occurred before, and documents that had nothing else."""
-    cleaned = remove_repeated_runs(docs.select(*COLUMNS), min_lines=REPEAT_LINES, gram_lines=4)
+    """Delete repeated runs of three lines or more, and documents that had nothing else.
+
+    Near copies may no longer resemble each other once one of them has lost lines. So they are
+    grouped on the uncut texts, and of a group that loses any line only the smallest id goes on.
+    """
+    docs = docs.select(*COLUMNS)
+    cleaned = remove_repeated_runs(docs)
+    cleaned = cleaned.join(_copies_in_cut_groups(docs, cleaned), "doc_id", "anti")
     return _not_emptied(cleaned, removed=F.col("n_removed_lines"), of=F.col("n_lines"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return drop_near_duplicates(docs.select(*COLUMNS), threshold=0.8)
+    return drop_near_duplicates(docs.select(*COLUMNS), threshold=NEAR_COPY_SIMILARITY)
 
 
 def deduplicate_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,6 +85,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stage_outcome(spark, "packed-corpus", apply_stages)
 
 
+def _copies_in_cut_groups(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Each ``doc_id`` but the smallest of the groups of near copies that lose any line."""
+
+    def find() -> DataFrame:
+        grouped = find_near_duplicates(docs, threshold=NEAR_COPY_SIMILARITY)
+        cut = (
+            grouped.join(cleaned.select("doc_id", "n_removed_lines"), "doc_id")
+            .groupBy("component_id")
+            .agg(F.sum("n_removed_lines").alias("lost"), member_count())
+            .where("members > 1 AND lost > 0")
+        )
+        groups = GroupTable(cut, ["component_id"], "cut-groups")
+        return groups.join(grouped.where("NOT kept"), spread_by="doc_id").select("doc_id")
+
+    return stage_outcome(docs.sparkSession, "cut-copies", find)
+
+
 def _not_emptied(cleaned: DataFrame, removed: Column, of: Column) -> DataFrame:
     return _documents(cleaned.where((removed == 0) | (removed < of)), changed=removed > 0)
 

@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_takes_out_its_own_case(spark):
     rng = random.Random(0)
     body = [prose(rng, 200) for _ in range(12)]
-    run = "\n".join(prose(rng, 5) for _ in range(corpus_pipeline.REPEAT_LINES))
+    run = "\n".join(prose(rng, 5) for _ in range(3))
     passage = prose(rng, 60)
     texts = {key: f"{body[key]}\nHome | About" for key in range(6)}
     texts |= {6: "too short", 7: f"{run}\n{body[7]}", 8: f"{body[8]}\n{run}"}
@@ -42,6 +42,21 @@ def test_a_near_copy_of_many_lines_goes_whole(spark):
     assert corpus_pipeline.deduplicate_documents(spark, docs, "").collect() == rows[:1]
 
 
+def test_short_runs_go_whatever_they_cover_and_hide_no_near_copy(spark):
+    rng = random.Random(3)
+    menu = [prose(rng, 5) for _ in range(3)]
+    own = [prose(rng, size) for size in (200, 2, 40)]
+    # The last is a copy of the one before it, wrapped anew, so only its original loses lines.
+    texts = [[*menu, own[0]], [*menu, own[1]], menu, [*menu, own[2]], [" ".join(menu), own[2]]]
+    rows = [(key, "\n".join(text), "en", "a", None) for key, text in enumerate(texts)]
+    docs = corpus_pipeline.deduplicate_lines(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {key: row.text for key, row in by_id(docs).items()} == {
+        0: rows[0][1],
+        1: own[1],
+        3: own[2],
+    }
+
+
 @pytest.mark.parametrize(("name", "function"), corpus_pipeline.STAGES)
 def test_odd_rows_clashing_columns_and_no_rows(spark, name, function):
     texts = [prose(random.Random(1), 30_000, vocabulary=10**6), *ODD_TEXTS]
