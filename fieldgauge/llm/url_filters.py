@@ -3,8 +3,11 @@
 Everything here is built from Spark's own functions.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from statistics import NormalDist
 from typing import Literal
 
@@ -19,8 +22,6 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LEVELS = ("suffix", "domain", "site")
 # A prior counts for this many pages: at least, at most, and where the labels cannot tell.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _USUAL_PRIOR = 1.0, 1000.0, 10.0
-# Common public suffixes of more than one label. Pass a full list for a crawl of the whole web.
-COMMON_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn")
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,15 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class ReputationPolicy:
-    """Block a host if, with this ``confidence``, over ``max_bad_rate`` of its pages are bad."""
+    """Block a host if, with this ``confidence``, over ``max_bad_rate`` of its pages are bad.
+
+    ``public_suffixes`` are rules as in the Public Suffix List: ``org.uk``, ``*.ck`` or ``!www.ck``.
+    The default is the packaged copy of that whole list, private domains included.
+    """
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
-    public_suffixes: Sequence[str] = COMMON_SUFFIXES
+    public_suffixes: Sequence[str] | None = None
 
 
 def judge_urls(
@@ -106,7 +111,8 @@ def host_reputation(
         F.expr("double(count(bad)) AS labelled"),
         F.expr("double(count_if(bad)) AS bad"),
     )
-    lineage = _lineage(F.col("site"), policy.public_suffixes)
+    suffixes = policy.public_suffixes
+    lineage = _lineage(_packaged_suffixes() if suffixes is None else suffixes)
     sites = stage(sites.select("*", F.lit("").alias("web"), F.inline(F.array(lineage))), "sites")
 
     labelled, bad = F.col("labelled"), F.col("bad")
@@ -171,8 +177,24 @@ def _site(host: Column) -> Column:
     return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
 
 
-def _lineage(site: Column, public_suffixes: Sequence[str]) -> Column:
-    """A site's public ``suffix`` and registered ``domain``. An IP address is its own domain."""
+def _packaged_suffixes() -> list[str]:
+    listing = files("fieldgauge.llm").joinpath("public_suffix_list.dat").read_text("utf-8")
+    return re.findall(r"^(?!//)\S+", listing, re.MULTILINE)
+
+
+def _punycode(name: str) -> str:
+    return ".".join(
+        label if label.isascii() else "xn--" + label.encode("punycode").decode()
+        for label in name.split(".")
+    )
+
+
+def _lineage(public_suffixes: Sequence[str]) -> Column:
+    """The public ``suffix`` and registered ``domain`` of ``site``. An IP address is its own domain.
+
+    An exception decides, else the longest fitting rule, else the last label is the suffix.
+    """
+    site = F.col("site")
 
     def named(suffix: Column, domain: Column) -> Column:
         return F.struct(suffix.alias("suffix"), domain.alias("domain"))
@@ -180,8 +202,24 @@ def _lineage(site: Column, public_suffixes: Sequence[str]) -> Column:
     def last(labels: int) -> Column:
         return F.substring_index(site, ".", -labels)
 
+    def ends_in(names: set[str], labels: int) -> Column:
+        # As SQL text, since ``isin`` would call the JVM for each of thousands of names.
+        escaped = (re.sub(r"['\\]", r"\\\g<0>", name) for name in sorted(names))
+        listed = ", ".join(f"'{name}'" for name in escaped)
+        return F.expr(f"substring_index(site, '.', {-labels}) IN ({listed})")
+
+    plain, wildcards, exceptions = defaultdict(set), defaultdict(set), defaultdict(set)
+    for rule in public_suffixes:
+        kind = {"*": wildcards, "!": exceptions}.get(rule[:1], plain)
+        name = rule.removeprefix("*.").removeprefix("!")
+        kind[rule.count(".") + 1] |= {name, _punycode(name)}
+
     found = F.when(site.rlike(r"^([\d.]+|\[.*\])$"), named(F.lit(""), site))
-    for labels in sorted({suffix.count(".") + 1 for suffix in public_suffixes}, reverse=True):
-        listed = [suffix for suffix in public_suffixes if suffix.count(".") + 1 == labels]
-        found = found.when(last(labels).isin(listed), named(last(labels), last(labels + 1)))
+    for labels, names in sorted(exceptions.items(), reverse=True):
+        found = found.when(ends_in(names, labels), named(last(labels - 1), last(labels)))
+    for labels in sorted({*plain, *wildcards} - {1}, reverse=True):
+        fits = ends_in(plain[labels], labels) if labels in plain else F.lit(False)
+        if labels in wildcards:
+            fits |= ends_in(wildcards[labels], labels - 1) & (site != last(labels - 1))
+        found = found.when(fits, named(last(labels), last(labels + 1)))
     return found.otherwise(named(last(1), last(2)))

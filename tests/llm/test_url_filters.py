@@ -67,6 +67,22 @@ def test_hosts_with_few_labels_are_judged_by_their_relatives(spark):
     assert {row.host: row.verdict for row in judged.collect()} == expected
 
 
+def test_only_sites_of_one_registered_domain_share_its_reputation(spark):
+    suffixes = ["org.uk", "gov.uk", "co.za", "com.mx", "k12.ca.us", "github.io", "any.ck"]
+    suffixes += ["kent.sch.uk", "公司.cn", "xn--55qx5d.cn", "unlisted"]
+    # The suffixes and the two exceptions are real; hosts and labels are made up for the test.
+    junk = [*(f"junk.{suffix}" for suffix in suffixes), "www.ck", "city.kobe.jp"]
+    counts = {f"old.{domain}": 19 for domain in junk}
+    counts |= {f"fine{d}.{suffix}": 1 for suffix in [*suffixes, "kobe.jp"] for d in range(4)}
+    labels = [(f"http://{host}/", i < bad) for host, bad in counts.items() for i in range(20)]
+    expected = {f"new.{domain}": "block" for domain in junk}
+    expected |= {f"stranger.{suffix}": "allow" for suffix in suffixes}
+    expected |= {"org.uk": "allow", "kobe.jp": "allow"}
+    pages = spark.createDataFrame([(0, f"https://{h}/") for h in expected], ["page_id", "url"])
+    judged = judge_urls(pages, spark.createDataFrame(labels, OUTCOMES))
+    assert {host: row.verdict for host, row in by_id(judged, "host").items()} == expected
+
+
 def test_shrunken_rates_beat_raw_ones_and_the_bound_holds(spark):
     rng = random.Random(0)
     truth, raw, labels = {}, {}, []
