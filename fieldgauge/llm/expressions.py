@@ -1,6 +1,8 @@
 """Column expressions on words and lines."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ def words(text: Column) -> Column:
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space; empty for a null text."""
     other_gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), other_gaps, " "))
+    text = F.coalesce(text, F.lit(""))
+    # Most lines have no such gap, and plain searches tell that far sooner than the pattern.
+    has_other_gap = reduce(or_, map(text.contains, ("  ", *"\t\n\x0b\x0c\r")))
+    return F.trim(F.when(has_other_gap, F.regexp_replace(text, other_gaps, " ")).otherwise(text))
 
 
 def lines(text: Column) -> Column:

@@ -99,12 +99,32 @@ class HammingIndex:
 
     def keys(self, signed: DataFrame) -> DataFrame:
         """Every ``key`` under which the ``signature`` of each ``doc_id`` is filed."""
-        fields = [(2**self.bits - 1) << shift for shift in self._shifts().tolist()]
-        blanked = [sum(errors) for errors in combinations(fields, self.chunk_errors)]
-        masks = (~np.array(blanked, np.uint64)).view(np.int64).tolist()
-        key = F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-        return (
-            signed.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
-            .withColumn("mask", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))))
-            .select(key.alias("key"), "doc_id")
-        )
+        return self.chunk_keys(_chunks(signed))
+
+    def chunk_keys(self, chunks: DataFrame) -> DataFrame:
+        """``keys`` for only some chunks, given as ``doc_id``, ``number`` and ``chunk``."""
+        blanked = [sum(errors) for errors in combinations(self._fields(), self.chunk_errors)]
+        return _filed(chunks, ~np.array(blanked, np.uint64)).select("key", "doc_id")
+
+    def pieces(self, signed: DataFrame) -> DataFrame:
+        """Each chunk with the ``key`` of each of its pieces, which are far fewer than its keys.
+
+        A chunk has one piece more than it may have errors, so two that share a key share a piece.
+        """
+        count = self.chunk_errors + 1
+        masks = [sum(self._fields()[piece::count]) for piece in range(count)]
+        return _filed(_chunks(signed), np.array(masks, np.uint64))
+
+    def _fields(self) -> list[int]:
+        return [(2**self.bits - 1) << shift for shift in self._shifts().tolist()]
+
+
+def _chunks(signed: DataFrame) -> DataFrame:
+    return signed.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
+
+
+def _filed(chunks: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Each chunk once for each mask, with a ``key`` of the symbols that the mask lets through."""
+    every_mask = F.array(*(F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist()))
+    key = F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
+    return chunks.withColumn("mask", F.explode(every_mask)).withColumn("key", key).drop("mask")

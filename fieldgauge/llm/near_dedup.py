@@ -146,12 +146,24 @@ class _Similarity:
         return common * self.threshold.denominator >= union * self.threshold.numerator
 
 
+def _shareable_keys(signed: DataFrame, index: HammingIndex) -> DataFrame:
+    """All keys that two signatures share, and, unless one task can count them, few of the rest."""
+    tasks = max(1, math.ceil(signed.count() / _SIGNATURES_PER_TASK))
+    signed = signed.repartition(tasks, "doc_id")
+    if tasks == 1:
+        return index.keys(signed)
+    pieces = index.pieces(signed)
+    counts = pieces.groupBy("key").agg(member_count()).where("members > 1")
+    shared = GroupTable(counts, ["key"], "pieces").join(pieces, spread_by="doc_id", how="semi")
+    chunks = stage(shared.drop("key").distinct(), "shared-chunks")
+    return index.chunk_keys(chunks.repartition(tasks, "doc_id"))
+
+
 def _components(
     docs: DataFrame, distinct: DataFrame, similarity: _Similarity, block_bytes: int
 ) -> DataFrame:
     """The ``root`` of each ``node`` among the distinct sets that is linked to a smaller one."""
-    tasks = max(1, math.ceil(distinct.count() / _SIGNATURES_PER_TASK))
-    keys = similarity.index.keys(distinct.repartition(tasks, "doc_id"))
+    keys = _shareable_keys(distinct, similarity.index)
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), member_count())
     leaders = GroupTable(buckets.where("members > 1"), ["key"], "leaders")
     led = leaders.join(keys, spread_by="doc_id")

@@ -63,7 +63,7 @@ def apply_quality_rules(
     )
     removals = stage_outcome(docs.sparkSession, "boilerplate", lambda: _removals(rows, rules))
 
-    measured = rows.select("*", F.inline(F.array(_measures(F.coalesce("text", F.lit(""))))))
+    measured = rows.select("*", *_measures(F.coalesce("text", F.lit(""))))
     n_words, removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     judged = measured.join(removals, _ROW, "left").withColumns(
@@ -112,28 +112,56 @@ def _removals(rows: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _measures(text: Column) -> Column:
-    worded_lines = F.filter(lines(text), lambda line: line.rlike(WORD))
+def _measures(text: Column) -> list[Column]:
+    """The measures of words together, and the others apart, so they cost nothing if unread."""
 
     def of_words(words: Column) -> Column:
-        measures = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            let(worded_lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            _repeated_words(words),
-        )
-        return F.struct(*(m.cast("long").alias(name) for m, name in zip(measures, _MEASURES)))
+        repeated = _repeated_words(words, let(_sorted_runs(words), _suspects))
+        chars = F.length(F.concat_ws("", words))
+        return F.struct(*_longs(n_words=F.size(words), word_chars=chars, n_repeat_words=repeated))
+
+    worded_lines = F.filter(lines(text), lambda line: line.rlike(WORD))
+    others = _longs(
+        n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        n_dup_lines=let(worded_lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+    )
+    return [F.inline(F.array(let(words_of(text), of_words))), *others]
+
+
+def _longs(**measures: Column) -> list[Column]:
+    return [measure.cast("long").alias(name) for name, measure in measures.items()]
+
+
+def _run_key(words: Column, at: Column) -> Column:
+    return F.xxhash64(words[at], words[at + 1], words[at + 2])
+
+
+def _sorted_runs(words: Column) -> Column:
+    """Each run of three words as half of its hash and its start, in one number that sorts fast."""
+    starts = positions(F.size(words) - 2)
+    return F.sort_array(
+        F.transform(starts, lambda at: F.shiftleft(_run_key(words, at), 32).bitwiseOR(at))
+    )
+
+
+def _suspects(runs: Column) -> Column:
+    """The starts of the sorted runs that agree with a neighbour in their half of the hash."""
+
+    def agrees_with_next(i: Column) -> Column:
+        return F.shiftright(runs[i].bitwiseXOR(runs[i + 1]), 32) == 0
+
+    def both_starts(i: Column) -> Column:
+        return F.array(*(run.bitwiseAND(2**32 - 1).cast("int") for run in (runs[i], runs[i + 1])))
 
-    return let(words_of(text), of_words)
+    pairs = F.filter(positions(F.size(runs) - 1), agrees_with_next)
+    return F.array_distinct(F.flatten(F.transform(pairs, both_starts)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words by hash, so that repeats are neighbours, and count theirs."""
+def _repeated_words(words: Column, suspects: Column) -> Column:
+    """Sort the suspect runs by their whole hash, so repeats are neighbours, and count theirs."""
 
     def run_at(at: Column) -> Column:
-        key = F.xxhash64(words[at], words[at + 1], words[at + 2])
-        return F.struct(key.alias("key"), at.alias("at"))
+        return F.struct(_run_key(words, at).alias("key"), at.alias("at"))
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(run: Column, i: Column) -> Column:
@@ -142,6 +170,6 @@ def _repeated_words(words: Column) -> Column:
 
         return F.filter(runs, has_twin)["at"]
 
-    starts = let(F.sort_array(F.transform(positions(F.size(words) - 2), run_at)), repeated_starts)
+    starts = let(F.sort_array(F.transform(suspects, run_at)), repeated_starts)
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))

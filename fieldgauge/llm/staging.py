@@ -9,6 +9,9 @@ from fieldgauge.session import default_settings
 
 # Once a step is stored, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Steps do much work for each byte. Short splits keep hash tables small and every core busy.
+_SPLIT_BYTES = str(16 * 2**20)
+_SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": _SPLIT_BYTES}
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -27,6 +30,6 @@ def stage_outcome(spark: SparkSession, purpose: str, steps: Callable[[], DataFra
 
 
 def _stored(df: DataFrame, folder: str) -> DataFrame:
-    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        df.write.parquet(folder, compression="zstd")
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES | _SHORT_SPLITS):
+        df.write.option("parquet.block.size", _SPLIT_BYTES).parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -96,10 +96,10 @@ def _route(
     """The stretches of windows whose seed repeats; ``source`` stands for the seed's first part."""
     part_words = math.ceil(shard_words / _PARTS_PER_SHARD)
     seeds = passages.mapInArrow(partial(_seeds, window, seed_size, salt, part_words), _SEEDS)
+    seeds = stage_outcome(passages.sparkSession, "repeated-seeds", partial(_repeated, seeds))
     part = F.struct("doc_id", F.expr(f"(start + first) DIV {part_words}").alias("number"))
-    occurrences = F.sum("occurrences").alias("members")
-    firsts = seeds.groupBy("seed").agg(F.min(part).alias("part"), occurrences).where("members > 1")
-    repeated = GroupTable(firsts, ["seed"], "repeated-seeds").join(seeds, spread_by="doc_id")
+    firsts = seeds.groupBy("seed").agg(F.min(part).alias("part"), member_count())
+    repeated = GroupTable(firsts, ["seed"], "first-parts").join(seeds, spread_by="doc_id")
     source, is_reference = F.xxhash64("part"), F.col("part") == part
     runs = F.sort_array(F.collect_list(F.struct("first", "windows", source, is_reference)))
     routes = repeated.groupBy("doc_id", "start").agg(runs.alias("runs"))
@@ -107,6 +107,13 @@ def _route(
     return routed.mapInArrow(partial(_stretches, window, part_words), _STRETCHES)
 
 
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """The runs whose seed occurs more than once. They are few, and finding them needs no order."""
+    seeds = stage(seeds, "seeds")
+    counts = seeds.groupBy("seed").agg(F.sum("occurrences").alias("members")).where("members > 1")
+    return GroupTable(counts, ["seed"], "seed-counts").join(seeds, spread_by="doc_id", how="semi")
+
+
 def _match(stretches: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Stream each stretch through the automaton of the shard that holds its source."""
     is_reference = F.col("is_reference")

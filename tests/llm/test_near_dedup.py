@@ -2,12 +2,13 @@
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from fieldgauge.llm import queries
+from fieldgauge.llm import near_dedup, queries
 from fieldgauge.llm.components import LINKS, connected_components
 from fieldgauge.llm.minhash import HammingIndex
 from fieldgauge.llm.near_dedup import find_near_duplicates
@@ -107,3 +108,21 @@ def test_repeated_and_null_ids_clashing_columns_and_no_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     assert by_id(find_near_duplicates(docs)) == {1: (1, 1, 1, True), 2: (2, 1, 1, False)}
     assert find_near_duplicates(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("errors", [0, 1, 2])
+def test_a_large_index_files_few_keys_but_every_shared_one(spark, monkeypatch, errors):
+    def shared(keys):
+        holders = Counter(key for key, _ in keys)
+        return sorted(row for row in keys if holders[row.key] > 1)
+
+    monkeypatch.setattr(near_dedup, "_SIGNATURES_PER_TASK", 100)
+    index = HammingIndex(chunk_errors=errors)
+    symbols = np.random.default_rng(2).integers(0, 256, (200, index.chunks, 8), np.uint8)
+    for pair, places in enumerate(combinations(range(8), errors)):
+        symbols[100 + pair, pair % 16] = symbols[pair, pair % 16] ^ np.isin(range(8), places)
+    rows = list(enumerate(symbols.view(np.int64).reshape(200, -1).tolist()))
+    signed = spark.createDataFrame(rows, "doc_id long, signature array<long>")
+    every, filed = index.keys(signed).collect(), near_dedup._shareable_keys(signed, index).collect()
+    assert shared(filed) == shared(every) != []
+    assert len(filed) < len(every) / 20

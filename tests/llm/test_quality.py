@@ -79,3 +79,10 @@ def test_copies_null_ids_clashing_columns_and_no_rows(spark):
     assert [(row.text, row.kept, row.row_key) for row in result.collect()] == [(text, True, 1)] * 12
     assert "Kept" not in result.columns
     assert apply_quality_rules(docs.limit(0)).collect() == []
+
+
+def test_a_verdict_splits_the_words_once_and_skips_unread_measures(spark):
+    docs = spark.createDataFrame([(1, prose(random.Random(4), 80), "a")], SCHEMA)
+    kept = apply_quality_rules(docs).where("kept").select("doc_id")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert kept.collect() == [(1,)]

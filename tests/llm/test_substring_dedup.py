@@ -94,3 +94,19 @@ def test_cuts_keep_the_layout_and_odd_rows_are_settled(spark):
         2: ("x  y\nz w", 11, 7, [(2, 6), (7, 10)], 5),
     }
     assert remove_repeated_spans(docs.limit(0)).collect() == []
+
+
+def test_the_corpus_is_searched_for_seeds_once(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def counting_seeds(*arguments, seeds=substring_dedup._seeds):
+        *settings, batches = arguments
+        for batch in batches:
+            searched.add(batch.num_rows)
+            yield from seeds(*settings, [batch])
+
+    monkeypatch.setattr(substring_dedup, "_seeds", counting_seeds)
+    texts = {key: prose(random.Random(key % 9), 70) for key in range(10)}
+    result = by_id(remove_repeated_spans(frame(spark, texts), 20))
+    assert {key: row.n_removed for key, row in result.items() if row.spans} == {9: 70}
+    assert searched.value == len(texts)
