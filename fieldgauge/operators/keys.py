@@ -11,6 +11,10 @@ from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.fields import field_values
 from fieldgauge.operators.overlap import value_overlap
 from fieldgauge.plans.joins import union_all
+from fieldgauge.plans.partitioning import task_count
+
+# A cell is one dependent of one row. It passes through four hash tables in the same task.
+_DEPENDENCY_CELLS_PER_TASK = 500_000
 
 
 def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -59,14 +63,16 @@ def dependency_strengths(
     Rows that agree in the determinant form a group. ``conflicting_groups`` hold several values of
     a dependent, null being one, and ``stray_rows`` is the fewest rows that would have to go for
     none to. Equal rows are counted before they move, and one partitioning serves all dependents.
+    The table's rows are counted beforehand, so that more rows mean more tasks and not larger ones.
     """
     group, values = [quoted(c) for c in determinant], [quoted(c) for c in dependents]
     every_dependent = f"explode(sequence(0, {len(dependents) - 1})) AS _dependent"
     own_value = (F.expr(f"if(_dependent = {i}, {value}, NULL)") for i, value in enumerate(values))
+    tasks = task_count(df, _DEPENDENCY_CELLS_PER_TASK / len(dependents))
     groups = (
         df.groupBy(*group, *values)
         .agg(record_count().alias("_rows"))
-        .repartition(*group)
+        .repartition(tasks, *group)
         .selectExpr("*", every_dependent)
         .groupBy(*group, "_dependent", *own_value)
         .agg(F.sum("_rows").alias("_rows"))

@@ -1,5 +1,7 @@
 """Spreading work over tasks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,9 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Repartition a scan by unique keys if it has too few splits to occupy every core."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+
+
+def task_count(df: DataFrame, rows_per_task: float) -> int:
+    """Count the rows, and say how many tasks share them so; at least one for each core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(df.count() / rows_per_task))

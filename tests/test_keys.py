@@ -1,6 +1,17 @@
-"""Foreign keys are told from coincidences."""
+"""Foreign keys are told from coincidences, and larger tables are grouped by more tasks."""
 
+import re
+
+import pytest
+
+from fieldgauge.operators import keys as key_operators
 from fieldgauge.queries import quality
+from tests.checks import assert_rows
+
+
+def fixed_task_counts(df) -> list[int]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
 
 
 def test_the_warehouses_own_references_are_found(spark, tables):
@@ -9,3 +20,17 @@ def test_the_warehouses_own_references_are_found(spark, tables):
     assert keys["person_rows.feed_id"] == keys["persons.feed_id"] == "feeds.feed_id"
     assert "batch_reviews.faulty" in {row.from_column for row in found}
     assert not {"batch_reviews.faulty", "persons.age", "person_rows.line_no"} & set(keys)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_rows_give_dependencies_more_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(key_operators, "_DEPENDENCY_CELLS_PER_TASK", 200)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    size = 100 * tasks
+    rows = spark.range(size).selectExpr("id DIV 4 AS g", "id DIV 8 AS a", "nullif(id % 2, 0) AS b")
+    result = key_operators.dependency_strengths(rows, ["g"], ["a", "b"])
+    assert fixed_task_counts(result) == [tasks]
+    groups = size // 4
+    assert_rows(
+        result, [("g", "a", size, groups, 0, 0), ("g", "b", size, groups, groups, size // 2)]
+    )
