@@ -11,17 +11,20 @@ from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.fields import field_values
 from fieldgauge.operators.overlap import value_overlap
 from fieldgauge.plans.joins import union_all
-from fieldgauge.plans.partitioning import task_count
+from fieldgauge.plans.partitioning import lane, task_count
 
 # A cell is one dependent of one row. It passes through four hash tables in the same task.
 _DEPENDENCY_CELLS_PER_TASK = 500_000
+# A row has a key in each column set. This many fit a task's hash table without spilling.
+_KEYS_PER_TASK = 2_000_000
 
 
 def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
     """How nearly each set of columns identifies a row, from one scan.
 
     Rows that agree in a set, nulls included, form a group. A set ``is_key`` if no group has two
-    rows and no row has a null in it.
+    rows and no row has a null in it. Each row is grouped once for each set, which is too much for
+    the task that reads a whole split, so the rows are counted and dealt out in bounded shares.
     """
     columns = list(dict.fromkeys(column for members in column_sets for column in members))
     every_set = f"explode(sequence(0, {len(column_sets) - 1})) AS _set"
@@ -32,8 +35,11 @@ def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
 
     kept = (f"if({in_set(c)}, {quoted(c)}, NULL) AS {quoted(c)}" for c in columns)
     has_null = " OR ".join(f"({in_set(c)} AND {quoted(c)} IS NULL)" for c in columns)
+    rows = df.select(*map(quoted, columns), lane().alias("_lane"))
+    tasks = task_count(df, _KEYS_PER_TASK / len(column_sets))
     groups = (
-        df.selectExpr("*", every_set)
+        rows.repartition(tasks, *map(quoted, rows.columns))
+        .selectExpr("*", every_set)
         .groupBy("_set", *map(F.expr, kept))
         .agg(record_count().alias("_size"))
         .selectExpr("_set", "_size", f"{has_null} AS _has_null")

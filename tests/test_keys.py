@@ -34,3 +34,19 @@ def test_more_rows_give_dependencies_more_tasks(spark, monkeypatch, tasks_per_co
     assert_rows(
         result, [("g", "a", size, groups, 0, 0), ("g", "b", size, groups, groups, size // 2)]
     )
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_the_keys_of_one_large_split_are_grouped_by_many_tasks(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(key_operators, "_KEYS_PER_TASK", 300)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    size = 100 * tasks
+    rows = spark.range(0, size, 1, 1).selectExpr("id", "nullif(id % 2, 0) AS odd")
+    result = key_operators.key_strengths(rows, [["id"], ["odd"], ["id", "odd"]])
+    assert fixed_task_counts(result) == [tasks]
+    expected = [
+        ("id", size, size, size, 1, True),
+        ("odd", size, 2, 0, size // 2, False),
+        ("id,odd", size, size, size, 1, False),
+    ]
+    assert_rows(result, expected)
