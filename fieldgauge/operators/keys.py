candidate_keys: let column sets share a shuffle

Symptom: candidate_keys wrote and read 794 MB of shuffle for a 0.06 GB table.
Evidence: rows were dealt out once (160 MB), and then each of the eight column sets shuffled its own keys: 23.9 million rows and 634 MB for 4.0 million input rows.
Fix: sets led by the same column are dealt by it once and counted where they land, so only group sizes move on. Crowded values, found by a bounded sketch, are spread out and added up afterwards. A key now passes three hash tables in a task, so a task gets a third as many. No table is broadcast.
Effect: at 1 GB of input CPU 898 -> 801 s, shuffle 8.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 4251 -> 3291 s, shuffle 54.08 -> 15.57 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 8.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 806 -> 503 MB; with hot keys, at 1 GB of input CPU 749 -> 736 s, shuffle 8.80 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 369 MB.

@@ -1,8 +1,10 @@
 """How columns relate: which identify rows, which determine others, and which refer to others."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -10,50 +12,39 @@ from fieldgauge.functions.aggregates import record_count
 from fieldgauge.functions.identifiers import quoted
 from fieldgauge.operators.fields import field_values
 from fieldgauge.operators.overlap import value_overlap
+from fieldgauge.operators.sketches import frequent_values
 from fieldgauge.plans.joins import union_all
 from fieldgauge.plans.partitioning import lane, task_count
 
 # A cell is one dependent of one row. It passes through four hash tables in the same task.
 _DEPENDENCY_CELLS_PER_TASK = 500_000
-# A row has a key in each column set. This many fit a task's hash table without spilling.
-_KEYS_PER_TASK = 2_000_000
+# A row has a key in each column set. It passes through three hash tables in the same task.
+_KEYS_PER_TASK = 2_000_000 // 3
 
 
 def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """How nearly each set of columns identifies a row, from one scan.
+    """How nearly each set of columns identifies a row.
 
     Rows that agree in a set, nulls included, form a group. A set ``is_key`` if no group has two
-    rows and no row has a null in it. Each row is grouped once for each set, which is too much for
-    the task that reads a whole split, so the rows are counted and dealt out in bounded shares.
+    rows and no row has a null in it. Sets that are led by the same column share one shuffle.
+    Rows are counted and crowded values found beforehand, so that tasks get bounded shares.
     """
-    columns = list(dict.fromkeys(column for members in column_sets for column in members))
-    every_set = f"explode(sequence(0, {len(column_sets) - 1})) AS _set"
-
-    def in_set(column: str) -> str:
-        numbers = (str(i) for i, members in enumerate(column_sets) if column in members)
-        return f"_set IN ({', '.join(numbers)})"
-
-    kept = (f"if({in_set(c)}, {quoted(c)}, NULL) AS {quoted(c)}" for c in columns)
-    has_null = " OR ".join(f"({in_set(c)} AND {quoted(c)} IS NULL)" for c in columns)
-    rows = df.select(*map(quoted, columns), lane().alias("_lane"))
     tasks = task_count(df, _KEYS_PER_TASK / len(column_sets))
-    groups = (
-        rows.repartition(tasks, *map(quoted, rows.columns))
-        .selectExpr("*", every_set)
-        .groupBy("_set", *map(F.expr, kept))
-        .agg(record_count().alias("_size"))
-        .selectExpr("_set", "_size", f"{has_null} AS _has_null")
+    crowded = cache(lambda column: _crowded_values(df, column, tasks))
+    families = _sets_by_lead(column_sets, lambda column: sum(crowded(column).values()) < 0.5)
+    sizes = [_group_sizes(df, sets, lead, crowded(lead), tasks) for lead, sets in families.items()]
+    no_group = df.sparkSession.range(0, len(column_sets), 1, 1).selectExpr(
+        "int(id) AS _set", "0L AS _size", "0L AS _groups", "false AS _has_null"
     )
-    no_group = df.sparkSession.range(0, 1, 1, 1).selectExpr(every_set, "0L", "false")
     labels = F.lit([",".join(members) for members in column_sets])
     return (
-        groups.union(no_group)
+        union_all([*sizes, no_group])
         .groupBy("_set")
         .agg(
             F.get(labels, "_set").alias("column_set"),
-            F.expr("sum(_size) AS row_count"),
-            F.expr("count_if(_size > 0) AS unique_count"),
-            F.expr("count_if(_size = 1) AS single_count"),
+            F.expr("sum(_size * _groups) AS row_count"),
+            F.expr("sum(_groups) AS unique_count"),
+            F.expr("sum(if(_size = 1, _groups, 0)) AS single_count"),
             F.expr("max(_size) AS largest_group"),
             F.expr("max(_size) <= 1 AND NOT bool_or(_has_null) AS is_key"),
         )
@@ -61,6 +52,90 @@ def key_strengths(df: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
     )
 
 
+def _crowded_values(df: DataFrame, column: str, tasks: int) -> dict[int, float]:
+    """The hashes of the values, null included, with too many rows for one task, and their shares.
+
+    Too many is a quarter of a task's rows, but between a thousandth and a ten-thousandth of the
+    table, which bounds the list at any size.
+    """
+    share = 1 / min(max(4 * tasks, 1000), 10_000)
+    found = frequent_values(df.select(F.xxhash64(quoted(column)).alias("hash")), "hash", share)
+    return {row.value: row.count_estimate / row.value_count for row in found.collect()}
+
+
+def _sets_by_lead(
+    column_sets: Sequence[Sequence[str]], is_varied: Callable[[str], bool]
+) -> dict[str, dict[int, Sequence[str]]]:
+    """The numbered sets under the column that their rows are dealt by: their first varied one.
+
+    A set that would have a shuffle to itself goes along with the widest set that contains it.
+    """
+    choices = [members or _columns_of(column_sets) for members in column_sets]
+    leads = [next(filter(is_varied, columns), columns[0]) for columns in choices]
+    families = {}
+    for number, (members, lead) in enumerate(zip(column_sets, leads)):
+        if leads.count(lead) == 1:
+            hosts = (i for i, other in enumerate(column_sets) if set(members) <= set(other))
+            lead = leads[max(hosts, key=lambda i: len(column_sets[i]))]
+        families.setdefault(lead, {})[number] = members
+    return families
+
+
+def _group_sizes(
+    df: DataFrame, sets: Mapping[int, Sequence[str]], lead: str, crowded: Iterable[int], tasks: int
+) -> DataFrame:
+    """How many ``_groups`` of a ``_size`` each ``_set`` has, and whether their key ``_has_null``.
+
+    Rows are dealt by ``lead``, so the groups of a set with that column are whole in one task. Those
+    of a crowded value, or of a set without the lead, come in parts that a second shuffle adds up.
+    """
+    columns = _columns_of([[lead], *sets.values()])
+    names = [quoted(c) for c in columns]
+
+    def in_set(column: str) -> Column:
+        return F.col("_set").isin([number for number in sets if column in sets[number]])
+
+    kept = (F.when(in_set(c), F.col(quoted(c))).alias(c) for c in columns)
+    has_null = reduce(or_, (in_set(c) & F.isnull(quoted(c)) for c in columns))
+    # Texts that are equal under a collation can differ in their hashes, and so be dealt apart.
+    is_collated = "collate" in df.select(quoted(lead)).schema[0].dataType.simpleString()
+    is_whole = in_set(lead) & F.isnull("_lane") & F.lit(not is_collated)
+    parts = (
+        _dealt_by(df.select(*names), lead, crowded, tasks)
+        .withColumn("_set", F.explode(F.lit(list(sets))))
+        .groupBy("_place", "_set", is_whole.alias("_whole"), *kept)
+        .agg(record_count().alias("_size"))
+    )
+    # Whole groups give up their keys, so a task sends on just one row for each size of them.
+    whole_size = F.expr("if(_whole, _size, NULL) AS _whole_size")
+    open_key = (F.expr(f"if(_whole, NULL, {name})") for name in names)
+    return (
+        parts.groupBy("_set", has_null.alias("_has_null"), whole_size, *open_key)
+        .agg(F.sum("_size").alias("_rows"), record_count().alias("_parts"))
+        .selectExpr(
+            "_set",
+            "coalesce(_whole_size, _rows) AS _size",
+            "if(_whole_size IS NULL, 1, _parts) AS _groups",
+            "_has_null",
+        )
+    )
+
+
+def _dealt_by(rows: DataFrame, lead: str, crowded: Iterable[int], tasks: int) -> DataFrame:
+    """Partition rows by a ``_place``, which is the same for all rows with one value of ``lead``.
+
+    The rows of a crowded value are spread over all tasks instead, and only they have a ``_lane``.
+    """
+    by_lead, by_row = F.xxhash64(quoted(lead)), F.xxhash64(*map(quoted, rows.columns), "_lane")
+    salted = rows.withColumn("_lane", F.when(by_lead.isin(list(crowded)), lane()))
+    place = F.when(F.isnull("_lane"), by_lead).otherwise(by_row)
+    return salted.repartition(tasks, place).withColumn("_place", place)
+
+
+def _columns_of(column_sets: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(column for members in column_sets for column in members))
+
+
 def dependency_strengths(
     df: DataFrame, determinant: Sequence[str], dependents: Sequence[str]
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Foreign keys are told from coincidences, and larger tables are grouped by more tasks."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldgauge.operators import keys as key_operators
 from fieldgauge.queries import quality
-from tests.checks import assert_rows
+from tests.checks import assert_rows, shuffled
 
 
 def fixed_task_counts(df) -> list[int]:
@@ -50,3 +52,55 @@ def test_the_keys_of_one_large_split_are_grouped_by_many_tasks(spark, monkeypatc
         ("id,odd", size, size, size, 1, False),
     ]
     assert_rows(result, expected)
+
+
+def test_column_sets_share_their_shuffles(spark):
+    size = 20_000
+    rows = spark.range(size).selectExpr(
+        "string(id DIV 2) AS name",
+        "string(id % 60) AS age",
+        "string(id % 4999) AS salary",
+        "id DIV 10 AS batch_id",
+        "id % 10 AS line_no",
+    )
+    assert sum(shuffled(key_operators.key_strengths(rows, quality.KEY_CANDIDATES))) < 3.5 * size
+
+
+@pytest.mark.parametrize("crowd", ["-1", "NULL"])
+def test_a_crowded_value_is_spread_over_the_tasks(spark, crowd):
+    rows = spark.range(0, 8000, 1, 1).selectExpr("id", f"if(id % 2 = 0, {crowd}, id) AS lead")
+    dealt = key_operators._dealt_by(rows, "lead", key_operators._crowded_values(rows, "lead", 8), 8)
+    tasks = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 1500
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_key_strengths_with_nulls_repeats_and_crowded_values(spark, size):
+    def strength(members):
+        groups = Counter(tuple(row[columns.index(c)] for c in members) for row in rows)
+        sizes = list(groups.values())
+        is_key = all(count == 1 and None not in key for key, count in groups.items())
+        figures = (len(rows), len(sizes), sizes.count(1), max(sizes, default=0))
+        return ",".join(members), *figures, is_key
+
+    columns = ["a.b", "c", "d"]
+    rows = [
+        ([None, "", "x", f"x{i // 20}", f"y{i}"][i % 5], i % 7 or None, str(i % 211))
+        for i in range(size)
+    ]
+    rows += rows[1::9] + [(None, None, None)] * (size // 100)
+    sets = [["a.b"], ["c"], ["d"], ["c", "a.b"], ["c", "d"], ["d", "c"], columns, []]
+    table = spark.createDataFrame(rows, "`a.b` string, c int, d string")
+    assert_rows(key_operators.key_strengths(table, sets), map(strength, sets))
+
+
+def test_either_zero_and_every_nan_are_one_key(spark):
+    numbers = [0.0, -0.0, float("nan"), -float("nan"), *map(float, range(1, 1000))]
+    rows = spark.createDataFrame([(number,) for number in numbers], "x double")
+    assert_rows(key_operators.key_strengths(rows, [["x"]]), [("x", 1003, 1001, 999, 2, False)])
+
+
+def test_keys_follow_their_columns_collation(spark):
+    text = "collate(concat(if(id % 2 = 0, 'a', 'A'), id DIV 2), 'UTF8_LCASE') AS x"
+    result = key_operators.key_strengths(spark.range(4000).selectExpr(text), [["x"]])
+    assert_rows(result, [("x", 4000, 2000, 0, 2, False)])
