@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.batches import Words, gram_hashes, offsets_of, scrambled
@@ -107,7 +107,7 @@ class HammingIndex:
         return _filed(chunks, ~np.array(blanked, np.uint64)).select("key", "doc_id")
 
     def pieces(self, signed: DataFrame) -> DataFrame:
-        """Each chunk with the ``key`` of each of its pieces, which are far fewer than its keys.
+        """Each chunk with the ``mask`` and ``key`` of each of its pieces, far fewer than its keys.
 
         A chunk has one piece more than it may have errors, so two that share a key share a piece.
         """
@@ -119,6 +119,11 @@ class HammingIndex:
         return [(2**self.bits - 1) << shift for shift in self._shifts().tolist()]
 
 
+def filing_key() -> Column:
+    """A hash of a chunk's ``number`` and of what a ``mask`` lets through of the ``chunk``."""
+    return F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
+
+
 def _chunks(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
 
@@ -126,5 +131,4 @@ def _chunks(signed: DataFrame) -> DataFrame:
 def _filed(chunks: DataFrame, masks: np.ndarray) -> DataFrame:
     """Each chunk once for each mask, with a ``key`` of the symbols that the mask lets through."""
     every_mask = F.array(*(F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist()))
-    key = F.xxhash64("number", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-    return chunks.withColumn("mask", F.explode(every_mask)).withColumn("key", key).drop("mask")
+    return chunks.withColumn("mask", F.explode(every_mask)).withColumn("key", filing_key())

@@ -18,16 +18,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.batches import in_slices, offsets_of, ranges
 from fieldgauge.llm.components import LINKS, connected_components
-from fieldgauge.llm.minhash import HammingIndex, shingle_sets
+from fieldgauge.llm.minhash import HammingIndex, filing_key, shingle_sets
 from fieldgauge.llm.rows import one_row_per_id, set_aside
 from fieldgauge.llm.salting import GroupTable, member_count
 from fieldgauge.llm.staging import stage, stage_outcome
 from fieldgauge.llm.tiles import block_layout, into_tiles
+from fieldgauge.operators.sketches import frequent_values
 from fieldgauge.plans.joins import union_all
 
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature array<long>"
@@ -149,16 +150,35 @@ class _Similarity:
 def _shareable_keys(signed: DataFrame, index: HammingIndex) -> DataFrame:
     """All keys that two signatures share, and, unless one task can count them, few of the rest."""
     tasks = max(1, math.ceil(signed.count() / _SIGNATURES_PER_TASK))
-    signed = signed.repartition(tasks, "doc_id")
+    dealt = signed.repartition(tasks, "doc_id")
     if tasks == 1:
-        return index.keys(signed)
-    pieces = index.pieces(signed)
-    counts = pieces.groupBy("key").agg(member_count()).where("members > 1")
-    shared = GroupTable(counts, ["key"], "pieces").join(pieces, spread_by="doc_id", how="semi")
-    chunks = stage(shared.drop("key").distinct(), "shared-chunks")
+        return index.keys(dealt)
+    crowds = GroupTable(_crowded_pieces(index.pieces(signed), tasks), ["key"], "pieces")
+    pieces = crowds.join(index.pieces(dealt), spread_by="doc_id", how="left")
+    shared = _shared_pieces(pieces, tasks).select("doc_id", "number", "chunk")
+    chunks = stage(shared.distinct(), "shared-chunks")
     return index.chunk_keys(chunks.repartition(tasks, "doc_id"))
 
 
+def _crowded_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Each ``key`` with too many ``members`` to meet in one task.
+
+    Too many is a quarter of a task's pieces, but between a thousandth and a ten-thousandth of all.
+    So this table stays small at any size, and joining it shuffles no pieces.
+    """
+    found = frequent_values(pieces, "key", share=1 / min(max(4 * tasks, 1000), 10_000))
+    crowds = found.selectExpr("value AS key", "count_estimate AS members", "true AS crowded")
+    return crowds.where("members > 1")
+
+
+def _shared_pieces(pieces: DataFrame, tasks: int) -> DataFrame:
+    """The pieces that several signatures hold. A ``crowded`` one needs no count, and is spread."""
+    place = [filing_key(), F.when(F.col("crowded"), F.col("doc_id"))]
+    holders = F.count("*").over(Window.partitionBy(*place))
+    counted = pieces.repartition(tasks, *place).withColumn("holders", holders)
+    return counted.where("crowded OR holders > 1")
+
+
 def _components(
     docs: DataFrame, distinct: DataFrame, similarity: _Similarity, block_bytes: int
 ) -> DataFrame:

@@ -7,11 +7,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fieldgauge.llm import near_dedup, queries
+from fieldgauge.llm import near_dedup, queries, staging
 from fieldgauge.llm.components import LINKS, connected_components
 from fieldgauge.llm.minhash import HammingIndex
 from fieldgauge.llm.near_dedup import find_near_duplicates
+from fieldgauge.session import default_settings
+from tests.checks import assert_rows, shuffled
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -24,6 +27,27 @@ from tests.llm.corpora import (
 )
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Low enough for the tests' tables to lie on both sides of it.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The queries that are staged during a test, in order."""
+
+    def stored(df, folder, store=staging._stored):
+        seen.append(df)
+        return store(df, folder)
+
+    seen = []
+    monkeypatch.setattr(staging, "_stored", stored)
+    return seen
+
+
+def signatures(spark, size, origin):
+    """Random signatures, whose chunk ``n`` is the same for the ids with the same ``origin``."""
+    signature = f"transform(sequence(0, 15), n -> xxhash64(n, {origin})) AS signature"
+    return spark.range(0, size, 1, 2).selectExpr("id AS doc_id", signature)
 
 
 def groups(texts, percent):
@@ -126,3 +150,36 @@ def test_a_large_index_files_few_keys_but_every_shared_one(spark, monkeypatch, e
     every, filed = index.keys(signed).collect(), near_dedup._shareable_keys(signed, index).collect()
     assert shared(filed) == shared(every) != []
     assert len(filed) < len(every) / 20
+
+
+def test_pieces_are_shuffled_once_however_many_are_shared(spark, monkeypatch, steps):
+    monkeypatch.setattr(near_dedup, "_SIGNATURES_PER_TASK", 500)
+    index, signed = HammingIndex(), signatures(spark, 4000, "if(n < 2, id DIV 2, id)")
+    with default_settings(spark, SMALL_BROADCASTS):
+        near_dedup._shareable_keys(signed, index)
+        moved = sum(sum(shuffled(step)) for step in steps)
+    assert moved < 1.25 * index.pieces(signed).count()
+
+
+def test_crowded_pieces_are_spread_and_rare_shared_ones_still_found(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_SIGNATURES_PER_TASK", 250)
+    origin = "CASE WHEN n = 0 THEN 0 WHEN n = 1 AND id < 100 THEN id DIV 2 ELSE id END"
+    index, signed = HammingIndex(), signatures(spark, 2000, origin)
+    pieces = index.pieces(signed)
+    marked = pieces.join(near_dedup._crowded_pieces(pieces, 8), "key", "left")
+    tasks = near_dedup._shared_pieces(marked, 8).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in tasks) < 1000
+
+    every = index.keys(signed)
+    shared = every.join(every.groupBy("key").count().where("count > 1"), "key", "semi")
+    assert_rows(near_dedup._shareable_keys(signed, index), shared)
+
+
+def test_odd_rows_in_an_index_of_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_SIGNATURES_PER_TASK", 10)
+    rng = random.Random(3)
+    originals = [prose(rng, 150) for _ in range(25)]
+    texts = dict(enumerate([*originals, *(edited(rng, t, 1) for t in originals), *ODD_TEXTS * 2]))
+    rows = [*texts.items(), *texts.items(), (None, originals[0]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(find_near_duplicates(docs)) == groups(texts, 80)
