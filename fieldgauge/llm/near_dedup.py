@@ -32,6 +32,7 @@ from fieldgauge.operators.sketches import frequent_values
 from fieldgauge.plans.joins import union_all
 
 _SKETCHES = "doc_id long, n_shingles long, set_digest binary, signature array<long>"
+_TILES = ("leader", "tile", "doc_id", "component")
 # What a member counts for in a block besides its text, which bounds the members of a block.
 _MEMBER_BYTES = 1024
 # A signature has over a hundred keys, so an ordinary split would give a task too many to count.
@@ -198,7 +199,7 @@ def _components(
     sizes = GroupTable(by_leader, ["leader"], "circle-sizes")
 
     def links_within(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("leader", "tile", "doc_id", "component").join(texts, "doc_id")
+        filled = tiles.select(*_TILES).join(texts, "doc_id")
         grouped = filled.groupBy("leader", "tile")
         return stage(grouped.applyInArrow(lambda tile: similarity.link(tile), LINKS), "links")
 
@@ -220,5 +221,7 @@ def _components(
     )
     labelled = stage(labelled, "members")
     layout = block_layout(labelled, ["leader"], block_bytes)
-    across_blocks = links_within(into_tiles(labelled, layout, "doc_id"))
+    # Tiles mostly hold few of the candidates. Knowing their size, Spark moves only those texts.
+    tiles = stage(into_tiles(labelled, layout, "doc_id").select(*_TILES), "tiles")
+    across_blocks = links_within(tiles)
     return connected_components(roots.unionByName(across_blocks))

@@ -4,6 +4,7 @@ import random
 import string
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,10 +34,10 @@ SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
 @pytest.fixture
 def steps(monkeypatch):
-    """The queries that are staged during a test, in order."""
+    """The purpose of each step that is staged during a test, and how many rows it shuffles."""
 
     def stored(df, folder, store=staging._stored):
-        seen.append(df)
+        seen.append((Path(folder).name.rpartition("-")[0], sum(shuffled(df))))
         return store(df, folder)
 
     seen = []
@@ -157,8 +158,7 @@ def test_pieces_are_shuffled_once_however_many_are_shared(spark, monkeypatch, st
     index, signed = HammingIndex(), signatures(spark, 4000, "if(n < 2, id DIV 2, id)")
     with default_settings(spark, SMALL_BROADCASTS):
         near_dedup._shareable_keys(signed, index)
-        moved = sum(sum(shuffled(step)) for step in steps)
-    assert moved < 1.25 * index.pieces(signed).count()
+    assert sum(rows for _, rows in steps) < 1.25 * index.pieces(signed).count()
 
 
 def test_crowded_pieces_are_spread_and_rare_shared_ones_still_found(spark, monkeypatch):
@@ -183,3 +183,15 @@ def test_odd_rows_in_an_index_of_several_tasks(spark, monkeypatch):
     rows = [*texts.items(), *texts.items(), (None, originals[0]), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert by_id(find_near_duplicates(docs)) == groups(texts, 80)
+
+
+def test_comparing_across_blocks_moves_only_the_texts_of_their_circles(spark, steps):
+    rng = random.Random(4)
+    original, others = prose(rng, 150), [prose(rng, 150) for _ in range(200)]
+    loose_group = [edited(rng, original, rng.randrange(1, 6)) for _ in range(20)]
+    texts = dict(enumerate([*loose_group, *others, *(edited(rng, t, 1) for t in others)]))
+    with default_settings(spark, SMALL_BROADCASTS):
+        result = find_near_duplicates(frame(spark, texts), block_bytes=12_000)
+        assert by_id(result) == groups(texts, 80)
+    _, across_blocks = (rows for purpose, rows in steps if purpose == "links")
+    assert 0 < across_blocks < 2 * len(others)
