@@ -40,7 +40,9 @@ def infer_types(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
 def value_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The ``value_count`` of each non-null ``value`` of each column."""
     values = field_values(df, columns, keys).where("value IS NOT NULL")
-    return values.groupBy(*keys, "field_name", "value").agg(record_count().alias("value_count"))
+    # Spark leaves a literal out of the shuffle, so a lone column's name need not move at all.
+    field = F.lit(columns[0]).alias("field_name") if len(columns) == 1 else "field_name"
+    return values.groupBy(*keys, field, "value").agg(record_count().alias("value_count"))
 
 
 def shape_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -77,17 +79,25 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
 
     The ``usual_spelling`` is the one with the most rows, and of those the smallest.
     """
+    # A spelling that is just the folded text capitalised is shuffled as '=' instead of in full.
+    # The others get '<' or '>' in front, so a value's spellings keep their order.
+    short = """CASE WHEN value = capitalised THEN '='
+        ELSE concat(if(value < capitalised, '<', '>'), value) END AS spelling"""
+    in_full = "if(usual = '=', initcap(folded), substr(usual, 2)) AS usual_spelling"
     return (
         value_counts(df, [column])
         .withColumn("folded", fold_spelling(F.col("value")))
+        .withColumn("capitalised", F.initcap("folded"))
+        .selectExpr("folded", "value_count", short)
         .groupBy("folded")
         .agg(
             record_count().alias("spellings"),
             F.sum("value_count").alias("row_count"),
-            F.expr("min(struct(-value_count, value)).value AS usual_spelling"),
+            F.expr("min(struct(-value_count, spelling)).spelling AS usual"),
         )
         # As two conditions, Spark would push the first below the grouping and fold twice.
         .where("if(folded = '', 0, spellings) > 1")
+        .selectExpr("folded", "spellings", "row_count", in_full)
     )
 
 
